@@ -39,15 +39,15 @@ def song_is_loadable() -> Column:
     return F.col("song_id").isNotNull() & F.col("artist_id").isNotNull() & F.col("year").isNotNull()
 
 
-def candidate_songs(records: DataFrame) -> DataFrame:
-    """Loadable song rows with their ``source_file``."""
-    return records.where(song_is_loadable()).select("source_file", *SONG_COLUMNS)
+def candidate_songs(records: DataFrame, order: str = "source_file") -> DataFrame:
+    """Loadable song rows with the column that orders them."""
+    return records.where(song_is_loadable()).select(order, *SONG_COLUMNS)
 
 
-def candidate_artists(records: DataFrame) -> DataFrame:
-    """Artist rows of all records with an artist_id, with their ``source_file``."""
+def candidate_artists(records: DataFrame, order: str = "source_file") -> DataFrame:
+    """Artist rows of all records with an artist_id, with the column that orders them."""
     return records.where(F.col("artist_id").isNotNull()).select(
-        "source_file",
+        order,
         "artist_id",
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
@@ -56,14 +56,14 @@ def candidate_artists(records: DataFrame) -> DataFrame:
     )
 
 
-def build_songs(records: DataFrame) -> DataFrame:
-    """The songs table from song records, into an empty target."""
-    return first_per_key(candidate_songs(records), "song_id", SONG_COLUMNS)
+def build_songs(records: DataFrame, order: str = "source_file") -> DataFrame:
+    """The songs table from song records, into an empty target; the smallest ``order`` wins."""
+    return first_per_key(candidate_songs(records, order), "song_id", SONG_COLUMNS, order)
 
 
-def build_artists(records: DataFrame) -> DataFrame:
+def build_artists(records: DataFrame, order: str = "source_file") -> DataFrame:
     """The artists table from song records, even where that record's song lost."""
-    return first_per_key(candidate_artists(records), "artist_id", ARTIST_COLUMNS)
+    return first_per_key(candidate_artists(records, order), "artist_id", ARTIST_COLUMNS, order)
 
 
 def rejected_songs(records: DataFrame) -> DataFrame:

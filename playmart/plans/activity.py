@@ -201,3 +201,51 @@ FROM users u LEFT JOIN (
          epoch_ms(min(ts)) AS first_play, epoch_ms(max(ts)) AS last_play
   FROM valid_plays GROUP BY 1) p USING (user_id)"""
 )
+
+
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def sessionize(plays: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = HOUR_MS) -> DataFrame:
+    """Split each listener's plays wherever consecutive ts differ by ``gap_ms`` or more.
+
+    ``plays`` has user_id and ts (epoch ms). Returns one row per session:
+    user_id, session_start, session_end (last play + gap) and plays.
+
+    Gaps are found inside each (listener, chunk) of ``chunk_ms`` by a window;
+    whether a chunk's first play opens a session, and which session a chunk
+    continues, is decided on the per-chunk summaries, which are few per
+    listener. A listener with a large share of the plays is thus spread over
+    many tasks.
+    """
+    rows = plays.select("user_id", "ts", F.floor(F.col("ts") / F.lit(chunk_ms)).alias("_chunk"))
+    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("ts")
+    prev = F.lag("ts").over(in_chunk)
+    rows = rows.withColumn("_break", F.when(prev.isNotNull() & (F.col("ts") - prev >= gap_ms), F.col("ts")))
+    rows = rows.withColumn(
+        "_last_break", F.max("_break").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    edges = rows.groupBy("user_id", "_chunk").agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.max("_break").alias("_chunk_break")
+    )
+    by_chunk = Window.partitionBy("user_id").orderBy("_chunk")
+    before = F.lag("_last").over(by_chunk)
+    opens = before.isNull() | (F.col("_first") - before >= gap_ms)
+    edges = edges.withColumn("_opens", opens).withColumn(
+        "_latest", F.greatest(F.col("_chunk_break"), F.when(F.col("_opens"), F.col("_first")))
+    )
+    carried = F.max("_latest").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    edges = edges.select(
+        "user_id", "_chunk", F.when(F.col("_opens"), F.col("_first")).otherwise(carried).alias("_incoming")
+    )
+    tagged = rows.join(edges, ["user_id", "_chunk"]).select(
+        "user_id", "ts", F.coalesce("_last_break", "_incoming").alias("_start")
+    )
+    return tagged.groupBy("user_id", "_start").agg(
+        F.max("ts").alias("_end"), F.count(F.lit(1)).cast("long").alias("plays")
+    ).select(
+        "user_id",
+        epoch_ms_to_timestamp("_start").alias("session_start"),
+        epoch_ms_to_timestamp(F.col("_end") + F.lit(gap_ms)).alias("session_end"),
+        "plays",
+    )

@@ -19,9 +19,16 @@ from playmart.plans.warehouse import LOAD_ID, Warehouse
 from playmart.schemas import FACT_COLUMNS
 
 
-def _write_rejects(wh: Warehouse, kind: str, load_id: int, rows: DataFrame) -> None:
-    """Keep refused rows with their reason, one folder per kind and load."""
-    rows.write.mode("overwrite").parquet(f"{wh.location}/_rejects/{kind}/{LOAD_ID}={load_id}")
+def write_rejects(wh: Warehouse, kind: str, load_id: int, rows: DataFrame) -> None:
+    """Keep refused rows with their reason, partitioned by load.
+
+    Only this load's partition is replaced, so a repeated load does not
+    duplicate its rejects.
+    """
+    out = rows.withColumn(LOAD_ID, F.lit(load_id).cast("long"))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_ID).parquet(
+        f"{wh.location}/_rejects/{kind}"
+    )
 
 
 def _checked(table: str, rows: DataFrame, key: str | None) -> DataFrame:
@@ -34,17 +41,23 @@ def _checked(table: str, rows: DataFrame, key: str | None) -> DataFrame:
     return frozen
 
 
-def load_song_catalogue(wh: Warehouse, records: DataFrame, load_id: int = 0) -> DataFrame:
+def load_song_catalogue(
+    wh: Warehouse, records: DataFrame, load_id: int = 0, file_order: list[str] | None = None
+) -> DataFrame:
     """Insert the first row of each unseen song_id and artist_id; stored rows win.
 
+    Within the batch, files are taken in ``file_order`` (default: by path).
     Records missing song_id, artist_id or year go to the song rejects; they
     still give their artist when artist_id is set. Returns the songs table.
     """
     wh.create_tables()
-    _write_rejects(wh, "songs", load_id, catalogue.rejected_songs(records))
-    new_songs = catalogue.insert_if_absent(wh.table("songs"), catalogue.build_songs(records), "song_id")
+    write_rejects(wh, "songs", load_id, catalogue.rejected_songs(records))
+    ordered = records.withColumn("_taken", F.struct(*[F.col(c) for c in (file_order or ["source_file"])]))
+    new_songs = catalogue.insert_if_absent(
+        wh.table("songs"), catalogue.build_songs(ordered, "_taken"), "song_id"
+    )
     new_artists = catalogue.insert_if_absent(
-        wh.table("artists"), catalogue.build_artists(records), "artist_id"
+        wh.table("artists"), catalogue.build_artists(ordered, "_taken"), "artist_id"
     )
     wh.append("songs", _checked("songs", new_songs, "song_id"))
     wh.append("artists", _checked("artists", new_artists, "artist_id"))
@@ -73,7 +86,7 @@ def load_listen_logs(
     wh.create_tables()
     if load_id is None:
         load_id = next_load_id(wh)
-    _write_rejects(wh, "plays", load_id, plays.rejected_plays(log))
+    write_rejects(wh, "plays", load_id, plays.rejected_plays(log))
 
     keep = ["source_file", "ts", "userId", "firstName", "lastName", "gender", "level", "sessionId",
             "location", "userAgent", "song", "artist", "length", "page"]

@@ -119,27 +119,30 @@ def blank(text: str) -> Column:
     return F.col(text).rlike(r"^\s*$")
 
 
-def scan_log_jsonl(inbox: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scan_log_jsonl(inbox: DataFrame, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Log inbox lines to (events, quarantine).
 
     Blank lines give nothing. Events carry source_file, line_no and the log
-    fields in the log schema's types; quarantine rows carry source_file,
-    line_no, the line and the reason.
+    fields in the log schema's types, plus any ``carry`` columns of the inbox
+    (such as arrived_at); quarantine rows carry source_file, line_no, the line
+    and the reason.
     """
+    carry = carry or []
     lines = inbox.where(~blank("line"))
-    parsed = parse_objects(lines, "line", LOG_KINDS, ["source_file", "line_no", "line"])
+    parsed = parse_objects(lines, "line", LOG_KINDS, ["source_file", "line_no", "line", *carry])
     events = parsed.where(F.col("reason").isNull()).select(
-        "source_file", "line_no", *[F.col(f.name).cast(f.dataType) for f in LOG_FIELDS]
+        "source_file", "line_no", *[F.col(f.name).cast(f.dataType) for f in LOG_FIELDS], *carry
     )
     bad = parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
     return events, bad
 
 
-def scan_song_json(inbox: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scan_song_json(inbox: DataFrame, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Song inbox bodies to (song records, quarantine), one object per file."""
-    parsed = parse_objects(inbox, "body", SONG_KINDS, ["source_file", "body"])
+    carry = carry or []
+    parsed = parse_objects(inbox, "body", SONG_KINDS, ["source_file", "body", *carry])
     records = parsed.where(F.col("reason").isNull()).select(
-        "source_file", *[F.col(f.name).cast(f.dataType) for f in SONG_FIELDS]
+        "source_file", *[F.col(f.name).cast(f.dataType) for f in SONG_FIELDS], *carry
     )
     bad = parsed.where(F.col("reason").isNotNull()).select("source_file", "body", "reason")
     return records, bad
