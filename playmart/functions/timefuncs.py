@@ -6,12 +6,10 @@ inside whole-stage code generation and never depend on the session time zone.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
@@ -21,7 +19,12 @@ def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     zoneless epoch does not. Negative values land before 1970.
     """
     ms = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_add("MILLISECOND", ms, F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH))
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal from a naive ``datetime``, whatever the session zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def utc_date(ms: Column | str) -> Column:

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.timefuncs import ntz_literal
 from playmart.plans.star_sql import on_star
 
 HIT_SONG_ID = "SOHOT0000000000000"  # default song whose title the listener query asks for
@@ -64,8 +65,7 @@ def male_listeners_per_song(
     """Plays and distinct male listeners per title in ``[as_of - days, as_of)``."""
     start = as_of - dt.timedelta(days=days)
     window = songplays.where(
-        (F.col("start_time") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("start_time") < F.lit(as_of).cast("timestamp_ntz"))
+        (F.col("start_time") >= ntz_literal(start)) & (F.col("start_time") < ntz_literal(as_of))
     ).select("song_id", "user_id")
     males = users.where(F.lower("gender") == "m").select("user_id")
     rows = window.join(males, "user_id").join(songs.select("song_id", "title"), "song_id", "left")

@@ -25,6 +25,7 @@ _COMMON = {
     "timestampNTZFormat": TS_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
 
 
