@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from playmart.functions.timefuncs import calendar_parts as _calendar_parts
 from playmart.functions.timefuncs import epoch_ms_to_timestamp as _epoch_ms_to_timestamp
 from playmart.operators import catalogue, dimensions, facts, plays, quality
-from playmart.plans import activity, analytics, diagnostics, etl
+from playmart.operators.components import artist_credit_components as _components
+from playmart.plans import activity, analytics, diagnostics, etl, sketches
 from playmart.plans.warehouse import Warehouse
 from playmart.session import apply_settings, checkpoint_dir
 from playmart.sources import jdbc, raw_json, tsv
@@ -441,3 +442,29 @@ def scan_json_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tsv_staging_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     staged = plays.project_plays(listen_log(spark, sf_dir))
     return tsv.tsv_roundtrip(staged, scratch(spark, "staged_plays_tsv"))
+
+
+# ------------------------------------------------------------------ approximate
+
+
+def approx_daily_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.approx_daily_listeners(listen_log(spark, sf_dir))
+
+
+def approx_song_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.approx_song_listeners(_star(spark, sf_dir)["songplays"])
+
+
+def approx_session_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.approx_session_quantiles(listen_log(spark, sf_dir))
+
+
+def approx_top_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.approx_top_songs(_star(spark, sf_dir)["songplays"])
+
+
+# ------------------------------------------------------------------------- graph
+
+
+def artist_credit_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _components(song_records(spark, sf_dir))
