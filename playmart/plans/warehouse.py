@@ -103,11 +103,18 @@ class Warehouse:
 
     # -------------------------------------------------------------- table data
     def table(self, name: str) -> DataFrame:
-        """A star table with exactly its declared columns."""
+        """A star table with exactly its declared columns.
+
+        The table's file listing is refreshed first: a stream's micro-batches
+        write through a cloned session, whose writes do not reach this
+        session's cached listing.
+        """
         cols = [f.name for f in STAR_TABLES[name].fields]
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name)).select(*cols)
 
     def songplays_with_load(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.qualified("songplays"))
         return self.spark.table(self.qualified("songplays"))
 
     def append(self, name: str, rows: DataFrame) -> None:

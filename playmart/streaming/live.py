@@ -49,9 +49,14 @@ def plays_per_minute(
     when its minute window ends at or before W - lateness. The watermark is
     put on the minute itself, with a delay of lateness plus one minute: as
     minutes are whole, "minute <= floor_minute(W) - (lateness + 1 minute)" is
-    exactly "minute + 1 minute <= W - lateness". The same predicate drops late
-    rows in the line de-duplication and in the count, and lets Spark evict
-    their state.
+    exactly "minute + 1 minute <= W - lateness".
+
+    The stream has a single stateful operator, keyed by (minute, line): Spark
+    then filters late rows with the watermark of the batch just before, as the
+    definition requires (a chain of stateful operators would filter with an
+    older one). It also drops repeated lines and lets Spark evict the state of
+    closed minutes. Each batch appends the lines it accepted, replacing its own
+    partition on a replay; the per-minute counts are taken over those lines.
     """
     plays = valid_plays(_events(spark, landing_dir, max_files_per_trigger)).select(
         "source_file",
@@ -59,22 +64,45 @@ def plays_per_minute(
         F.date_trunc("minute", epoch_ms_to_timestamp("ts")).alias("window_start"),
     )
     delay = f"{(lateness_ms + MINUTE_MS) // 1000} seconds"
-    counted = (
+    accepted = (
         plays.withWatermark("window_start", delay)
-        .dropDuplicates(["source_file", "line_no", "window_start"])
-        .groupBy("window_start")
-        .agg(F.count(F.lit(1)).cast("long").alias("plays"))
-    )
-    out = f"{work_dir}/result"
-    query = (
-        counted.writeStream.outputMode("complete")
-        .foreachBatch(_write_result(out))
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+        .groupBy("window_start", "source_file", "line_no")
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
+    lines_path = f"{work_dir}/lines"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.select("window_start", "source_file", "line_no", F.lit(batch_id).cast("long").alias("batch_id"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(lines_path)
+        )
+
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        query = (
+            accepted.writeStream.outputMode("update")
+            .foreachBatch(append)
+            .option("checkpointLocation", f"{work_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     query.awaitTermination()
-    return spark.read.schema("window_start timestamp_ntz, plays bigint").parquet(out)
+    lines = spark.read.schema(
+        "window_start timestamp_ntz, source_file string, line_no int, batch_id bigint"
+    ).parquet(lines_path)
+    return lines.groupBy("window_start").agg(
+        F.count_distinct("source_file", "line_no").cast("long").alias("plays")
+    )
 
 
 def active_users(
