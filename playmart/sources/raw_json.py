@@ -60,33 +60,31 @@ SONG_KINDS = {
 _SQL_TYPE = {LONG: "bigint", INT: "int", DOUBLE: "double", STRING: "string", TEXT_OR_INT: "string"}
 
 
-def _field(obj: str, name: str) -> str:
-    return f"variant_get({obj}, '$.{name}')"
+def _type_name(obj: str, name: str) -> Column:
+    """The JSON type of one field as Spark names it (BIGINT, STRING, ...), null when absent."""
+    return F.expr(f"schema_of_variant(variant_get({obj}, '$.{name}'))")
 
 
-def _type_ok(obj: str, name: str, kind: str) -> Column:
-    t = f"schema_of_variant({_field(obj, name)})"
-    absent = f"({t} IS NULL OR {t} = 'VOID')"
-    text = f"try_variant_get({obj}, '$.{name}', 'string')"
+def _type_ok(t: Column, obj: str, name: str, kind: str) -> Column:
+    text = F.expr(f"try_variant_get({obj}, '$.{name}', 'string')")
+    as_int = F.expr(f"try_variant_get({obj}, '$.{name}', 'int')")
+    absent = t.isNull() | (t == "VOID")
     rules = {
-        STRING: f"{t} = 'STRING'",
-        TEXT_OR_INT: f"{t} IN ('STRING', 'BIGINT')",
-        LONG: f"{t} = 'BIGINT'",
-        INT: f"({t} = 'BIGINT' AND try_variant_get({obj}, '$.{name}', 'int') IS NOT NULL)",
-        DOUBLE: f"({t} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {t} LIKE 'DECIMAL%')",
-        DIGITS_LONG: f"({t} = 'BIGINT' OR ({t} = 'STRING' AND {text} RLIKE '^[0-9]{{1,18}}$'))",
-        DIGITS_INT: (
-            f"(({t} = 'BIGINT' AND try_variant_get({obj}, '$.{name}', 'int') IS NOT NULL) OR "
-            f"({t} = 'STRING' AND {text} RLIKE '^[0-9]{{1,9}}$'))"
-        ),
+        STRING: t == "STRING",
+        TEXT_OR_INT: t.isin("STRING", "BIGINT"),
+        LONG: t == "BIGINT",
+        INT: (t == "BIGINT") & as_int.isNotNull(),
+        DOUBLE: t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
+        DIGITS_LONG: (t == "BIGINT") | ((t == "STRING") & text.rlike("^[0-9]{1,18}$")),
+        DIGITS_INT: ((t == "BIGINT") & as_int.isNotNull()) | ((t == "STRING") & text.rlike("^[0-9]{1,9}$")),
     }
-    return F.expr(f"{absent} OR {rules[kind]}")
+    return absent | rules[kind]
 
 
 def _value(obj: str, name: str, kind: str) -> Column:
     if kind in (DIGITS_LONG, DIGITS_INT):
         target = "bigint" if kind == DIGITS_LONG else "int"
-        return F.expr(f"CAST(try_variant_get({obj}, '$.{name}', 'string') AS {target})")
+        return F.expr(f"TRY_CAST(try_variant_get({obj}, '$.{name}', 'string') AS {target})")
     return F.expr(f"try_variant_get({obj}, '$.{name}', '{_SQL_TYPE[kind]}')")
 
 
@@ -95,23 +93,35 @@ def parse_objects(rows: DataFrame, text: str, kinds: dict[str, str], keep: list[
 
     Returns ``keep`` columns, one typed column per field of ``kinds`` and a
     ``reason`` that is null for good rows and names the fault otherwise.
+    The parse, the per-field JSON types and the fault list are each computed
+    once per row, in successive projections.
     """
-    wrapped = F.expr(f"try_parse_json(concat('[', `{text}`, ']'))")
-    parsed = rows.withColumn("_arr", wrapped).withColumn("_obj", F.expr("variant_get(_arr, '$[0]')"))
-    is_object = F.expr("schema_of_variant(_obj) LIKE 'OBJECT%'")
-    wrong = [F.when(~_type_ok("_obj", name, kind), F.lit(name)) for name, kind in kinds.items()]
+    parsed = rows.select(*keep, F.expr(f"try_parse_json(concat('[', `{text}`, ']'))").alias("_arr")).select(
+        *keep,
+        F.col("_arr").isNull().alias("_invalid"),
+        F.expr("variant_get(_arr, '$[1]') IS NOT NULL").alias("_several"),
+        F.expr("variant_get(_arr, '$[0]')").alias("_obj"),
+    )
+    typed = parsed.select(
+        *keep, "_invalid", "_several", "_obj",
+        F.expr("schema_of_variant(_obj)").alias("_shape"),
+        *[_type_name("_obj", name).alias(f"_t_{i}") for i, name in enumerate(kinds)],
+    )
+    wrong = [
+        F.when(~_type_ok(F.col(f"_t_{i}"), "_obj", name, kind), F.lit(name))
+        for i, (name, kind) in enumerate(kinds.items())
+    ]
+    checked = typed.select(
+        *keep, "_invalid", "_several", "_obj", "_shape", F.concat_ws(",", *wrong).alias("_wrong")
+    )
     reason = (
-        F.when(F.col("_arr").isNull(), F.lit("invalid_json"))
-        .when(F.expr("variant_get(_arr, '$[1]') IS NOT NULL"), F.lit("several_objects"))
-        .when(F.col("_obj").isNull() | ~is_object, F.lit("not_an_object"))
-        .otherwise(
-            F.when(
-                F.concat_ws(",", *wrong) != "", F.concat(F.lit("wrong_type:"), F.concat_ws(",", *wrong))
-            )
-        )
+        F.when(F.col("_invalid"), F.lit("invalid_json"))
+        .when(F.col("_several"), F.lit("several_objects"))
+        .when(F.col("_obj").isNull() | ~F.col("_shape").startswith("OBJECT"), F.lit("not_an_object"))
+        .when(F.col("_wrong") != "", F.concat(F.lit("wrong_type:"), F.col("_wrong")))
     )
     values = [_value("_obj", name, kind).alias(name) for name, kind in kinds.items()]
-    return parsed.select(*keep, *values, reason.alias("reason"))
+    return checked.select(*keep, *values, reason.alias("reason"))
 
 
 def blank(text: str) -> Column:
@@ -119,6 +129,26 @@ def blank(text: str) -> Column:
     return F.col(text).rlike(r"^\s*$")
 
 
+def _split(parsed: DataFrame, good: list[Column], bad: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """Good rows (null reason) and quarantined rows of a parse, as two DataFrames.
+
+    Each side is a generator over a zero- or one-element array rather than a
+    filter: a filter on ``reason`` would be pushed below the parse and would
+    inline the parse into its condition once per field reference.
+    """
+    ok = F.col("reason").isNull()
+    empty_good = F.array().cast(f"array<struct<{_struct_ddl(parsed, good)}>>")
+    empty_bad = F.array().cast(f"array<struct<{_struct_ddl(parsed, bad)}>>")
+    goods = parsed.select(F.inline(F.when(ok, F.array(F.struct(*good))).otherwise(empty_good)))
+    bads = parsed.select(F.inline(F.when(~ok, F.array(F.struct(*bad))).otherwise(empty_bad)))
+    return goods, bads
+
+
+def _struct_ddl(df: DataFrame, cols: list[Column]) -> str:
+    schema = df.select(F.struct(*cols).alias("s")).schema["s"].dataType
+    return ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def scan_log_jsonl(inbox: DataFrame, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Log inbox lines to (events, quarantine).
 
@@ -130,22 +160,21 @@ def scan_log_jsonl(inbox: DataFrame, carry: list[str] | None = None) -> tuple[Da
     carry = carry or []
     lines = inbox.where(~blank("line"))
     parsed = parse_objects(lines, "line", LOG_KINDS, ["source_file", "line_no", "line", *carry])
-    events = parsed.where(F.col("reason").isNull()).select(
-        "source_file", "line_no", *[F.col(f.name).cast(f.dataType) for f in LOG_FIELDS], *carry
-    )
-    bad = parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
-    return events, bad
+    good = [F.col("source_file"), F.col("line_no")]
+    good += [F.col(f.name).cast(f.dataType).alias(f.name) for f in LOG_FIELDS]
+    good += [F.col(c) for c in carry]
+    bad = [F.col(c) for c in ["source_file", "line_no", "line", "reason"]]
+    return _split(parsed, good, bad)
 
 
 def scan_song_json(inbox: DataFrame, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Song inbox bodies to (song records, quarantine), one object per file."""
     carry = carry or []
     parsed = parse_objects(inbox, "body", SONG_KINDS, ["source_file", "body", *carry])
-    records = parsed.where(F.col("reason").isNull()).select(
-        "source_file", *[F.col(f.name).cast(f.dataType) for f in SONG_FIELDS], *carry
-    )
-    bad = parsed.where(F.col("reason").isNotNull()).select("source_file", "body", "reason")
-    return records, bad
+    good = [F.col("source_file")] + [F.col(f.name).cast(f.dataType).alias(f.name) for f in SONG_FIELDS]
+    good += [F.col(c) for c in carry]
+    bad = [F.col(c) for c in ["source_file", "body", "reason"]]
+    return _split(parsed, good, bad)
 
 
 def scan_json_tree(song_inbox: DataFrame, log_inbox: DataFrame) -> DataFrame:
