@@ -31,14 +31,18 @@ def write_rejects(wh: Warehouse, kind: str, load_id: int, rows: DataFrame) -> No
     )
 
 
-def _checked(table: str, rows: DataFrame, key: str | None) -> DataFrame:
-    """Materialise rows about to be written and stop if they break a constraint."""
-    frozen = rows.checkpoint(eager=True)
-    checks = quality.not_null_checks(table, frozen)
+def _checked(wh: Warehouse, table: str, rows: DataFrame, key: str | None) -> DataFrame:
+    """Stage rows about to be written and stop if they break a constraint."""
+    staged = wh.stage(table, rows)
+    checks = quality.not_null_checks(table, staged)
     if key:
-        checks = checks.unionByName(quality.unique_check(table, frozen, key))
-    quality.enforce(checks)
-    return frozen
+        checks = checks.unionByName(quality.unique_check(table, staged, key))
+    try:
+        quality.enforce(checks)
+    except quality.ConstraintViolation:
+        wh.drop_staged(staged)
+        raise
+    return staged
 
 
 def load_song_catalogue(
@@ -59,8 +63,10 @@ def load_song_catalogue(
     new_artists = catalogue.insert_if_absent(
         wh.table("artists"), catalogue.build_artists(ordered, "_taken"), "artist_id"
     )
-    wh.append("songs", _checked("songs", new_songs, "song_id"))
-    wh.append("artists", _checked("artists", new_artists, "artist_id"))
+    for table, rows, key in [("songs", new_songs, "song_id"), ("artists", new_artists, "artist_id")]:
+        staged = _checked(wh, table, rows, key)
+        wh.append(table, staged)
+        wh.drop_staged(staged)
     return wh.table("songs")
 
 
@@ -93,16 +99,20 @@ def load_listen_logs(
     extra = [c for c in (file_order or []) if c not in keep]
     valid = plays.valid_plays(log).select(*keep, *extra).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        new_time = dimensions.new_time_rows(wh.table("time"), valid)
-        wh.append("time", _checked("time", new_time, "start_time"))
+        new_time = _checked(wh, "time", dimensions.new_time_rows(wh.table("time"), valid), "start_time")
+        wh.append("time", new_time)
+        wh.drop_staged(new_time)
 
         merged = dimensions.merge_log_users(wh.table("users"), valid, file_order)
-        wh.replace("users", _checked("users", merged, "user_id"))
+        merged = _checked(wh, "users", merged, "user_id")
+        wh.replace("users", merged)
+        wh.drop_staged(merged)
 
         resolved = facts.resolve_songplays(plays.staged_plays(valid), wh.table("songs"), wh.table("artists"))
-        resolved = _checked("songplays", resolved, None)
+        resolved = _checked(wh, "songplays", resolved, None)
         numbered = facts.number_facts(resolved, wh.max_songplay_id_before(load_id), fact_buckets)
         wh.write_load(load_id, numbered)
+        wh.drop_staged(resolved)
     finally:
         valid.unpersist()
     return wh.table("songplays")

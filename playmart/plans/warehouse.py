@@ -9,6 +9,8 @@ rather than duplicates its facts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,3 +146,26 @@ class Warehouse:
         """
         cols = [f.name for f in STAR_TABLES[name].fields]
         rows.select(*cols).write.mode("overwrite").insertInto(self.qualified(name), overwrite=True)
+
+    # ----------------------------------------------------------------- staging
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows once to a new staging folder and return them read back.
+
+        Checks and the final write then read the staged files instead of
+        recomputing the rows, and the staged rows no longer depend on the
+        table they may replace.
+        """
+        path = f"{self.location}/_staging/{name}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def drop_staged(self, staged: DataFrame) -> None:
+        """Remove a staging folder made by ``stage`` in this run."""
+        for path in staged.inputFiles()[:1]:
+            folder = path.rsplit("/", 1)[0]
+            if "/_staging/" not in folder:
+                continue
+            jvm = self.spark._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(folder)
+            hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
