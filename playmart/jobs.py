@@ -21,7 +21,7 @@ from playmart.functions.timefuncs import calendar_parts as _calendar_parts
 from playmart.functions.timefuncs import epoch_ms_to_timestamp as _epoch_ms_to_timestamp
 from playmart.operators import catalogue, dimensions, facts, plays, quality
 from playmart.operators.components import artist_credit_components as _components
-from playmart.plans import activity, analytics, diagnostics, etl, sketches
+from playmart.plans import activity, analytics, diagnostics, etl, models, sketches
 from playmart.plans.warehouse import Warehouse
 from playmart.session import apply_settings, checkpoint_dir
 from playmart.sources import jdbc, raw_json, tsv
@@ -468,3 +468,15 @@ def approx_top_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def artist_credit_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _components(song_records(spark, sf_dir))
+
+
+# ---------------------------------------------------------------------- learned
+
+
+def churn_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.churn_risk(listen_log(spark, sf_dir))
+
+
+def song_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _star(spark, sf_dir)
+    return models.song_recommendations(t["songplays"], t["songs"])
