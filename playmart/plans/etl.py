@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.timefuncs import epoch_ms_to_timestamp
 from playmart.operators import catalogue, dimensions, facts, plays, quality
 from playmart.plans.warehouse import LOAD_ID, Warehouse
 from playmart.schemas import FACT_COLUMNS
@@ -99,7 +100,16 @@ def load_listen_logs(
     extra = [c for c in (file_order or []) if c not in keep]
     valid = plays.valid_plays(log).select(*keep, *extra).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        new_time = _checked(wh, "time", dimensions.new_time_rows(wh.table("time"), valid), "start_time")
+        stored_time = wh.table("time")
+        low, high = valid.agg(F.min("ts"), F.max("ts")).first()
+        if low is not None:
+            # Only stored times inside the batch's span can collide with it; the
+            # bounds reach the Parquet scan, whose files are sorted by time.
+            span = (F.col("start_time") >= epoch_ms_to_timestamp(F.lit(low))) & (
+                F.col("start_time") <= epoch_ms_to_timestamp(F.lit(high))
+            )
+            stored_time = stored_time.where(span)
+        new_time = _checked(wh, "time", dimensions.new_time_rows(stored_time, valid), "start_time")
         wh.append("time", new_time)
         wh.drop_staged(new_time)
 

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.schemas import STAR_TABLES, ddl_type
+from playmart.schemas import PRIMARY_KEYS, STAR_TABLES, ddl_type
 
 LOAD_ID = "load_id"
 
@@ -120,14 +120,22 @@ class Warehouse:
         return self.spark.table(self.qualified("songplays"))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a dimension table, binding columns by name."""
+        """Append rows to a dimension table, binding columns by name.
+
+        Each file is sorted by the table's key, so Parquet statistics can skip
+        files and row groups for key ranges (time ranges for ``time``).
+        """
         cols = [f.name for f in STAR_TABLES[name].fields]
-        rows.select(*cols).write.insertInto(self.qualified(name))
+        rows.select(*cols).sortWithinPartitions(PRIMARY_KEYS[name]).write.insertInto(self.qualified(name))
 
     def write_load(self, load_id: int, facts: DataFrame) -> None:
-        """Write one load's facts into its own partition, replacing any earlier try."""
+        """Write one load's facts into its own partition, replacing any earlier try.
+
+        Rows are sorted by start_time within each file, so Parquet row-group
+        statistics let time-window queries skip most of the table.
+        """
         cols = [f.name for f in STAR_TABLES["songplays"].fields]
-        out = facts.select(*cols, F.lit(load_id).cast("long").alias(LOAD_ID))
+        out = facts.select(*cols, F.lit(load_id).cast("long").alias(LOAD_ID)).sortWithinPartitions("start_time")
         out.write.mode("overwrite").insertInto(self.qualified("songplays"), overwrite=True)
 
     def max_songplay_id_before(self, load_id: int) -> DataFrame:
