@@ -70,3 +70,12 @@ def test_matches_reference_sql(spark, name, dataset):
     job, sql = CASES[name]
     sf_dir = data_dir(dataset)
     assert_same_rows(job(spark, sf_dir), sql, sf_dir)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("cap", [1, 5, 40])
+def test_song_pairs_with_large_sessions(spark, dataset, cap):
+    sf_dir = data_dir(dataset)
+    facts = jobs.resolve_songplays(spark, sf_dir)
+    got = analytics.co_listened_song_pairs(facts, max_session_songs=cap)
+    assert_same_rows(got, analytics.CO_LISTENED_SONG_PAIRS_SQL, sf_dir)
