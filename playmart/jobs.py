@@ -435,6 +435,17 @@ def scan_song_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records
 
 
+def quarantined_log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw log lines that do not parse as one log event, with the reason."""
+    _, bad = raw_json.scan_log_jsonl(read_table(spark, sf_dir, "log_inbox"))
+    return bad
+
+
+def rejected_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays the load refuses for a missing ts, userId or sessionId, with the reason."""
+    return plays.rejected_plays(listen_log(spark, sf_dir))
+
+
 def scan_json_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     return raw_json.scan_json_tree(read_table(spark, sf_dir, "song_inbox"), read_table(spark, sf_dir, "log_inbox"))
 

@@ -115,3 +115,8 @@ PROJECT_PLAYS_SQL = """
 SELECT epoch_ms(ts) AS ts, userId, level, CAST(sessionId AS VARCHAR) AS sessionId,
        location, userAgent, song, artist, length
 FROM listen_log WHERE page = 'NextSong'"""
+REJECTED_PLAYS_SQL = """
+SELECT *, concat_ws(',', CASE WHEN ts IS NULL THEN 'null_ts' END, CASE WHEN userId IS NULL THEN 'null_userId' END,
+                      CASE WHEN sessionId IS NULL THEN 'null_sessionId' END) AS reason
+FROM listen_log
+WHERE page = 'NextSong' AND (ts IS NULL OR userId IS NULL OR sessionId IS NULL)"""

@@ -61,6 +61,7 @@ CASES = {
     "quality_report": (jobs.quality_report, quality.QUALITY_REPORT_SQL),
     "run_etl": (jobs.run_etl, quality.QUALITY_REPORT_SQL),
     "check_constraints": (jobs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
+    "rejected_plays": (jobs.rejected_plays, plays.REJECTED_PLAYS_SQL),
 }
 
 

@@ -42,6 +42,7 @@ def test_log_lines_parse_like_python(spark, dataset):
         else:
             want[key] = res[1]
     assert got_bad == want_bad
+    assert {(r.source_file, r.line_no) for r in jobs.quarantined_log_lines(spark, data_dir(dataset)).collect()} == want_bad
     assert set(got) == set(want)
     for key, fields in want.items():
         for name, value in fields.items():
