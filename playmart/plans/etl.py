@@ -32,18 +32,21 @@ def write_rejects(wh: Warehouse, kind: str, load_id: int, rows: DataFrame) -> No
     )
 
 
-def _checked(wh: Warehouse, table: str, rows: DataFrame, key: str | None) -> DataFrame:
-    """Stage rows about to be written and stop if they break a constraint."""
-    staged = wh.stage(table, rows)
+def _checked(wh: Warehouse, table: str, rows: DataFrame, key: str | None) -> tuple[DataFrame, str]:
+    """Stage rows about to be written and stop if they break a constraint.
+
+    Returns the staged rows and their staging folder, to remove after the write.
+    """
+    staged, path = wh.stage(table, rows)
     checks = quality.not_null_checks(table, staged)
     if key:
         checks = checks.unionByName(quality.unique_check(table, staged, key))
     try:
         quality.enforce(checks)
     except quality.ConstraintViolation:
-        wh.drop_staged(staged)
+        wh.drop_staged(path)
         raise
-    return staged
+    return staged, path
 
 
 def load_song_catalogue(
@@ -65,9 +68,9 @@ def load_song_catalogue(
         wh.table("artists"), catalogue.build_artists(ordered, "_taken"), "artist_id"
     )
     for table, rows, key in [("songs", new_songs, "song_id"), ("artists", new_artists, "artist_id")]:
-        staged = _checked(wh, table, rows, key)
+        staged, path = _checked(wh, table, rows, key)
         wh.append(table, staged)
-        wh.drop_staged(staged)
+        wh.drop_staged(path)
     return wh.table("songs")
 
 
@@ -109,20 +112,20 @@ def load_listen_logs(
                 F.col("start_time") <= epoch_ms_to_timestamp(F.lit(high))
             )
             stored_time = stored_time.where(span)
-        new_time = _checked(wh, "time", dimensions.new_time_rows(stored_time, valid), "start_time")
+        new_time, path = _checked(wh, "time", dimensions.new_time_rows(stored_time, valid), "start_time")
         wh.append("time", new_time)
-        wh.drop_staged(new_time)
+        wh.drop_staged(path)
 
         merged = dimensions.merge_log_users(wh.table("users"), valid, file_order)
-        merged = _checked(wh, "users", merged, "user_id")
+        merged, path = _checked(wh, "users", merged, "user_id")
         wh.replace("users", merged)
-        wh.drop_staged(merged)
+        wh.drop_staged(path)
 
         resolved = facts.resolve_songplays(plays.staged_plays(valid), wh.table("songs"), wh.table("artists"))
-        resolved = _checked(wh, "songplays", resolved, None)
+        resolved, path = _checked(wh, "songplays", resolved, None)
         numbered = facts.number_facts(resolved, wh.max_songplay_id_before(load_id), fact_buckets)
         wh.write_load(load_id, numbered)
-        wh.drop_staged(resolved)
+        wh.drop_staged(path)
     finally:
         valid.unpersist()
     return wh.table("songplays")

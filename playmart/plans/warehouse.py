@@ -156,8 +156,8 @@ class Warehouse:
         rows.select(*cols).write.mode("overwrite").insertInto(self.qualified(name), overwrite=True)
 
     # ----------------------------------------------------------------- staging
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows once to a new staging folder and return them read back.
+    def stage(self, name: str, rows: DataFrame) -> tuple[DataFrame, str]:
+        """Write rows once to a new staging folder; return them read back, and the folder.
 
         Checks and the final write then read the staged files instead of
         recomputing the rows, and the staged rows no longer depend on the
@@ -165,15 +165,12 @@ class Warehouse:
         """
         path = f"{self.location}/_staging/{name}-{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def drop_staged(self, staged: DataFrame) -> None:
-        """Remove a staging folder made by ``stage`` in this run."""
-        for path in staged.inputFiles()[:1]:
-            folder = path.rsplit("/", 1)[0]
-            if "/_staging/" not in folder:
-                continue
-            jvm = self.spark._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(folder)
-            hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
-
+        return self.spark.read.schema(rows.schema).parquet(path), path
+
+    def drop_staged(self, path: str) -> None:
+        """Remove a staging folder that ``stage`` made in this run."""
+        if not path.startswith(f"{self.location}/_staging/"):
+            raise ValueError(f"not a staging folder of this warehouse: {path}")
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
