@@ -54,7 +54,7 @@ def calendar_parts(start_time: Column | str) -> list[Column]:
     ]
 
 
-# Reference SQL (DuckDB) over the raw log: one row per distinct event time.
+# The same results in DuckDB SQL over the raw log: one row per distinct event time.
 EPOCH_MS_TO_TIMESTAMP_SQL = "SELECT DISTINCT ts, epoch_ms(ts) AS start_time FROM listen_log WHERE ts IS NOT NULL"
 CALENDAR_PARTS_SQL = """
 SELECT start_time,

@@ -98,7 +98,7 @@ def insert_artists(target: DataFrame, records: DataFrame) -> DataFrame:
     return target.select(*ARTIST_COLUMNS).unionByName(new)
 
 
-# Reference SQL (DuckDB). By the merge laws, inserting the later files into the
+# The same results in DuckDB SQL. By the merge laws, inserting the later files into the
 # tables built from the earlier ones equals building from all files at once.
 LOAD_SONG_CATALOGUE_SQL = on_star("SELECT * FROM songs")
 INSERT_SONGS_SQL = LOAD_SONG_CATALOGUE_SQL

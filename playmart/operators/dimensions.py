@@ -122,7 +122,7 @@ def insert_time(target: DataFrame, log: DataFrame) -> DataFrame:
     return target.select(*TIME_COLUMNS).unionByName(new_time_rows(target, log))
 
 
-# Reference SQL (DuckDB); the merge laws make insert_time equal dedup_time over all plays.
+# The same results in DuckDB SQL; the merge laws make insert_time equal dedup_time over all plays.
 DEDUP_TIME_SQL = on_star("SELECT * FROM time")
 INSERT_TIME_SQL = DEDUP_TIME_SQL
 DEDUP_USERS_SQL = on_star("SELECT source_file, user_id, first_name, last_name, gender, level FROM user_file")

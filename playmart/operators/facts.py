@@ -130,7 +130,7 @@ def append_songplays(stored: DataFrame, batch_facts: DataFrame, buckets: int | N
     return stored.select("songplay_id", *FACT_COLUMNS).unionByName(new)
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# The same results in DuckDB SQL over the raw tables, used by the tests.
 JOIN_SONGS_SQL = on_star(
     "SELECT p.*, s.song_id FROM staged p LEFT JOIN songs s ON p.song = s.title AND p.length = s.duration"
 )

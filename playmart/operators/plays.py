@@ -101,7 +101,7 @@ def staged_plays(log: DataFrame) -> DataFrame:
     return valid_plays(log).select(*staged_columns())
 
 
-# Reference SQL (DuckDB) for the projections above, over the raw tables.
+# The same results in DuckDB SQL over the raw tables, used by the tests.
 FILTER_PLAYS_SQL = "SELECT * FROM listen_log WHERE page = 'NextSong'"
 PROJECT_SONGS_SQL = "SELECT song_id, title, artist_id, year, duration FROM song_records"
 PROJECT_ARTISTS_SQL = """

@@ -81,7 +81,7 @@ def enforce(checks: DataFrame) -> None:
         raise ConstraintViolation("; ".join(f"{t} {c}: {n}" for t, c, n in bad))
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# The same results in DuckDB SQL over the raw tables, used by the tests.
 COUNT_INVALID_YEARS_SQL = on_star(
     "SELECT count(*) FILTER (WHERE year IS NULL OR year < 1900) AS violations FROM songs"
 )

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states the star tables from the raw tables.
+"""DuckDB SQL that states the star tables from the raw tables, for tests.
 
 The text builds, as common table expressions over the views ``song_records``
 and ``listen_log``, exactly what the batch load stores: ``songs``, ``artists``,
