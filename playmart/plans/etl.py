@@ -10,7 +10,6 @@ their own load partition.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,36 +97,33 @@ def load_listen_logs(
         load_id = next_load_id(wh)
     write_rejects(wh, "plays", load_id, plays.rejected_plays(log))
 
-    keep = ["source_file", "ts", "userId", "firstName", "lastName", "gender", "level", "sessionId",
-            "location", "userAgent", "song", "artist", "length", "page"]
-    extra = [c for c in (file_order or []) if c not in keep]
-    valid = plays.valid_plays(log).select(*keep, *extra).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stored_time = wh.table("time")
-        low, high = valid.agg(F.min("ts"), F.max("ts")).first()
-        if low is not None:
-            # Only stored times inside the batch's span can collide with it; the
-            # bounds reach the Parquet scan, whose files are sorted by time.
-            span = (F.col("start_time") >= epoch_ms_to_timestamp(F.lit(low))) & (
-                F.col("start_time") <= epoch_ms_to_timestamp(F.lit(high))
-            )
-            stored_time = stored_time.where(span)
-        new_time, path = _checked(wh, "time", dimensions.new_time_rows(stored_time, valid), "start_time")
-        wh.append("time", new_time)
-        wh.drop_staged(path)
-
-        merged = dimensions.merge_log_users(wh.table("users"), valid, file_order)
-        merged, path = _checked(wh, "users", merged, "user_id")
-        wh.replace("users", merged)
-        wh.drop_staged(path)
-
-        resolved = facts.resolve_songplays(plays.staged_plays(valid), wh.table("songs"), wh.table("artists"))
-        resolved, path = _checked(wh, "songplays", resolved, None)
-        numbered = facts.number_facts(resolved, wh.max_songplay_id_before(load_id), fact_buckets)
-        wh.write_load(load_id, numbered)
-        wh.drop_staged(path)
-    finally:
-        valid.unpersist()
+    # The valid plays feed three writes. They are not cached: each write reads
+    # only the columns it needs (time reads ts alone), which at scale costs
+    # less than spilling every column of the plays to local disks.
+    valid = plays.valid_plays(log)
+    stored_time = wh.table("time")
+    low, high = valid.agg(F.min("ts"), F.max("ts")).first()
+    if low is not None:
+        # Only stored times inside the batch's span can collide with it; the
+        # bounds reach the Parquet scan, whose files are sorted by time.
+        span = (F.col("start_time") >= epoch_ms_to_timestamp(F.lit(low))) & (
+            F.col("start_time") <= epoch_ms_to_timestamp(F.lit(high))
+        )
+        stored_time = stored_time.where(span)
+    new_time, path = _checked(wh, "time", dimensions.new_time_rows(stored_time, valid), "start_time")
+    wh.append("time", new_time)
+    wh.drop_staged(path)
+
+    merged = dimensions.merge_log_users(wh.table("users"), valid, file_order)
+    merged, path = _checked(wh, "users", merged, "user_id")
+    wh.replace("users", merged)
+    wh.drop_staged(path)
+
+    resolved = facts.resolve_songplays(plays.staged_plays(valid), wh.table("songs"), wh.table("artists"))
+    resolved, path = _checked(wh, "songplays", resolved, None)
+    numbered = facts.number_facts(resolved, wh.max_songplay_id_before(load_id), fact_buckets)
+    wh.write_load(load_id, numbered)
+    wh.drop_staged(path)
     return wh.table("songplays")
 
 

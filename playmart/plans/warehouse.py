@@ -14,9 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.schemas import PRIMARY_KEYS, STAR_TABLES, ddl_type
+from playmart.schemas import STAR_TABLES, ddl_type
 
 LOAD_ID = "load_id"
+# Tables whose files are sorted by a column that queries select ranges of.
+RANGE_SORTED = {"time": "start_time"}
 
 
 class Warehouse:
@@ -122,11 +124,15 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows to a dimension table, binding columns by name.
 
-        Each file is sorted by the table's key, so Parquet statistics can skip
-        files and row groups for key ranges (time ranges for ``time``).
+        ``time`` files are sorted by start_time, so Parquet statistics let a
+        merge or a query over a time span skip the rest of the table; the
+        other dimensions are only joined by key and are written as they come.
         """
         cols = [f.name for f in STAR_TABLES[name].fields]
-        rows.select(*cols).sortWithinPartitions(PRIMARY_KEYS[name]).write.insertInto(self.qualified(name))
+        out = rows.select(*cols)
+        if name in RANGE_SORTED:
+            out = out.sortWithinPartitions(RANGE_SORTED[name])
+        out.write.insertInto(self.qualified(name))
 
     def write_load(self, load_id: int, facts: DataFrame) -> None:
         """Write one load's facts into its own partition, replacing any earlier try.

@@ -10,6 +10,7 @@ A warehouse is fed either by these streams or by batch loads, not both.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,9 +40,15 @@ def start_log_load(
     wh.create_tables()
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch is bounded by the trigger, and every read of it parses
+        # the JSON again, so its parsed events are kept for the three writes.
         events, bad = raw_json.scan_log_jsonl(batch, carry=["arrived_at"])
-        _quarantine(wh, "log_lines", batch_id, bad)
-        etl.load_listen_logs(wh, events, load_id=batch_id + 1, file_order=TAKEN_ORDER)
+        events = events.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _quarantine(wh, "log_lines", batch_id, bad)
+            etl.load_listen_logs(wh, events, load_id=batch_id + 1, file_order=TAKEN_ORDER)
+        finally:
+            events.unpersist()
 
     return (
         landing.log_lines(spark, landing_dir, max_files_per_trigger)
