@@ -118,3 +118,12 @@ def test_empty_input_loads_empty_tables(spark):
     report = {r.check_name: r.violations for r in etl.run_etl(wh, records, log).collect()}
     assert report == {"invalid_years": 0, "unnamed_artists": 0, "incomplete_songplays": 0}
     assert {t: df.count() for t, df in etl.star(wh).items()} == {t: 0 for t in etl.star(wh)}
+
+
+def test_dense_ids_with_a_heavily_repeated_row(spark):
+    # Made-up rows: one row repeated far beyond the chunk size, plus distinct rows.
+    rows = spark.range(2_500).selectExpr("CASE WHEN id < 2300 THEN 'hot' ELSE CAST(id AS STRING) END AS k")
+    out = facts.number_rows(rows, ["k"], "rid", 10, buckets=4, chunk=100)
+    got = out.collect()
+    assert sorted(r.rid for r in got) == list(range(11, 2_511))
+    assert sum(1 for r in got if r.k == "hot") == 2300
