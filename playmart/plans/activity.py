@@ -62,13 +62,14 @@ def level_history(log: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
     starts a run when the previous chunk of that listener ended on another
     level. valid_to is the next run's valid_from, null for the last run.
     """
-    plays = valid_plays(log).where(F.col("level").isNotNull()).select(
-        F.col("userId").alias("user_id"),
-        "level",
-        "ts",
-        "source_file",
-        "line_no",
-        F.floor(F.col("ts") / F.lit(chunk_ms)).alias("_chunk"),
+    # Copies of a line collapse map-side before any ordering, so a line
+    # repeated a great many times does not land whole in one window task.
+    plays = (
+        valid_plays(log)
+        .where(F.col("level").isNotNull())
+        .select(F.col("userId").alias("user_id"), "level", "ts", "source_file", "line_no")
+        .dropDuplicates()
+        .withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ms)))
     )
     order = ["ts", "source_file", "line_no"]
     in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(*order)
