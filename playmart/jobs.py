@@ -250,9 +250,10 @@ def upsert_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the log's users into the stored user snapshot; writes and returns the users table."""
     wh = _fresh_warehouse(spark, "users")
     wh.reset()
-    wh.append("users", read_table(spark, sf_dir, "user_snapshot"))
-    merged = dimensions.merge_log_users(wh.table("users"), listen_log(spark, sf_dir)).checkpoint(eager=True)
-    wh.replace("users", merged)
+    wh.replace_users(read_table(spark, sf_dir, "user_snapshot"))
+    merged, path = wh.stage("users", dimensions.merge_log_users(wh.table("users"), listen_log(spark, sf_dir)))
+    wh.replace_users(merged)
+    wh.drop_staged(path)
     return wh.table("users")
 
 

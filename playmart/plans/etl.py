@@ -116,7 +116,7 @@ def load_listen_logs(
 
     merged = dimensions.merge_log_users(wh.table("users"), valid, file_order)
     merged, path = _checked(wh, "users", merged, "user_id")
-    wh.replace("users", merged)
+    wh.replace_users(merged)
     wh.drop_staged(path)
 
     resolved = facts.resolve_songplays(plays.staged_plays(valid), wh.table("songs"), wh.table("artists"))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from playmart.schemas import STAR_TABLES, ddl_type
 
 LOAD_ID = "load_id"
+USER_BUCKET = "user_bucket"
+USER_BUCKETS = 32
 # Tables whose files are sorted by a column that queries select ranges of.
 RANGE_SORTED = {"time": "start_time"}
 
@@ -56,6 +58,11 @@ class Warehouse:
                     f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({cols}, {LOAD_ID} bigint) "
                     f"USING parquet PARTITIONED BY ({LOAD_ID})"
                 )
+            elif table == "users":
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({cols}, {USER_BUCKET} int) "
+                    f"USING parquet PARTITIONED BY ({USER_BUCKET})"
+                )
             else:
                 self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({cols}) USING parquet")
         return self.describe()
@@ -122,7 +129,12 @@ class Warehouse:
         return self.spark.table(self.qualified("songplays"))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a dimension table, binding columns by name.
+        if name == "users":
+            raise ValueError("users is merged and replaced, not appended to; use replace_users")
+        self._append(name, rows)
+
+    def _append(self, name: str, rows: DataFrame) -> None:
+        """Append rows to a table, binding columns by name.
 
         ``time`` files are sorted by start_time, so Parquet statistics let a
         merge or a query over a time span skip the rest of the table; the
@@ -152,14 +164,23 @@ class Warehouse:
             .agg(F.max("songplay_id").alias("max_id"))
         )
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a whole table with rows computed from it.
+    def replace_users(self, rows: DataFrame) -> None:
+        """Replace the users table with rows computed from it.
 
-        ``rows`` must already be cut from the table's files (checkpointed), since
-        the overwrite removes those files before it writes.
+        ``rows`` must already be cut from the table's files (staged). The table
+        is partitioned by a hash bucket of user_id and written with dynamic
+        partition overwrite: the new files are written aside and each bucket is
+        swapped in when the job commits, so the old rows stay readable while
+        the job runs.
         """
-        cols = [f.name for f in STAR_TABLES[name].fields]
-        rows.select(*cols).write.mode("overwrite").insertInto(self.qualified(name), overwrite=True)
+        cols = [f.name for f in STAR_TABLES["users"].fields]
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias(USER_BUCKET)
+        (
+            rows.select(*cols, bucket)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .insertInto(self.qualified("users"), overwrite=True)
+        )
 
     # ----------------------------------------------------------------- staging
     def stage(self, name: str, rows: DataFrame) -> tuple[DataFrame, str]:
