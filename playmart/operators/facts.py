@@ -92,14 +92,14 @@ def number_rows(
     - identical rows are first collapsed to one row with their multiplicity,
       an aggregate Spark combines map-side, so a row repeated a great many
       times costs one partial row per task;
-    - distinct rows are spread over ``buckets`` hash buckets, and each bucket
-      is ordered by its own window, a running sum of multiplicities giving
-      every distinct row its range of ids inside the bucket;
+    - a multiplicity above ``chunk`` is cut into pieces of at most ``chunk``;
+    - pieces are spread over ``buckets`` hash buckets of (row, piece), and each
+      bucket is ordered by its own window, a running sum of piece sizes giving
+      every piece its range of ids inside the bucket;
     - a bucket's offset is the running total of the bucket sizes before it,
       from a table of one row per bucket (a size fixed by the parameter, so it
       is broadcast);
-    - each range is expanded back into rows; a range longer than ``chunk`` is
-      first cut into chunks that are spread over tasks.
+    - each range is expanded back into rows, at most ``chunk`` per piece.
 
     Identical rows are interchangeable, so the table is the same on every run.
     ``start_after`` is a number or a one-row, one-column DataFrame holding it.
@@ -107,11 +107,20 @@ def number_rows(
     spark = rows.sparkSession
     if buckets is None:
         buckets = max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    distinct = rows.groupBy(*order_cols).agg(F.count(F.lit(1)).alias("_c"))
-    tagged = distinct.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
-    sizes = tagged.groupBy("_bucket").agg(F.sum("_c").alias("_n"))
+    distinct = rows.groupBy(*order_cols).agg(F.count(F.lit(1)).alias("_n"))
+    pieces = distinct.select(
+        *order_cols,
+        "_n",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_n") / F.lit(chunk)).cast("long") - 1)).alias("_k"),
+    ).select(
+        *order_cols,
+        "_k",
+        F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_k") * F.lit(chunk)).alias("_c"),
+        F.pmod(F.xxhash64(*order_cols, F.col("_k")), F.lit(buckets)).alias("_bucket"),
+    )
+    sizes = pieces.groupBy("_bucket").agg(F.sum("_c").alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     if isinstance(start_after, DataFrame):
         base = start_after.select(F.coalesce(F.col(start_after.columns[0]), F.lit(0)).cast("long").alias("_base"))
         offsets = offsets.crossJoin(F.broadcast(base)).select(
@@ -119,36 +128,12 @@ def number_rows(
         )
     else:
         offsets = offsets.withColumn("_offset", F.col("_offset") + F.lit(int(start_after)))
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
-    ranged = (
-        tagged.withColumn("_end", F.sum("_c").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(F.broadcast(offsets), "_bucket")
-        .select(
-            *order_cols,
-            F.col("_c").cast("long").alias("_c"),
-            (F.col("_offset") + F.col("_end") - F.col("_c") + 1).cast("long").alias("_first"),
-        )
-    )
-    last = F.col("_first") + F.col("_c") - 1
-    short = ranged.where(F.col("_c") <= chunk).select(
-        *order_cols, F.explode(F.sequence(F.col("_first"), last)).alias(id_col)
-    )
-    pieces = ranged.where(F.col("_c") > chunk).select(
-        *order_cols,
-        "_first",
-        "_c",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_c") / F.lit(chunk)).cast("long") - 1)).alias("_k"),
-    )
-    spread = pieces.repartition(F.xxhash64(*order_cols, F.col("_k"))).select(
-        *order_cols,
-        F.explode(
-            F.sequence(
-                F.col("_first") + F.col("_k") * F.lit(chunk),
-                F.least(F.col("_first") + (F.col("_k") + 1) * F.lit(chunk) - 1, last),
-            )
-        ).alias(id_col),
+    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols], "_k")
+    ranged = pieces.withColumn("_end", F.sum("_c").over(within.rowsBetween(Window.unboundedPreceding, 0))).join(
+        F.broadcast(offsets), "_bucket"
     )
-    return short.unionByName(spread)
+    first = (F.col("_offset") + F.col("_end") - F.col("_c") + 1).cast("long")
+    return ranged.select(*order_cols, F.explode(F.sequence(first, first + F.col("_c") - 1)).alias(id_col))
 
 
 def number_facts(facts: DataFrame, start_after: int | DataFrame = 0, buckets: int | None = None) -> DataFrame:
