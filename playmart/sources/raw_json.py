@@ -75,8 +75,10 @@ def _type_ok(t: Column, obj: str, name: str, kind: str) -> Column:
         LONG: t == "BIGINT",
         INT: (t == "BIGINT") & as_int.isNotNull(),
         DOUBLE: t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
-        DIGITS_LONG: (t == "BIGINT") | ((t == "STRING") & text.rlike("^[0-9]{1,18}$")),
-        DIGITS_INT: ((t == "BIGINT") & as_int.isNotNull()) | ((t == "STRING") & text.rlike("^[0-9]{1,9}$")),
+        DIGITS_LONG: (t == "BIGINT")
+        | ((t == "STRING") & text.rlike("^[0-9]+$") & text.try_cast("bigint").isNotNull()),
+        DIGITS_INT: ((t == "BIGINT") & as_int.isNotNull())
+        | ((t == "STRING") & text.rlike("^[0-9]+$") & text.try_cast("int").isNotNull()),
     }
     return absent | rules[kind]
 

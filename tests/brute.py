@@ -58,7 +58,8 @@ def parse_log_line(text: str):
         return ("bad", None)
     out["userId"] = None if v is None else str(v)
     v = obj.get("sessionId")
-    if v is not None and not (_is_int(v) or (isinstance(v, str) and v.isascii() and v.isdigit())):
+    digits = isinstance(v, str) and v.isascii() and v.isdigit() and int(v) < 2**63
+    if v is not None and not (_is_int(v) or digits):
         return ("bad", None)
     out["sessionId"] = None if v is None else int(v)
     return ("ok", out)
@@ -81,7 +82,8 @@ def parse_song_body(text: str):
             return ("bad", None)
         out[name] = None if v is None else float(v)
     v = obj.get("year")
-    if v is not None and not (_is_int(v) or (isinstance(v, str) and v.isascii() and v.isdigit())):
+    digits = isinstance(v, str) and v.isascii() and v.isdigit() and int(v) <= INT32[1]
+    if v is not None and not ((_is_int(v) and INT32[0] <= v <= INT32[1]) or digits):
         return ("bad", None)
     out["year"] = None if v is None else int(v)
     v = obj.get("num_songs")

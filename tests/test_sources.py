@@ -83,6 +83,8 @@ def test_odd_json_shapes(spark):
         ('{"ts": 8, "song": "K\\u00e9", "artist": "Ké"}', "ok"),
         ('{"ts": 9, "length": 3}', "ok"),
         ('{"ts": 10, "status": 99999999999}', "bad"),
+        ('{"ts": 11, "sessionId": "9223372036854775807"}', "ok"),
+        ('{"ts": 12, "sessionId": "9223372036854775808"}', "bad"),
         ("   ", None),
         ("", None),
     ]
@@ -96,6 +98,7 @@ def test_odd_json_shapes(spark):
     assert ok[1].userId == "7" and ok[1].sessionId == 12
     assert ok[8].song == ok[8].artist == "Ké"
     assert ok[9].length == 3.0
+    assert ok[11].sessionId == 9223372036854775807
 
     bodies = [
         ('{\n  "song_id": "S1",\n  "year": "1999",\n  "duration": 200\n}', "ok"),
