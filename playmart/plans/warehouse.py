@@ -171,12 +171,13 @@ class Warehouse:
         is partitioned by a hash bucket of user_id and written with dynamic
         partition overwrite: the new files are written aside and each bucket is
         swapped in when the job commits, so the old rows stay readable while
-        the job runs.
+        the job runs. Each bucket is written by one task, as one file.
         """
         cols = [f.name for f in STAR_TABLES["users"].fields]
         bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias(USER_BUCKET)
         (
             rows.select(*cols, bucket)
+            .repartition(USER_BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .insertInto(self.qualified("users"), overwrite=True)
