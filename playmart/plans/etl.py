@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from playmart.functions.timefuncs import epoch_ms_to_timestamp
 from playmart.operators import catalogue, dimensions, facts, plays, quality
 from playmart.plans.warehouse import LOAD_ID, Warehouse
-from playmart.schemas import FACT_COLUMNS
 
 
 def write_rejects(wh: Warehouse, kind: str, load_id: int, rows: DataFrame) -> None:
@@ -142,5 +141,3 @@ def star(wh: Warehouse) -> dict[str, DataFrame]:
     """The five stored tables by name."""
     return {name: wh.table(name) for name in ["songplays", "users", "songs", "artists", "time"]}
 
-
-__all__ = ["load_song_catalogue", "load_listen_logs", "run_etl", "star", "next_load_id", "FACT_COLUMNS"]
