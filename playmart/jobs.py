@@ -30,14 +30,17 @@ from playmart.sources import jdbc, raw_json, tsv
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """The input table ``name`` of the folder."""
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
 def listen_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The parsed listening log: one row per log line."""
     return read_table(spark, sf_dir, "listen_log")
 
 
 def song_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The parsed song files: one row per file."""
     return read_table(spark, sf_dir, "song_records")
 
 
@@ -84,12 +87,14 @@ def run_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_song_catalogue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load song records into empty songs and artists tables; returns songs."""
     wh = _fresh_warehouse(spark, "catalogue")
     wh.reset()
     return etl.load_song_catalogue(wh, song_records(spark, sf_dir))
 
 
 def load_listen_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the catalogue, then the log into time, users and songplays; returns songplays."""
     wh = _fresh_warehouse(spark, "logs")
     wh.reset()
     etl.load_song_catalogue(wh, song_records(spark, sf_dir))
@@ -127,6 +132,7 @@ def drop_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three quality counts on the loaded star tables."""
     t = _star(spark, sf_dir)
     return quality.quality_report(t["songs"], t["artists"], t["songplays"])
 
@@ -145,11 +151,13 @@ def export_tables_jdbc(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def epoch_ms_to_timestamp(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct event time of the log as a zoneless UTC timestamp."""
     ts = listen_log(spark, sf_dir).where(F.col("ts").isNotNull()).select("ts").distinct()
     return ts.select("ts", _epoch_ms_to_timestamp("ts").alias("start_time"))
 
 
 def calendar_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The time-table row (hour, day, ISO week, month, year, weekday) of each distinct event time."""
     ts = listen_log(spark, sf_dir).where(F.col("ts").isNotNull()).select("ts").distinct()
     starts = ts.select(_epoch_ms_to_timestamp("ts").alias("start_time"))
     return starts.select("start_time", *_calendar_parts("start_time"))
@@ -159,22 +167,27 @@ def calendar_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def filter_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Song plays of the log, all columns, repeats kept."""
     return plays.filter_plays(listen_log(spark, sf_dir))
 
 
 def project_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Song records projected onto the songs columns."""
     return plays.project_songs(song_records(spark, sf_dir))
 
 
 def project_artists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Song records projected onto the artists columns."""
     return plays.project_artists(song_records(spark, sf_dir))
 
 
 def project_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays projected onto the users columns."""
     return plays.project_users(listen_log(spark, sf_dir))
 
 
 def project_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays projected onto the staged fact attributes and match keys."""
     return plays.project_plays(listen_log(spark, sf_dir))
 
 
@@ -187,27 +200,32 @@ def _catalogue(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def join_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loadable plays with the song ids of equal title and duration; unmatched plays kept."""
     songs, _ = _catalogue(spark, sf_dir)
     return facts.join_songs(plays.staged_plays(listen_log(spark, sf_dir)), songs)
 
 
 def join_artists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loadable plays with the artist ids of equal name; unmatched plays kept."""
     _, artists = _catalogue(spark, sf_dir)
     return facts.join_artists(plays.staged_plays(listen_log(spark, sf_dir)), artists)
 
 
 def resolve_songplays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fact rows of loadable plays matching both a song and an artist."""
     songs, artists = _catalogue(spark, sf_dir)
     return facts.resolve_songplays(plays.staged_plays(listen_log(spark, sf_dir)), songs, artists)
 
 
 def lookup_song(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Song and artist ids of each heard (title, artist, length) whose song belongs to that artist."""
     songs, artists = _catalogue(spark, sf_dir)
     probes = plays.filter_plays(listen_log(spark, sf_dir)).select(*facts.MATCH_KEYS).distinct()
     return facts.lookup_song(probes, songs, artists)
 
 
 def join_star(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stored fact widened with its song and its listener's stored attributes."""
     t = _star(spark, sf_dir)
     return analytics.join_star(t["songplays"], t["songs"], t["users"])
 
@@ -216,10 +234,12 @@ def join_star(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dedup_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One time row per distinct start time of loadable plays."""
     return dimensions.dedup_time(listen_log(spark, sf_dir))
 
 
 def dedup_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One user row per log file and user, from the user's latest play there."""
     return dimensions.dedup_users(listen_log(spark, sf_dir))
 
 
@@ -235,12 +255,14 @@ def insert_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def insert_artists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Artists of files below SONG_SPLIT stored first, the rest merged in."""
     records = song_records(spark, sf_dir)
     target = catalogue.build_artists(records.where(F.col("source_file") < SONG_SPLIT))
     return catalogue.insert_artists(target, records.where(F.col("source_file") >= SONG_SPLIT))
 
 
 def insert_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Time rows of files below LOG_SPLIT stored first, the rest merged in."""
     log = listen_log(spark, sf_dir)
     target = dimensions.dedup_time(log.where(F.col("source_file") < LOG_SPLIT))
     return dimensions.insert_time(target, log.where(F.col("source_file") >= LOG_SPLIT))
@@ -272,14 +294,17 @@ def append_songplays(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def count_invalid_years(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Songs with a missing year or one before 1900."""
     return quality.count_invalid_years(catalogue.build_songs(song_records(spark, sf_dir)))
 
 
 def count_unnamed_artists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Artists without a name."""
     return quality.count_unnamed_artists(catalogue.build_artists(song_records(spark, sf_dir)))
 
 
 def count_incomplete_songplays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored facts lacking an artist id or a fact id."""
     return quality.count_incomplete_songplays(_star(spark, sf_dir)["songplays"])
 
 
@@ -313,72 +338,88 @@ def check_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def listeners_of_song(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Names of the listeners of each play of the hit song's title."""
     t = _star(spark, sf_dir)
     return analytics.listeners_of_song(t["songplays"], t["songs"], t["users"])
 
 
 def male_listeners_per_song(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays and male listeners per title in the two weeks before 2026-12-25."""
     t = _star(spark, sf_dir)
     return analytics.male_listeners_per_song(t["songplays"], t["songs"], t["users"], dt.datetime(2026, 12, 25), 14)
 
 
 def gender_by_artist(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each artist's audience split by stored listener gender."""
     t = _star(spark, sf_dir)
     return analytics.gender_by_artist(t["songplays"], t["users"], t["artists"])
 
 
 def plays_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays per UTC date and hour, with the hour's share of its date."""
     return analytics.plays_by_hour(_star(spark, sf_dir)["songplays"])
 
 
 def plays_by_weekday(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays per weekday and hour over the whole period."""
     return analytics.plays_by_weekday(_star(spark, sf_dir)["songplays"])
 
 
 def top_songs_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten most played songs of each day."""
     t = _star(spark, sf_dir)
     return analytics.top_songs_per_day(t["songplays"], t["songs"])
 
 
 def top_artists_by_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty artists with the most distinct listeners."""
     t = _star(spark, sf_dir)
     return analytics.top_artists_by_listeners(t["songplays"], t["artists"])
 
 
 def plays_by_location(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays and listeners per listener location."""
     return analytics.plays_by_location(_star(spark, sf_dir)["songplays"])
 
 
 def song_play_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays and listeners of every catalogue song, 0 for songs never played."""
     t = _star(spark, sf_dir)
     return analytics.song_play_counts(t["songs"], t["songplays"])
 
 
 def co_listened_song_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Song pairs heard together in at least two sessions."""
     return analytics.co_listened_song_pairs(_star(spark, sf_dir)["songplays"])
 
 
 def daily_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily logged-in and paying listeners and plays, from the raw log."""
     return activity.daily_active_users(listen_log(spark, sf_dir))
 
 
 def level_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each listener's free/paid level as validity intervals."""
     return activity.level_history(listen_log(spark, sf_dir))
 
 
 def session_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One summary row per listening session."""
     return activity.session_summary(listen_log(spark, sf_dir))
 
 
 def weekly_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weekly retention by cohort of first listening week."""
     return activity.weekly_retention(listen_log(spark, sf_dir))
 
 
 def listener_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per stored listener: level, plays, sessions and first and last play."""
     return activity.listener_profile(_star(spark, sf_dir)["users"], listen_log(spark, sf_dir))
 
 
 def subscription_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily upgrades, downgrades and cancellations."""
     return activity.subscription_events(listen_log(spark, sf_dir))
 
 
@@ -386,28 +427,34 @@ def subscription_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def unmatched_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loadable plays that produce no fact, with the reason."""
     songs, artists = _catalogue(spark, sf_dir)
     return diagnostics.unmatched_plays(listen_log(spark, sf_dir), songs, artists)
 
 
 def match_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Play keys matching several songs or artists, and the facts they multiply into."""
     songs, artists = _catalogue(spark, sf_dir)
     return diagnostics.match_fanout(listen_log(spark, sf_dir), songs, artists)
 
 
 def catalogue_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Song ids whose files disagree, and the winning file."""
     return diagnostics.catalogue_conflicts(song_records(spark, sf_dir))
 
 
 def artist_name_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Artist names shared by several artist ids."""
     return diagnostics.artist_name_collisions(song_records(spark, sf_dir))
 
 
 def late_log_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log rows filed under a later day than their event date."""
     return diagnostics.late_log_rows(listen_log(spark, sf_dir))
 
 
 def repeated_log_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Events recorded more than once, with their first occurrence."""
     return diagnostics.repeated_log_rows(listen_log(spark, sf_dir))
 
 
@@ -427,11 +474,13 @@ def load_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scan_log_jsonl(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw log lines parsed into typed events (bad lines are left out)."""
     events, _ = raw_json.scan_log_jsonl(read_table(spark, sf_dir, "log_inbox"))
     return events
 
 
 def scan_song_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw song files parsed into typed song records (bad files are left out)."""
     records, _ = raw_json.scan_song_json(read_table(spark, sf_dir, "song_inbox"))
     return records
 
@@ -448,10 +497,12 @@ def rejected_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scan_json_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Inventory of arrived JSON files: kind, arrival time, line count."""
     return raw_json.scan_json_tree(read_table(spark, sf_dir, "song_inbox"), read_table(spark, sf_dir, "log_inbox"))
 
 
 def tsv_staging_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged plays written as headerless TSV and read back by position."""
     staged = plays.project_plays(listen_log(spark, sf_dir))
     return tsv.tsv_roundtrip(staged, scratch(spark, "staged_plays_tsv"))
 
@@ -460,18 +511,22 @@ def tsv_staging_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_daily_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct listeners per day (HyperLogLog++)."""
     return sketches.approx_daily_listeners(listen_log(spark, sf_dir))
 
 
 def approx_song_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct listeners per played song (HyperLogLog++)."""
     return sketches.approx_song_listeners(_star(spark, sf_dir)["songplays"])
 
 
 def approx_session_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate quantiles of plays per session and session length."""
     return sketches.approx_session_quantiles(listen_log(spark, sf_dir))
 
 
 def approx_top_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Songs holding at least 1% of all facts."""
     return sketches.approx_top_songs(_star(spark, sf_dir)["songplays"])
 
 
@@ -479,6 +534,7 @@ def approx_top_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def artist_credit_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Artist ids linked through shared names or song ids, grouped into components."""
     return _components(song_records(spark, sf_dir))
 
 
@@ -486,9 +542,11 @@ def artist_credit_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def churn_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per listener: churn label and learned risk of cancelling or downgrading."""
     return models.churn_risk(listen_log(spark, sf_dir))
 
 
 def song_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per listener: the ten best-scored songs not yet played (implicit ALS)."""
     t = _star(spark, sf_dir)
     return models.song_recommendations(t["songplays"], t["songs"])
