@@ -136,8 +136,10 @@ def churn_risk(log: DataFrame) -> DataFrame:
 def play_counts(songplays: DataFrame) -> DataFrame:
     """(user_id, song_id, plays) from the facts, with dense integer ids for ALS."""
     counts = songplays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
-    users = number_rows(counts.select("user_id").distinct(), ["user_id"], "_u").withColumn("_u", F.col("_u").cast("int"))
-    songs = number_rows(counts.select("song_id").distinct(), ["song_id"], "_s").withColumn("_s", F.col("_s").cast("int"))
+    users = number_rows(counts.select("user_id").distinct(), ["user_id"], "_u")
+    songs = number_rows(counts.select("song_id").distinct(), ["song_id"], "_s")
+    users = users.withColumn("_u", F.col("_u").cast("int"))
+    songs = songs.withColumn("_s", F.col("_s").cast("int"))
     return counts.join(users, "user_id").join(songs, "song_id")
 
 
