@@ -120,7 +120,10 @@ def load_listen_logs(
 
     resolved = facts.resolve_songplays(plays.staged_plays(valid), wh.table("songs"), wh.table("artists"))
     resolved, path = _checked(wh, "songplays", resolved, None)
-    numbered = facts.number_facts(resolved, wh.max_songplay_id_before(load_id), fact_buckets)
+    # The previous maximum id is one number, read before the write so that the
+    # write does not read the table it overwrites.
+    top = wh.max_songplay_id_before(load_id).first()[0]
+    numbered = facts.number_facts(resolved, int(top or 0), fact_buckets)
     wh.write_load(load_id, numbered)
     wh.drop_staged(path)
     return wh.table("songplays")

@@ -10,6 +10,7 @@ rather than duplicates its facts.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,7 +155,8 @@ class Warehouse:
         """
         cols = [f.name for f in STAR_TABLES["songplays"].fields]
         out = facts.select(*cols, F.lit(load_id).cast("long").alias(LOAD_ID)).sortWithinPartitions("start_time")
-        out.write.mode("overwrite").insertInto(self.qualified("songplays"), overwrite=True)
+        with _dynamic_overwrite(out.sparkSession):
+            out.write.mode("overwrite").insertInto(self.qualified("songplays"), overwrite=True)
 
     def max_songplay_id_before(self, load_id: int) -> DataFrame:
         """One row: the greatest fact id of earlier loads (null when none)."""
@@ -175,13 +177,12 @@ class Warehouse:
         """
         cols = [f.name for f in STAR_TABLES["users"].fields]
         bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias(USER_BUCKET)
-        (
-            rows.select(*cols, bucket)
-            .repartition(USER_BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.qualified("users"), overwrite=True)
-        )
+        with _dynamic_overwrite(rows.sparkSession):
+            rows.select(*cols, bucket).repartition(USER_BUCKET).write.mode("overwrite").insertInto(
+                self.qualified("users"), overwrite=True
+            )
+
+
 
     # ----------------------------------------------------------------- staging
     def stage(self, name: str, rows: DataFrame) -> tuple[DataFrame, str]:
@@ -202,3 +203,19 @@ class Warehouse:
         jvm = self.spark._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+@contextmanager
+def _dynamic_overwrite(session: SparkSession):
+    """Overwrite only the partitions written, whatever the session's own setting.
+
+    The setting is applied to the session the rows belong to (inside a stream's
+    micro-batch, the stream's own session).
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = session.conf.get(key)
+    session.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        session.conf.set(key, before)

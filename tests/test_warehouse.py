@@ -133,3 +133,27 @@ def test_level_history_does_not_depend_on_chunks(spark, chunk_ms):
 
 def test_fact_columns_order():
     assert FACT_COLUMNS[0] == "start_time" and len(FACT_COLUMNS) == 8
+
+
+def test_loads_keep_each_other_under_static_overwrite_setting(spark):
+    sf = data_dir("sf0.001")
+    log = jobs.listen_log(spark, sf)
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        wh = _wh(spark, "static")
+        wh.reset()
+        etl.load_song_catalogue(wh, jobs.song_records(spark, sf))
+        etl.load_listen_logs(wh, log.where(F.col("source_file") < jobs.LOG_SPLIT), load_id=1)
+        first = wh.table("songplays").count()
+        etl.load_listen_logs(wh, log.where(F.col("source_file") >= jobs.LOG_SPLIT), load_id=2)
+        both = wh.table("songplays").count()
+        users_before = wh.table("users").count()
+        assert first > 0 and both > first
+        assert users_before == etl.star(wh)["users"].count()
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    whole = _wh(spark, "static_whole")
+    etl.run_etl(whole, jobs.song_records(spark, sf), log)
+    assert both == whole.table("songplays").count()
+    assert _rows(wh.table("users")) == _rows(whole.table("users"))
