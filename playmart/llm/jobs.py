@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontaminate, language_id, licenses, mixing, quality_rules, shards, token_store, url_filter
+from playmart.llm import (
+    decontaminate,
+    language_id,
+    licenses,
+    mixing,
+    ngram_join,
+    quality_rules,
+    shards,
+    token_store,
+    url_filter,
+)
 from playmart.llm.shared import read_table
 
 #: The rules for crawled pages: host and path prefix, and what becomes of the pages they fit.
@@ -50,6 +60,11 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decontaminate.find_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of 0.8 or more."""
+    return ngram_join.similar_documents(read_table(spark, sf_dir, "documents"))
+
+
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each crawled page may be used, by the longest URL rule that fits it."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")

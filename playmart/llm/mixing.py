@@ -20,7 +20,8 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.shared import WORD_GAP, place, stage
+from playmart.llm.shared import WORD_GAP, place
+from playmart.session import stage
 
 #: Expected copies are whole multiples of one over this.
 UNIT_BITS = 30

@@ -24,7 +24,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.shared import place, stage
+from playmart.llm.shared import place
+from playmart.session import stage
 
 FIRST_BITS, MORE_BITS = 14, 10
 

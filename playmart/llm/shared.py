@@ -1,32 +1,21 @@
-"""Helpers shared by the corpus operators: staged tables, row positions, word patterns."""
+"""Helpers shared by the corpus operators: input tables, row positions, word patterns."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.session import checkpoint_dir
+from playmart.session import stage
 
 #: Runs of the six ASCII white-space characters; everything between them is a word.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows once to a new folder on shared storage and return them read back.
-
-    Later steps then read the files: nothing upstream is computed again, and a
-    lost executor costs only its own tasks.
-    """
-    spark = rows.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of an input folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -72,3 +61,14 @@ def place(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
         *[held[c] for c in rows.columns],
         (F.col("_row") - F.col("_first") + F.col("_before")).alias("place"),
     )
+
+
+def runs(sizes: pa.Array | np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Consecutive rows of at most the given size together; a larger row is a run of its own."""
+    ends = np.cumsum(np.asarray(sizes, np.int64))
+    lo = 0
+    while lo < len(ends):
+        before = ends[lo - 1] if lo else 0
+        hi = max(lo + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield lo, hi
+        lo = hi

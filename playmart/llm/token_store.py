@@ -28,7 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.shared import stage
+from playmart.llm.shared import runs
+from playmart.session import stage
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 19
@@ -145,12 +146,12 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int = 2, name: st
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, chunk, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            for lo, hi in _runs(pc.fill_null(pc.binary_length(batch["text"]), 0), BATCH_CHARS):
+            for lo, hi in runs(pc.fill_null(pc.binary_length(batch["text"]), 0), BATCH_CHARS):
                 found, lengths = encoder(tokenizer).encode(batch["text"].slice(lo, hi - lo))
                 found, lengths = np.insert(found, np.cumsum(lengths), end_id), lengths + 1
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 docs = batch["doc_id"].slice(lo, hi - lo)
-                for a, b in _runs(lengths, CHUNK_IDS):
+                for a, b in runs(lengths, CHUNK_IDS):
                     row = {"part": part, "chunk": chunk, "start": start, "lengths": lengths[a:b].tolist()}
                     row |= {"doc_ids": docs.slice(a, b - a).to_pylist(), "blocks": pack(found[ends[a] : ends[b]])}
                     yield pa.RecordBatch.from_pylist([row], schema=_CHUNK_ARROW)
@@ -172,17 +173,6 @@ _CHUNK_ARROW = pa.schema(
 )
 
 
-def _runs(sizes: pa.Array | np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Consecutive rows of at most the given size together; a larger row is a run of its own."""
-    ends = np.cumsum(np.asarray(sizes, np.int64))
-    lo = 0
-    while lo < len(ends):
-        before = ends[lo - 1] if lo else 0
-        hi = max(lo + 1, int(np.searchsorted(ends, before + most, "right")))
-        yield lo, hi
-        lo = hi
-
-
 def read_tokens(chunks: DataFrame) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids_crc32, from stored chunks."""
 

@@ -20,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.shared import ascii_lower, let, stage
+from playmart.llm.shared import ascii_lower, let
+from playmart.session import stage
 
 #: Bits used of each byte: a byte below 128 is one ASCII character, which ``ascii`` reads back.
 BYTE_BITS = 7
