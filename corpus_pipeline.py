@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.llm import decontaminate, mixing, quality_rules, token_store
+from playmart.llm import decontaminate, mixing, ngram_join, quality_rules, token_store
 from playmart.llm.jobs import tokenizer_path
-from playmart.llm.shared import read_table, stage
+from playmart.llm.shared import read_table
+from playmart.session import stage
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,6 +20,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality_rules.keep_good(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of similar ones."""
+    return ngram_join.keep_one_each(docs)
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without a benchmark passage."""
     return decontaminate.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
@@ -36,6 +42,7 @@ def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 STAGES = [
     ("quality rules", drop_low_quality),
+    ("near copies", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_passages),
     ("source mixing", mix_to_targets),
     ("token output", store_token_ids),
