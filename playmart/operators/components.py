@@ -1,11 +1,10 @@
-"""Connected components of artists linked by a shared name or a shared song id.
+"""Connected components, and artists linked by a shared name or a shared song id.
 
-The graph is kept bipartite: each artist belongs to its name group and to the
-song-id groups it appears in. Labels flow artist -> group -> artist as minima
-until none changes, so a group of any size costs one row per member and one
-aggregate, never the pairs of its members. Every round's labels are
-checkpointed to cut the lineage, which would otherwise grow with the number of
-rounds (the longest chain of links).
+Every node starts with the smallest neighbour as its label. A round takes over
+the smallest label among a node's neighbours and then the label of its label, so
+labels jump ever further and long chains need few rounds. Links are kept as
+given: a group of any size is linked through one member, never through all
+pairs. Each round's labels are written out, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -13,6 +12,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import stage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """node and component (the smallest node reachable) for every node of ``links`` (a, b).
+
+    A link counts both ways; links of a node to itself make it a node, links to
+    null are left out.
+    """
+    links = links.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b")
+    both = stage(links.union(links.select("b", "a")).distinct(), "links")
+    labels = stage(
+        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels"
+    )
+    while True:
+        near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("offer"))
+        taken = stage(
+            labels.join(near, labels["node"] == near["a"]).select(
+                "node", F.col("component").alias("was"), F.least("component", "offer").alias("component")
+            ),
+            "labels",
+        )
+        further = taken.select(F.col("node").alias("_node"), F.col("component").alias("_further"))
+        labels = stage(
+            taken.join(further, taken["component"] == further["_node"]).select(
+                "node", F.col("_further").alias("component"), (F.col("_further") != F.col("was")).alias("moved")
+            ),
+            "labels",
+        )
+        if labels.where("moved").isEmpty():
+            return labels.select("node", "component")
+
 
 def artist_groups(records: DataFrame) -> DataFrame:
     """(artist_id, group) memberships: one per distinct artist name and song id."""
@@ -28,30 +59,13 @@ def artist_groups(records: DataFrame) -> DataFrame:
 
 def artist_credit_components(records: DataFrame) -> DataFrame:
     """artist_id, component (smallest artist_id reachable) and size of the component."""
-    members = artist_groups(records).checkpoint(eager=True)
-    labels = (
-        records.where(F.col("artist_id").isNotNull())
-        .select("artist_id")
-        .distinct()
-        .withColumn("label", F.col("artist_id"))
-        .checkpoint(eager=True)
-    )
-    while True:
-        group_label = members.join(labels, "artist_id").groupBy("grp").agg(F.min("label").alias("glabel"))
-        offered = members.join(group_label, "grp").groupBy("artist_id").agg(F.min("glabel").alias("offer"))
-        updated = labels.join(offered, "artist_id", "left").select(
-            "artist_id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("artist_id", "label")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "artist_id", F.col("label").alias("component"), F.col("size").cast("long")
-    )
+    members = stage(artist_groups(records), "artist-groups")
+    first = members.groupBy("grp").agg(F.min("artist_id").alias("b"))
+    alone = records.select(F.col("artist_id").alias("a"), F.col("artist_id").alias("b"))
+    links = members.join(first, "grp").select(F.col("artist_id").alias("a"), "b").union(alone)
+    labels = connected_components(links)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("artist_id"), "component", "size")
 
 
 ARTIST_CREDIT_COMPONENTS_SQL = """

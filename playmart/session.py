@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; a cluster sets its own sizes on top of these.
 JOB_SETTINGS = {
@@ -43,3 +44,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="playmart-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows once to a new folder on shared storage and return them read back.
+
+    Later steps then read the files: nothing upstream is computed again, and a
+    lost executor costs only its own tasks.
+    """
+    spark = rows.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/staged/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
