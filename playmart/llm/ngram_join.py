@@ -214,7 +214,8 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
         F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("size")
     )
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    mixed = stage(mixed.where("least < most").select("group", blocks.alias("blocks")), "mixed")
+    # The two members of a pair were compared already.
+    mixed = stage(mixed.where("least < most and size > 2").select("group", blocks.alias("blocks")), "mixed")
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = placed.join(mixed, "group").select("group", "class", "component", own.alias("own"), other)
@@ -265,18 +266,16 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     tested = stage(_verified(stage(near.select("a", "b"), "stars"), classes, texts), "tested")
     components = connected_components(tested.where("linked"))
 
-    width = 4
+    width = 64
     while True:
         found = stage(_open_pairs(groups, components, classes, width), "open-pairs")
-        untested = found.where("not cut").join(tested, ["a", "b"], "left_anti").select("a", "b")
-        pairs = stage(untested, "untested")
+        pairs = stage(found.where("not cut").join(tested, ["a", "b"], "left_anti").select("a", "b"), "untested")
         if not pairs.isEmpty():
             tested = stage(tested.unionByName(_verified(pairs, classes, texts)), "tested")
             components = connected_components(tested.where("linked"))
-        elif found.where("cut").isEmpty():
+        if found.where("cut").isEmpty():
             break
-        else:
-            width *= 4
+        width *= 8
 
     whole = classes.select("class", "doc_id").join(components.toDF("class", "component"), "class", "left")
     whole = stage(whole.withColumn("component", F.coalesce("component", "class")), "labelled")
