@@ -19,6 +19,7 @@ from playmart.llm import (
     mixing,
     ngram_join,
     quality_rules,
+    repeated_text,
     shards,
     token_store,
     url_filter,
@@ -65,6 +66,12 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ngram_join.similar_documents(read_table(spark, sf_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that occur earlier are removed."""
+    left = repeated_text.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each crawled page may be used, by the longest URL rule that fits it."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
