@@ -491,6 +491,17 @@ def quarantined_log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bad
 
 
+def quarantined_song_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw song files that do not parse as one song record, with the reason."""
+    _, bad = raw_json.scan_song_json(read_table(spark, sf_dir, "song_inbox"), carry=["arrived_at"])
+    return bad
+
+
+def peak_concurrent_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each day's greatest number of plays sounding at once, and when."""
+    return activity.peak_concurrent_plays(listen_log(spark, sf_dir))
+
+
 def rejected_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plays the load refuses for a missing ts, userId or sessionId, with the reason."""
     return plays.rejected_plays(listen_log(spark, sf_dir))

@@ -16,6 +16,8 @@ from playmart.functions.timefuncs import epoch_ms_to_timestamp, utc_date, week_m
 from playmart.operators.plays import is_play, valid_plays
 from playmart.plans.star_sql import on_star
 
+DAY_MS = 86_400_000
+
 HOUR_MS = 3_600_000
 SUBSCRIPTION_PAGES = ["Submit Upgrade", "Submit Downgrade", "Cancellation Confirmation"]
 
@@ -250,3 +252,49 @@ def sessionize(plays: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = H
         epoch_ms_to_timestamp(F.col("_end") + F.lit(gap_ms)).alias("session_end"),
         "plays",
     )
+
+
+def peak_concurrent_plays(log: DataFrame) -> DataFrame:
+    """play_date, the most plays sounding at one moment of that UTC date, and the earliest such moment.
+
+    Starts and ends are summed up per moment. The running total is taken in two
+    steps, over whole minutes and within each minute, so no task orders more
+    than a minute's moments. A play that runs past midnight counts there too.
+    """
+    heard = valid_plays(log).where((F.col("length") > 0) & ~F.isnan("length"))
+    heard = heard.groupBy("userId", "sessionId", "ts").agg(F.max("length").alias("length"))
+    end = F.col("ts") + F.floor(F.col("length") * 1000).cast("long")
+    spans = heard.select("ts", end.alias("end")).where("end > ts")
+    midnights = F.sequence(F.floor(F.col("ts") / DAY_MS) + 1, F.floor((F.col("end") - 1) / DAY_MS) + 1)
+    steps = F.concat(
+        F.array(F.struct(F.col("ts").alias("at"), F.lit(1).alias("change"))),
+        F.array(F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))),
+        F.transform(midnights, lambda day: F.struct((day * DAY_MS).alias("at"), F.lit(0).alias("change"))),
+    )
+    moments = spans.select(F.inline(steps)).groupBy("at").agg(F.sum("change").alias("change"))
+    moments = moments.withColumn("minute", F.floor(F.col("at") / 60_000))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("minute").agg(F.sum("change").alias("_change"))
+    minutes = minutes.select("minute", F.coalesce(F.sum("_change").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("minute").orderBy("at")
+    totals = moments.join(minutes, "minute").select("at", (F.col("before") + F.sum("change").over(within)).alias("plays"))
+    first = F.min_by("at", F.struct(-F.col("plays"), F.col("at")))
+    return (
+        totals.where("plays > 0")
+        .groupBy(utc_date("at").alias("play_date"))
+        .agg(F.max("plays").alias("peak_plays"), epoch_ms_to_timestamp(first).alias("peak_at"))
+    )
+
+
+PEAK_CONCURRENT_PLAYS_SQL = """
+WITH p AS (SELECT ts, max(length) AS length FROM listen_log
+           WHERE page = 'NextSong' AND ts IS NOT NULL AND userId IS NOT NULL AND sessionId IS NOT NULL
+             AND length > 0 AND NOT isnan(length) GROUP BY userId, sessionId, ts),
+s AS (SELECT ts AS a, ts + CAST(floor(length * 1000) AS BIGINT) AS b FROM p),
+e AS (SELECT a AS t, 1 AS d FROM s UNION ALL SELECT b, -1 FROM s
+      UNION ALL SELECT (a // 86400000 + 1) * 86400000, 0 FROM s),
+g AS (SELECT t, sum(d) AS d FROM e GROUP BY t),
+r AS (SELECT t, sum(d) OVER (ORDER BY t) AS n FROM g)
+SELECT CAST(epoch_ms(t) AS DATE) AS play_date, CAST(max(n) AS BIGINT) AS peak_plays,
+       epoch_ms(arg_min(t, (-n, t))) AS peak_at
+FROM r WHERE n > 0 GROUP BY 1"""

@@ -218,56 +218,26 @@ def join_star(songplays: DataFrame, songs: DataFrame, users: DataFrame) -> DataF
     )
 
 
-def co_listened_song_pairs(songplays: DataFrame, min_sessions: int = 2, max_session_songs: int = 2000) -> DataFrame:
+def co_listened_song_pairs(songplays: DataFrame, min_sessions: int = 2, block_songs: int = 500) -> DataFrame:
     """Song pairs (song_a < song_b) held together by at least ``min_sessions`` sessions.
 
     A pair can reach the threshold only if both its songs do, so songs heard in
-    fewer sessions are dropped first. Sessions with at most
-    ``max_session_songs`` songs form their pairs by a self-join on the session
-    key, so no task forms more than that many squared pairs per session. A
-    larger session (a single session can hold a large share of all plays)
-    never forms all its pairs:
-
-    - for pairs already found in ordinary sessions, its share of the count
-      comes from joining those pairs with its song memberships;
-    - pairs held only by large sessions need two of them, so each large
-      session pairs up only its songs that also occur in another large
-      session, and those pairs are counted across large sessions.
+    fewer sessions are dropped first. The songs of a session are dealt by hash
+    into blocks of about ``block_songs``, and blocks are joined with blocks: a
+    session that holds a large share of all plays spreads over many tasks.
     """
     sessions = songplays.select(F.struct("user_id", "session_id").alias("sid"), "song_id").distinct()
     support = sessions.groupBy("song_id").agg(_count().alias("_n")).where(F.col("_n") >= min_sessions)
     kept = sessions.join(support.select("song_id"), "song_id")
-    sizes = kept.groupBy("sid").agg(_count().alias("_size"))
-    tagged = kept.join(sizes, "sid")
-    small = tagged.where(F.col("_size") <= max_session_songs).select("sid", "song_id")
-    large = tagged.where(F.col("_size") > max_session_songs).select("sid", "song_id")
-
-    def pairs_within(members: DataFrame) -> DataFrame:
-        a = members.select("sid", F.col("song_id").alias("song_a"))
-        b = members.select("sid", F.col("song_id").alias("song_b"))
-        return a.join(b, "sid").where(F.col("song_a") < F.col("song_b"))
-
-    in_small = pairs_within(small).groupBy("song_a", "song_b").agg(_count().alias("_small"))
-    la = large.select("sid", F.col("song_id").alias("song_a"))
-    lb = large.select("sid", F.col("song_id").alias("song_b"))
-    large_share = (
-        in_small.select("song_a", "song_b").join(la, "song_a").join(lb, ["sid", "song_b"])
-        .groupBy("song_a", "song_b").agg(_count().alias("_large"))
-    )
-    seen = in_small.join(large_share, ["song_a", "song_b"], "left").select(
-        "song_a", "song_b", (F.col("_small") + F.coalesce("_large", F.lit(0))).alias("sessions")
-    )
-    shared = large.groupBy("song_id").agg(_count().alias("_in_large")).where(F.col("_in_large") >= 2)
-    recurring = large.join(shared.select("song_id"), "song_id").select("sid", "song_id")
-    only_large = (
-        pairs_within(recurring)
-        .groupBy("song_a", "song_b")
-        .agg(_count().alias("sessions"))
-        .join(in_small.select("song_a", "song_b"), ["song_a", "song_b"], "left_anti")
-    )
-    return seen.unionByName(only_large).where(F.col("sessions") >= min_sessions).select(
-        "song_a", "song_b", F.col("sessions").cast("long").alias("sessions")
-    )
+    sizes = kept.groupBy("sid").agg(F.ceil(_count() / block_songs).cast("int").alias("_blocks"))
+    own = F.pmod(F.xxhash64("song_id"), F.col("_blocks")).cast("int").alias("_own")
+    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")
+    dealt = kept.join(sizes, "sid").select("sid", "song_id", own, other)
+    a = dealt.select("sid", F.col("song_id").alias("song_a"), F.col("_own").alias("_x"), F.col("_other").alias("_y"))
+    b = dealt.select("sid", F.col("song_id").alias("song_b"), F.col("_other").alias("_x"), F.col("_own").alias("_y"))
+    pairs = a.join(b, ["sid", "_x", "_y"]).where("song_a < song_b")
+    counted = pairs.groupBy("song_a", "song_b").agg(_count().cast("long").alias("sessions"))
+    return counted.where(F.col("sessions") >= min_sessions)
 
 
 CO_LISTENED_SONG_PAIRS_SQL = on_star(

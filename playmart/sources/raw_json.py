@@ -3,8 +3,8 @@
 Text is parsed into Spark's VARIANT type, a JVM-native parse, so the JSON type
 of every field can be checked per row: a field given the wrong JSON type (``ts``
 as a string, say) sends its row to quarantine instead of silently becoming
-null. The text is wrapped in ``[...]`` before parsing, so a second object after
-the first makes the text invalid rather than being ignored.
+null. The text is parsed as the first element of an array whose second is an end
+mark, so anything after the first object moves or hides the mark.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ DOUBLE = "double"  # any JSON number
 DIGITS_LONG = "digits_long"  # an integer, or a string of digits read as that integer
 DIGITS_INT = "digits_int"  # the same within 32 bits
 
+END_MARK = "<end of text>"
+
 LOG_KINDS = {
     "artist": STRING,
     "auth": STRING,
@@ -71,7 +73,7 @@ def _type_ok(t: Column, obj: str, name: str, kind: str) -> Column:
     absent = t.isNull() | (t == "VOID")
     rules = {
         STRING: t == "STRING",
-        TEXT_OR_INT: t.isin("STRING", "BIGINT"),
+        TEXT_OR_INT: t.isin("STRING", "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"),
         LONG: t == "BIGINT",
         INT: (t == "BIGINT") & as_int.isNotNull(),
         DOUBLE: t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
@@ -98,10 +100,11 @@ def parse_objects(rows: DataFrame, text: str, kinds: dict[str, str], keep: list[
     The parse, the per-field JSON types and the fault list are each computed
     once per row, in successive projections.
     """
-    parsed = rows.select(*keep, F.expr(f"try_parse_json(concat('[', `{text}`, ']'))").alias("_arr")).select(
+    marked = F.expr(f"""try_parse_json(concat('[', `{text}`, ',"{END_MARK}"]'))""")
+    parsed = rows.select(*keep, marked.alias("_arr")).select(
         *keep,
         F.col("_arr").isNull().alias("_invalid"),
-        F.expr("variant_get(_arr, '$[1]') IS NOT NULL").alias("_several"),
+        F.expr(f"try_variant_get(_arr, '$[1]', 'string') IS DISTINCT FROM '{END_MARK}'").alias("_several"),
         F.expr("variant_get(_arr, '$[0]')").alias("_obj"),
     )
     typed = parsed.select(
@@ -118,7 +121,7 @@ def parse_objects(rows: DataFrame, text: str, kinds: dict[str, str], keep: list[
     )
     reason = (
         F.when(F.col("_invalid"), F.lit("invalid_json"))
-        .when(F.col("_several"), F.lit("several_objects"))
+        .when(F.col("_several"), F.lit("text_after_the_first_value"))
         .when(F.col("_obj").isNull() | ~F.col("_shape").startswith("OBJECT"), F.lit("not_an_object"))
         .when(F.col("_wrong") != "", F.concat(F.lit("wrong_type:"), F.col("_wrong")))
     )
@@ -175,7 +178,7 @@ def scan_song_json(inbox: DataFrame, carry: list[str] | None = None) -> tuple[Da
     parsed = parse_objects(inbox, "body", SONG_KINDS, ["source_file", "body", *carry])
     good = [F.col("source_file")] + [F.col(f.name).cast(f.dataType).alias(f.name) for f in SONG_FIELDS]
     good += [F.col(c) for c in carry]
-    bad = [F.col(c) for c in ["source_file", "body", "reason"]]
+    bad = [F.col(c) for c in ["source_file", *carry, "body", "reason"]]
     return _split(parsed, good, bad)
 
 

@@ -1,7 +1,8 @@
 """Headerless tab-separated staging files, written and read back by position.
 
 The options make the round trip lossless: nulls are written as ``\\N`` and
-empty strings as ``""``; values holding tabs, newlines or quotes are quoted
+empty strings as ``""``; a text that starts with a backslash gets another, so
+that the text ``\\N`` is no null; values holding tabs, newlines or quotes are quoted
 with ``"`` doubled inside; white space is never trimmed; doubles are written
 in their shortest exact form and timestamps with milliseconds. The read side
 parses quoted multi-line values and fails on a malformed row instead of
@@ -10,7 +11,10 @@ guessing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = "\\N"
@@ -29,18 +33,28 @@ _COMMON = {
 }
 
 
+def _texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """Rows with ``change`` applied to every text that starts with a backslash."""
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns(
+        {c: F.when(F.col(f"`{c}`").startswith("\\"), change(F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`")) for c in texts}
+    )
+
+
 def sink_tsv(rows: DataFrame, path: str) -> None:
     """Write rows as headerless TSV files in a new folder ``path``, one file per partition."""
-    rows.write.options(**_COMMON, emptyValue='""').mode("errorifexists").csv(path)
+    marked = _texts(rows, lambda text: F.concat(F.lit("\\"), text))
+    marked.write.options(**_COMMON, emptyValue='""').mode("errorifexists").csv(path)
 
 
 def scan_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read TSV files by position into ``schema``."""
-    return (
+    rows = (
         spark.read.options(**_COMMON, multiLine="true", mode="FAILFAST", emptyValue="")
         .schema(schema)
         .csv(path)
     )
+    return _texts(rows, lambda text: F.substring(text, 2, (1 << 31) - 1))
 
 
 def tsv_roundtrip(rows: DataFrame, path: str) -> DataFrame:

@@ -61,7 +61,7 @@ def plays_per_minute(
     plays = valid_plays(_events(spark, landing_dir, max_files_per_trigger)).select(
         "source_file",
         "line_no",
-        F.date_trunc("minute", epoch_ms_to_timestamp("ts")).alias("window_start"),
+        epoch_ms_to_timestamp(F.col("ts") - F.pmod("ts", F.lit(MINUTE_MS))).alias("window_start"),
     )
     delay = f"{(lateness_ms + MINUTE_MS) // 1000} seconds"
     accepted = (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
 from playmart import jobs
@@ -21,6 +24,7 @@ CASES = {
     "top_artists_by_listeners": (jobs.top_artists_by_listeners, analytics.TOP_ARTISTS_BY_LISTENERS_SQL),
     "plays_by_location": (jobs.plays_by_location, analytics.PLAYS_BY_LOCATION_SQL),
     "song_play_counts": (jobs.song_play_counts, analytics.SONG_PLAY_COUNTS_SQL),
+    "peak_concurrent_plays": (jobs.peak_concurrent_plays, activity.PEAK_CONCURRENT_PLAYS_SQL),
     "co_listened_song_pairs": (jobs.co_listened_song_pairs, analytics.CO_LISTENED_SONG_PAIRS_SQL),
     "daily_active_users": (jobs.daily_active_users, activity.DAILY_ACTIVE_USERS_SQL),
     "level_history": (jobs.level_history, activity.LEVEL_HISTORY_SQL),
@@ -73,10 +77,20 @@ def test_matches_reference_sql(spark, name, dataset):
     assert_same_rows(job(spark, sf_dir), sql, sf_dir)
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-@pytest.mark.parametrize("cap", [1, 5, 40])
-def test_song_pairs_with_large_sessions(spark, dataset, cap):
-    sf_dir = data_dir(dataset)
+@pytest.mark.parametrize("size", [1, 5, 40])
+def test_song_pairs_in_any_blocks(spark, size):
+    sf_dir = data_dir("sf0.01")
     facts = jobs.resolve_songplays(spark, sf_dir)
-    got = analytics.co_listened_song_pairs(facts, max_session_songs=cap)
+    got = analytics.co_listened_song_pairs(facts, block_songs=size)
     assert_same_rows(got, analytics.CO_LISTENED_SONG_PAIRS_SQL, sf_dir)
+
+
+@pytest.mark.parametrize("least", [1, 2, 3])
+def test_song_pairs_of_a_large_session(spark, least):
+    """Made-up sessions: one of 1,500 songs, which all pair up, and two that repeat a few of them."""
+    held = {(1, 1): range(1500), (1, 2): range(0, 1500, 300), (2, 1): range(0, 1500, 500)}
+    rows = [(str(u), s, f"s{song:04}") for (u, s), songs in held.items() for song in songs]
+    facts = spark.createDataFrame(rows, "user_id string, session_id long, song_id string")
+    got = {(r[0], r[1]): r[2] for r in analytics.co_listened_song_pairs(facts, least, block_songs=100).collect()}
+    wanted = Counter(pair for songs in held.values() for pair in combinations([f"s{x:04}" for x in songs], 2))
+    assert got == {pair: n for pair, n in wanted.items() if n >= least}

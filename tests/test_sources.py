@@ -153,3 +153,26 @@ def test_jdbc_export_reads_back_exactly(spark):
         back = jdbc.read_table(spark, url, name, props)
         back = back.select([F.col(c).cast(df.schema[c].dataType) for c in df.columns])
         assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0, name
+
+
+def test_text_after_the_object_and_long_user_ids(spark):
+    """Made-up lines: trailing text is refused, an integer id of any length kept."""
+    lines = ['{"ts":1}]', '{"ts":2}] junk', '{"ts":3} {"ts":4}', '{"ts":5,"userId":12345678901234567890} ', '{"ts":6}']
+    rows = [("f", i, text) for i, text in enumerate(lines)]
+    good, bad = raw_json.scan_log_jsonl(spark.createDataFrame(rows, "source_file string, line_no int, line string"))
+    assert {(r["ts"], r["userId"]) for r in good.collect()} == {(5, "12345678901234567890"), (6, None)}
+    assert {r["line_no"]: bool(r["reason"]) for r in bad.collect()} == {0: True, 1: True, 2: True}
+
+
+def test_every_song_file_is_parsed_or_quarantined(spark):
+    sf_dir = data_dir("sf0.01")
+    kept, refused = jobs.scan_song_json(spark, sf_dir), jobs.quarantined_song_files(spark, sf_dir)
+    files = kept.select("source_file").unionAll(refused.select("source_file"))
+    assert files.exceptAll(jobs.read_table(spark, sf_dir, "song_inbox").select("source_file")).count() == 0
+    assert files.count() == jobs.read_table(spark, sf_dir, "song_inbox").count() and refused.count() > 0
+
+
+def test_tsv_keeps_backslashes(spark, tmp_path):
+    texts = ["\\N", "\\\\N", "\\", None, "", "a\\N", "\\\t"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    assert [r["text"] for r in tsv.tsv_roundtrip(rows, str(tmp_path / "t")).orderBy("id").collect()] == texts
