@@ -53,18 +53,28 @@ def _namespace(prefix: str, sf_dir: str) -> str:
     return f"{prefix}_{zlib.crc32(sf_dir.encode()):08x}"
 
 
-_LOADED: dict[tuple[str, str], Warehouse] = {}
+_LOADED: dict[tuple[str, str], tuple[list, Warehouse]] = {}
+
+
+def _fingerprint(spark: SparkSession, sf_dir: str) -> list[tuple[int, int]]:
+    """Size and time of change of the tables that a full load reads."""
+    found = []
+    for name in ["song_records", "listen_log"]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{sf_dir.rstrip('/')}/{name}.parquet")
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        found.append((system.getContentSummary(path).getLength(), system.getFileStatus(path).getModificationTime()))
+    return found
 
 
 def loaded_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    """The star warehouse loaded by ``run_etl`` from ``sf_dir``, built once per session."""
+    """The star warehouse loaded by ``run_etl`` from ``sf_dir``, built once per session and state of its files."""
     apply_settings(spark)
-    key = (spark.sparkContext.applicationId, sf_dir)
-    wh = _LOADED.get(key)
-    if wh is None or not wh.has_table("songplays"):
-        wh = Warehouse(spark, scratch(spark, "warehouse"), _namespace("star", sf_dir))
+    key, state = (spark.sparkContext.applicationId, sf_dir), _fingerprint(spark, sf_dir)
+    before, wh = _LOADED.get(key, (None, None))
+    if before != state or not wh.has_table("songplays"):
+        wh = Warehouse(spark, scratch(spark, "warehouse"), f"{_namespace('star', sf_dir)}_{uuid.uuid4().hex[:4]}")
         etl.run_etl(wh, song_records(spark, sf_dir), listen_log(spark, sf_dir))
-        _LOADED[key] = wh
+        _LOADED[key] = state, wh
     return wh
 
 
@@ -117,12 +127,27 @@ def create_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return columns
 
 
+def open_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Open the stored star warehouse by its location alone; returns what its tables hold."""
+    stored = loaded_warehouse(spark, sf_dir)
+    return Warehouse(spark, stored.location.rsplit("/", 1)[0], stored.database).open().contents()
+
+
+def reload_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load November's log files again, each line once, in place of their earlier facts; returns songplays."""
+    wh = _fresh_warehouse(spark, "reload")
+    log = listen_log(spark, sf_dir)
+    etl.run_etl(wh, song_records(spark, sf_dir), log)
+    again = log.where(F.col("source_file").startswith("log_data/2026/11/"))
+    return etl.reload_log_files(wh, diagnostics.distinct_log_lines(again), again)
+
+
 def drop_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load some star tables next to an unrelated one, then drop the star tables."""
     wh = _fresh_warehouse(spark, "drop")
     wh.reset()
     etl.load_song_catalogue(wh, song_records(spark, sf_dir))
-    spark.sql(f"DROP TABLE IF EXISTS {wh.qualified('time')}")
+    wh.drop_tables(["time"])
     keep = wh.qualified("load_audit")
     diagnostics.load_summary(listen_log(spark, sf_dir)).write.saveAsTable(keep)
     out = wh.drop_tables()
@@ -272,10 +297,12 @@ def upsert_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the log's users into the stored user snapshot; writes and returns the users table."""
     wh = _fresh_warehouse(spark, "users")
     wh.reset()
-    wh.replace_users(read_table(spark, sf_dir, "user_snapshot"))
-    merged, path = wh.stage("users", dimensions.merge_log_users(wh.table("users"), listen_log(spark, sf_dir)))
-    wh.replace_users(merged)
-    wh.drop_staged(path)
+    for source in ["user_snapshot", "listen_log"]:
+        rows = read_table(spark, sf_dir, source)
+        if source == "listen_log":
+            rows = dimensions.merge_log_users(wh.table("users"), rows)
+        with wh.change() as change:
+            change.write("users", rows, "all")
     return wh.table("users")
 
 

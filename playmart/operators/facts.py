@@ -7,6 +7,8 @@ Comparison is exact and case-sensitive, and null matches nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +51,10 @@ def match_map(keys: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFram
     return keys.join(s, ["song", "length"]).join(a, ["artist"]).select(*MATCH_KEYS, "song_id", "artist_id")
 
 
-def resolve_songplays(staged: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Fact rows of staged plays that match both a song and an artist."""
+def resolve_songplays(
+    staged: DataFrame, songs: DataFrame, artists: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Fact rows of staged plays that match both a song and an artist, with the columns to ``keep``."""
     plays = staged.where(
         F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()
     )
@@ -65,6 +69,7 @@ def resolve_songplays(staged: DataFrame, songs: DataFrame, artists: DataFrame) -
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *keep,
     )
 
 

@@ -6,6 +6,8 @@ prunes the columns that are not projected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,9 +98,9 @@ def project_plays(log: DataFrame) -> DataFrame:
     return filter_plays(log).select(*staged_columns())
 
 
-def staged_plays(log: DataFrame) -> DataFrame:
-    """Staged plays of loadable plays only."""
-    return valid_plays(log).select(*staged_columns())
+def staged_plays(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Staged plays of loadable plays only, with the columns to ``keep``."""
+    return valid_plays(log).select(*staged_columns(), *keep)
 
 
 # The same results in DuckDB SQL over the raw tables, used by the tests.

@@ -2,10 +2,9 @@
 
 The catalogue load fills ``songs`` and ``artists``; the log load fills
 ``time``, ``users`` and ``songplays``; ``run_etl`` rebuilds all five from
-empty tables and reports the three quality counts. Every write is validated
-first (required columns non-null, keys unique) and is safe to repeat: dimension
-merges insert only unseen keys, users are rewritten whole, and facts replace
-their own load partition.
+empty tables and reports the three quality counts. Each load checks what it
+writes, becomes visible as a whole, and is safe to repeat: dimension merges
+insert only unseen keys, and facts replace those of the same load.
 """
 
 from __future__ import annotations
@@ -15,117 +14,133 @@ from pyspark.sql import functions as F
 
 from playmart.functions.timefuncs import epoch_ms_to_timestamp
 from playmart.operators import catalogue, dimensions, facts, plays, quality
-from playmart.plans.warehouse import LOAD_ID, Warehouse
-
-
-def write_rejects(wh: Warehouse, kind: str, load_id: int, rows: DataFrame) -> None:
-    """Keep refused rows with their reason, partitioned by load.
-
-    Only this load's partition is replaced, so a repeated load does not
-    duplicate its rejects.
-    """
-    out = rows.withColumn(LOAD_ID, F.lit(load_id).cast("long"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_ID).parquet(
-        f"{wh.location}/_rejects/{kind}"
-    )
-
-
-def _checked(wh: Warehouse, table: str, rows: DataFrame, key: str | None) -> tuple[DataFrame, str]:
-    """Stage rows about to be written and stop if they break a constraint.
-
-    Returns the staged rows and their staging folder, to remove after the write.
-    """
-    staged, path = wh.stage(table, rows)
-    checks = quality.not_null_checks(table, staged)
-    if key:
-        checks = checks.unionByName(quality.unique_check(table, staged, key))
-    try:
-        quality.enforce(checks)
-    except quality.ConstraintViolation:
-        wh.drop_staged(path)
-        raise
-    return staged, path
+from playmart.plans.warehouse import Change, Warehouse
+from playmart.schemas import FACT_COLUMNS, SONGPLAYS
+from playmart.session import stage
+from playmart.sources import json_files, raw_json
 
 
 def load_song_catalogue(
-    wh: Warehouse, records: DataFrame, load_id: int = 0, file_order: list[str] | None = None
+    wh: Warehouse,
+    records: DataFrame,
+    load_id: int | str = 0,
+    file_order: list[str] | None = None,
+    quarantined: DataFrame | None = None,
 ) -> DataFrame:
     """Insert the first row of each unseen song_id and artist_id; stored rows win.
 
     Within the batch, files are taken in ``file_order`` (default: by path).
-    Records missing song_id, artist_id or year go to the song rejects; they
-    still give their artist when artist_id is set. Returns the songs table.
+    Records missing song_id, artist_id or year go to ``rejected_songs``; they
+    still give their artist when artist_id is set. ``quarantined`` holds files
+    that did not parse, to keep in the same step. Returns the songs table.
     """
-    wh.create_tables()
-    write_rejects(wh, "songs", load_id, catalogue.rejected_songs(records))
+    wh.prepare()
     ordered = records.withColumn("_taken", F.struct(*[F.col(c) for c in (file_order or ["source_file"])]))
-    new_songs = catalogue.insert_if_absent(
-        wh.table("songs"), catalogue.build_songs(ordered, "_taken"), "song_id"
-    )
-    new_artists = catalogue.insert_if_absent(
-        wh.table("artists"), catalogue.build_artists(ordered, "_taken"), "artist_id"
-    )
-    for table, rows, key in [("songs", new_songs, "song_id"), ("artists", new_artists, "artist_id")]:
-        staged, path = _checked(wh, table, rows, key)
-        wh.append(table, staged)
-        wh.drop_staged(path)
+    songs, artists = wh.table("songs"), wh.table("artists")
+    new_songs = catalogue.insert_if_absent(songs, catalogue.build_songs(ordered, "_taken"), "song_id")
+    new_artists = catalogue.insert_if_absent(artists, catalogue.build_artists(ordered, "_taken"), "artist_id")
+    with wh.change() as change:
+        change.write("rejected_songs", catalogue.rejected_songs(records), str(load_id))
+        if quarantined is not None:
+            change.write("quarantined_song_files", quarantined, str(load_id))
+        change.write("songs", new_songs, stored=songs)
+        change.write("artists", new_artists, stored=artists)
     return wh.table("songs")
 
 
-def next_load_id(wh: Warehouse) -> int:
-    """One more than the greatest fact load stored (partition metadata only)."""
-    top = wh.songplays_with_load().agg(F.max(LOAD_ID)).first()[0]
-    return 1 if top is None else int(top) + 1
+def _write_time(wh: Warehouse, change: Change, valid: DataFrame) -> None:
+    """Insert the unseen start times of plays.
+
+    Only stored times inside the batch's span can collide with it; the bounds
+    reach the Parquet scan, whose files are sorted by time.
+    """
+    starts = change.stage(valid.select("ts").distinct())
+    low, high = starts.agg(F.min("ts"), F.max("ts")).first()
+    if low is None:
+        return
+    start = F.col("start_time")
+    span = (start >= epoch_ms_to_timestamp(F.lit(low))) & (start <= epoch_ms_to_timestamp(F.lit(high)))
+    stored = wh.table("time").where(span)
+    fresh = starts.select(epoch_ms_to_timestamp("ts").alias("start_time"))
+    fresh = fresh.join(stored.select("start_time"), "start_time", "left_anti")
+    change.write("time", dimensions.time_rows(fresh), stored=stored)
+
+
+def _write_plays(
+    wh: Warehouse, change: Change, log: DataFrame, slot: str, after: int, file_order: list[str] | None, buckets: int | None
+) -> None:
+    """Write a batch's rejects, start times, users and facts; fact ids follow ``after``."""
+    change.write("rejected_plays", plays.rejected_plays(log), slot)
+    # The valid plays feed three writes. They are not cached: each write reads
+    # only the columns it needs, which at scale costs less than spilling every
+    # column of the plays to local disks.
+    valid = plays.valid_plays(log)
+    _write_time(wh, change, valid)
+    change.write("users", dimensions.merge_log_users(wh.table("users"), valid, file_order), "all")
+    staged = plays.staged_plays(valid, keep=["source_file"])
+    resolved = change.stage(facts.resolve_songplays(staged, wh.table("songs"), wh.table("artists"), keep=["source_file"]))
+    # The file stays with its facts, so that a corrected file can replace them.
+    numbered = facts.number_rows(resolved, [*FACT_COLUMNS, "source_file"], "songplay_id", after, buckets)
+    change.write("songplays", numbered.select(*SONGPLAYS.fieldNames(), "source_file"), slot)
 
 
 def load_listen_logs(
     wh: Warehouse,
     log: DataFrame,
-    load_id: int | None = None,
+    load_id: int | str | None = None,
     file_order: list[str] | None = None,
     fact_buckets: int | None = None,
+    quarantined: DataFrame | None = None,
 ) -> DataFrame:
     """Load log rows into time, users and songplays; returns the songplays table.
 
     Songs and artists must be loaded first. ``file_order`` orders the files of
     this batch for the users merge (default: by path). Running the same load id
-    again replaces that load's facts instead of adding them twice.
+    again replaces that load's facts, whose ids then follow those of all other
+    loads. ``quarantined`` holds lines that did not parse, to keep in the same step.
     """
-    wh.create_tables()
-    if load_id is None:
-        load_id = next_load_id(wh)
-    write_rejects(wh, "plays", load_id, plays.rejected_plays(log))
+    wh.prepare()
+    slot = wh.new_slot() if load_id is None else str(load_id)
+    with wh.change() as change:
+        if quarantined is not None:
+            change.write("quarantined_log_lines", quarantined, slot)
+        _write_plays(wh, change, log, slot, wh.last_fact_id({slot}), file_order, fact_buckets)
+    return wh.table("songplays")
 
-    # The valid plays feed three writes. They are not cached: each write reads
-    # only the columns it needs (time reads ts alone), which at scale costs
-    # less than spilling every column of the plays to local disks.
-    valid = plays.valid_plays(log)
-    stored_time = wh.table("time")
-    low, high = valid.agg(F.min("ts"), F.max("ts")).first()
-    if low is not None:
-        # Only stored times inside the batch's span can collide with it; the
-        # bounds reach the Parquet scan, whose files are sorted by time.
-        span = (F.col("start_time") >= epoch_ms_to_timestamp(F.lit(low))) & (
-            F.col("start_time") <= epoch_ms_to_timestamp(F.lit(high))
-        )
-        stored_time = stored_time.where(span)
-    new_time, path = _checked(wh, "time", dimensions.new_time_rows(stored_time, valid), "start_time")
-    wh.append("time", new_time)
-    wh.drop_staged(path)
-
-    merged = dimensions.merge_log_users(wh.table("users"), valid, file_order)
-    merged, path = _checked(wh, "users", merged, "user_id")
-    wh.replace_users(merged)
-    wh.drop_staged(path)
-
-    resolved = facts.resolve_songplays(plays.staged_plays(valid), wh.table("songs"), wh.table("artists"))
-    resolved, path = _checked(wh, "songplays", resolved, None)
-    # The previous maximum id is one number, read before the write so that the
-    # write does not read the table it overwrites.
-    top = wh.max_songplay_id_before(load_id).first()[0]
-    numbered = facts.number_facts(resolved, int(top or 0), fact_buckets)
-    wh.write_load(load_id, numbered)
-    wh.drop_staged(path)
+
+def load_json_files(wh: Warehouse, root: str) -> DataFrame:
+    """Load the song and log files of a folder tree; returns songplays.
+
+    Song files lie at any depth below ``root/song_data`` and log files below
+    ``root/log_data``. Songs and artists merge first, so the logs' plays are
+    matched against all of them. What does not parse is kept aside with its reason.
+    """
+    wh.prepare()
+    load_id = wh.new_slot()
+    records, bad_files = raw_json.scan_song_json(json_files.read_song_files(wh.spark, root))
+    load_song_catalogue(wh, records, load_id, quarantined=bad_files)
+    events, bad_lines = raw_json.scan_log_jsonl(json_files.read_log_files(wh.spark, root))
+    return load_listen_logs(wh, stage(events, "log-events"), load_id, quarantined=bad_lines)
+
+
+def reload_log_files(wh: Warehouse, corrected: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace the facts of log files by those of their corrected rows; returns songplays.
+
+    ``files`` lists the corrected files (source_file), also those without any
+    row left. Facts of other files keep every value and their ids; the new facts
+    get ids above all stored ones. Time and users merge the corrected plays.
+    """
+    wh.prepare()
+    files = files.select("source_file").distinct()
+    last = wh.last_fact_id()
+    with wh.change() as change:
+        for slot, part in list(wh.tables["songplays"].items()):
+            held = wh.spark.read.parquet(part.path)
+            if held.join(files, "source_file", "left_semi").isEmpty():
+                continue
+            kept = held.join(files, "source_file", "left_anti")
+            change.write("songplays", kept.select(*held.columns), slot)
+        _write_plays(wh, change, corrected, wh.new_slot(), last, None, None)
     return wh.table("songplays")
 
 
@@ -143,4 +158,3 @@ def run_etl(wh: Warehouse, records: DataFrame, log: DataFrame) -> DataFrame:
 def star(wh: Warehouse) -> dict[str, DataFrame]:
     """The five stored tables by name."""
     return {name: wh.table(name) for name in ["songplays", "users", "songs", "artists", "time"]}
-

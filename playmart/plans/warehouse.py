@@ -1,27 +1,46 @@
-"""The star-schema warehouse: a catalog namespace of five Parquet tables.
+"""The star-schema warehouse: five tables stored as parts that never change.
 
-The tables are managed tables of one database whose folder is given by the
-caller, so dropping a table or the namespace removes its stored data through
-Spark's own catalog. ``songplays`` is partitioned by a technical ``load_id``:
-each load overwrites only its own partition, so a repeated load replaces
-rather than duplicates its facts.
+Every write makes a new folder of Parquet files, a part. A table consists of the
+parts that the log of changes names for it, so one small appended file makes all
+writes of a load visible together, and a load that stops half-way leaves every
+table as it was. Any later process opens the warehouse by its location alone.
+
+A part sits in a slot of its table; writing a slot again replaces its part. Parts
+out of use are removed if this process made them. Those of earlier processes
+stay on disk, and ``superseded`` lists them for the owner to delete.
+
+One process at a time may write to a warehouse.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.schemas import STAR_TABLES, ddl_type
+from playmart.operators import quality
+from playmart.schemas import PRIMARY_KEYS, STAR_TABLES, ddl_type
+
+CHANGES = "version bigint, step int, action string, table_name string, slot string, part string, last_id bigint"
+#: Files sorted by time let Parquet statistics skip what lies outside a queried span.
+SORTED_BY = {"time": "start_time", "songplays": "start_time"}
+
+# What this process made, and so may remove again.
+_made_folders: set[str] = set()
+_made_namespaces: set[tuple[str, str]] = set()
 
-LOAD_ID = "load_id"
-USER_BUCKET = "user_bucket"
-USER_BUCKETS = 32
-# Tables whose files are sorted by a column that queries select ranges of.
-RANGE_SORTED = {"time": "start_time"}
+
+@dataclass(frozen=True)
+class Part:
+    """A folder of a table's rows, and the greatest fact id in it (songplays only)."""
+
+    path: str
+    last_id: int | None = None
 
 
 class Warehouse:
@@ -31,191 +50,244 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = f"{root.rstrip('/')}/{database}.db"
+        self._tables: dict[str, dict[str, Part]] | None = None
+        self._version = self._since_reset = 0
+
+    # ----------------------------------------------------------------- opening
+    def open(self) -> Warehouse:
+        """Read what is stored and register its tables in the session's catalog."""
+        self._tables, self._version, self._since_reset = {}, 0, 0
+        for row in sorted(self._log(), key=lambda r: (r.version, r.step)):
+            self._apply(row.version, row.action, row.table_name, row.slot, row.part, row.last_id)
+        self._register(self._tables)
+        return self
+
+    def _log(self) -> list:
+        try:
+            return self.spark.read.schema(CHANGES).parquet(f"{self.location}/changes").collect()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+
+    @property
+    def tables(self) -> dict[str, dict[str, Part]]:
+        """The parts of every stored table by slot."""
+        if self._tables is None:
+            self.open()
+        return self._tables
+
+    def _apply(self, version, action, table, slot, part, last_id) -> None:
+        self._version = version
+        if action == "reset":
+            self._tables, self._since_reset = {}, version
+        elif action == "create":
+            self._tables.setdefault(table, {})
+        elif action == "drop":
+            self._tables.pop(table, None)
+        else:
+            self._tables.setdefault(table, {})[slot] = Part(f"{self.location}/{table}/{part}", last_id)
+
+    def commit(self, steps: list[tuple]) -> None:
+        """Make changes (action, table, slot, part, last_id) visible together."""
+        before = self._paths()
+        version = self._version + 1
+        rows = [(version, number, *step) for number, step in enumerate(steps)]
+        log = self.spark.createDataFrame(rows, CHANGES).coalesce(1)
+        log.write.mode("append").parquet(f"{self.location}/changes")
+        for step in steps:
+            self._apply(version, *step)
+        self._register({step[1] for step in steps if step[1] in self._tables})
+        for path in before - self._paths():
+            self.remove(path)
+
+    def _paths(self) -> set[str]:
+        return {part.path for parts in self.tables.values() for part in parts.values()}
+
+    def remove(self, path: str) -> None:
+        """Delete a folder if this process made it; others are left alone."""
+        if path in _made_folders:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _made_folders.remove(path)
+
+    def superseded(self) -> list[str]:
+        """Stored folders that no table uses any more, for the warehouse's owner to delete."""
+        written = {f"{self.location}/{r.table_name}/{r.part}" for r in self._log() if r.action == "write"}
+        conf, jpath = self.spark._jsc.hadoopConfiguration(), self.spark._jvm.org.apache.hadoop.fs.Path
+        return sorted(p for p in written - self._paths() if jpath(p).getFileSystem(conf).exists(jpath(p)))
 
     # ----------------------------------------------------------------- catalog
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def exists(self) -> bool:
-        return self.spark.catalog.databaseExists(self.database)
-
     def has_table(self, table: str) -> bool:
-        return self.exists() and self.spark.catalog.tableExists(f"{self.database}.{table}")
+        return table in self.tables and self.spark.catalog.tableExists(f"{self.database}.{table}")
+
+    def _register(self, names) -> None:
+        """Point the catalog's star tables at their present parts."""
+        if not self.spark.catalog.databaseExists(self.database):
+            home = f"{self.location}/namespaces/{uuid.uuid4().hex}"
+            self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{home}'")
+            _made_namespaces.add((self.spark.sparkContext.applicationId, self.database))
+        for name in [n for n in STAR_TABLES if n in names]:
+            parts = [part.path.rsplit("/", 1)[1] for part in self._tables[name].values()] or ["none"]
+            folders = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+            cols = ", ".join(f"`{f.name}` {ddl_type(f.dataType)}" for f in STAR_TABLES[name].fields)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(name)} ({cols}) USING parquet "
+                f"LOCATION '{self.location}/{name}/{folders}'"
+            )
 
     def checkpoint_location(self, name: str) -> str:
-        """Streaming checkpoints live inside the namespace folder and go with it."""
-        return f"{self.location}/_checkpoints/{name}"
+        """Where a stream into this warehouse keeps its progress; a reset starts a new one."""
+        if self._tables is None:
+            self.open()
+        return f"{self.location}/checkpoints/{self._since_reset}/{name}"
+
+    def prepare(self) -> None:
+        """Open the warehouse and create each star table that is missing."""
+        self.open()
+        missing = [name for name in STAR_TABLES if name not in self._tables]
+        if missing:
+            self.commit([("create", name, None, None, None) for name in missing])
 
     def create_tables(self) -> DataFrame:
-        """Create the namespace if needed and each star table that is missing.
+        """Create each star table that is missing.
 
         Returns one row per column: table_name, column_name, ordinal, data_type.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
-        for table, schema in STAR_TABLES.items():
-            cols = ", ".join(f"`{f.name}` {ddl_type(f.dataType)}" for f in schema.fields)
-            if table == "songplays":
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({cols}, {LOAD_ID} bigint) "
-                    f"USING parquet PARTITIONED BY ({LOAD_ID})"
-                )
-            elif table == "users":
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({cols}, {USER_BUCKET} int) "
-                    f"USING parquet PARTITIONED BY ({USER_BUCKET})"
-                )
-            else:
-                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({cols}) USING parquet")
+        self.prepare()
         return self.describe()
 
     def describe(self) -> DataFrame:
-        """The star tables' columns as declared, one row per column."""
+        """The star tables' columns as the catalog has them, one row per column."""
         rows = [
-            (table, f.name, i + 1, ddl_type(f.dataType))
-            for table, schema in STAR_TABLES.items()
-            for i, f in enumerate(schema.fields)
+            (table, column.name, number, ddl_type(column.dataType))
+            for table in STAR_TABLES
+            for number, column in enumerate(self.spark.table(self.qualified(table)).schema.fields, 1)
         ]
         return self.spark.createDataFrame(
             rows, "table_name string, column_name string, ordinal int, data_type string"
         )
 
-    def drop_tables(self) -> DataFrame:
-        """Drop the five star tables, if present, with their stored data.
+    def drop_tables(self, names: list[str] | None = None) -> DataFrame:
+        """Drop the star tables (or those named), if present, with their rows.
 
         Returns table_name and whether it existed. Other tables stay.
         """
-        existed = []
-        for table in STAR_TABLES:
-            had = self.has_table(table)
-            if had:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-            existed.append((table, had))
+        names = list(STAR_TABLES) if names is None else names
+        self.open()
+        existed = [(name, name in self._tables) for name in names]
+        if any(had for _, had in existed):
+            self.commit([("drop", name, None, None, None) for name, had in existed if had])
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         return self.spark.createDataFrame(existed, "table_name string, existed boolean")
 
     def reset(self) -> DataFrame:
-        """Drop the namespace with all its tables, data and checkpoints; recreate it empty.
+        """Start afresh with five empty tables: no stored row or stream progress is left in use.
 
-        Returns one row per star table with its row count.
+        The namespace goes with all its tables if this process made it; of an
+        older one, only the star tables are replaced. Returns one row per star
+        table with its row count.
         """
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
-        self.create_tables()
-        return self.row_counts()
-
-    def row_counts(self) -> DataFrame:
-        parts = [
-            self.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(t).alias("table_name"), "row_count"
+        self.open()
+        made = (self.spark.sparkContext.applicationId, self.database)
+        if made in _made_namespaces:
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+            _made_namespaces.remove(made)
+        self.commit(
+            [("reset", None, None, None, None), *[("create", name, None, None, None) for name in STAR_TABLES]]
+        )
+        return self.contents().select("table_name", "row_count")
+
+    def contents(self) -> DataFrame:
+        """Per star table: table_name, row_count and distinct_keys (distinct values of its first column)."""
+        out = None
+        for name, schema in STAR_TABLES.items():
+            row = self.table(name).agg(
+                F.count(F.lit(1)).alias("row_count"), F.count_distinct(schema.fields[0].name).alias("distinct_keys")
             )
-            for t in STAR_TABLES
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            row = row.select(F.lit(name).alias("table_name"), "row_count", "distinct_keys")
+            out = row if out is None else out.unionByName(row)
         return out
 
     # -------------------------------------------------------------- table data
     def table(self, name: str) -> DataFrame:
-        """A star table with exactly its declared columns.
-
-        The table's file listing is refreshed first: a stream's micro-batches
-        write through a cloned session, whose writes do not reach this
-        session's cached listing.
-        """
-        cols = [f.name for f in STAR_TABLES[name].fields]
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.spark.table(self.qualified(name)).select(*cols)
-
-    def songplays_with_load(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.qualified("songplays"))
-        return self.spark.table(self.qualified("songplays"))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        if name == "users":
-            raise ValueError("users is merged and replaced, not appended to; use replace_users")
-        self._append(name, rows)
-
-    def _append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a table, binding columns by name.
-
-        ``time`` files are sorted by start_time, so Parquet statistics let a
-        merge or a query over a time span skip the rest of the table; the
-        other dimensions are only joined by key and are written as they come.
-        """
-        cols = [f.name for f in STAR_TABLES[name].fields]
-        out = rows.select(*cols)
-        if name in RANGE_SORTED:
-            out = out.sortWithinPartitions(RANGE_SORTED[name])
-        out.write.insertInto(self.qualified(name))
-
-    def write_load(self, load_id: int, facts: DataFrame) -> None:
-        """Write one load's facts into its own partition, replacing any earlier try.
-
-        Rows are sorted by start_time within each file, so Parquet row-group
-        statistics let time-window queries skip most of the table.
-        """
-        cols = [f.name for f in STAR_TABLES["songplays"].fields]
-        out = facts.select(*cols, F.lit(load_id).cast("long").alias(LOAD_ID)).sortWithinPartitions("start_time")
-        with _dynamic_overwrite(out.sparkSession):
-            out.write.mode("overwrite").insertInto(self.qualified("songplays"), overwrite=True)
-
-    def max_songplay_id_before(self, load_id: int) -> DataFrame:
-        """One row: the greatest fact id of earlier loads (null when none)."""
-        return (
-            self.songplays_with_load()
-            .where(F.col(LOAD_ID) < F.lit(load_id))
-            .agg(F.max("songplay_id").alias("max_id"))
-        )
-
-    def replace_users(self, rows: DataFrame) -> None:
-        """Replace the users table with rows computed from it.
-
-        ``rows`` must already be cut from the table's files (staged). The table
-        is partitioned by a hash bucket of user_id and written with dynamic
-        partition overwrite: the new files are written aside and each bucket is
-        swapped in when the job commits, so the old rows stay readable while
-        the job runs. Each bucket is written by one task, as one file.
+        """A stored table: a star table with its declared columns, or rows kept aside by a load."""
+        paths = [part.path for part in self.tables[name].values()]
+        schema = STAR_TABLES.get(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*paths)
+
+    def new_slot(self) -> str:
+        """A name for a load that has none of its own."""
+        return f"load-{self._version + 1}"
+
+    def last_fact_id(self, but_slots: set[str] = frozenset()) -> int:
+        """The greatest fact id stored outside the given slots, 0 when there is none."""
+        parts = self.tables["songplays"].items()
+        return max((part.last_id or 0 for slot, part in parts if slot not in but_slots), default=0)
+
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Writes that become visible together at the end, or not at all."""
+        change = Change(self)
+        try:
+            yield change
+            if change.steps:
+                self.commit(change.steps)
+        except BaseException:
+            for path in set(change.paths) - self._paths():
+                self.remove(path)
+            raise
+        finally:
+            for path in change.scratch:
+                self.remove(path)
+
+
+class Change:
+    """The writes of one load."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.steps: list[tuple] = []
+        self.paths: list[str] = []
+        self.scratch: list[str] = []
+
+    def _store(self, rows: DataFrame, path: str) -> DataFrame:
+        _made_folders.add(path)
+        rows.write.parquet(path)
+        return self.warehouse.spark.read.schema(rows.schema).parquet(path)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write rows that are read more than once to a folder that lasts as long as the change."""
+        self.scratch.append(f"{self.warehouse.location}/staging/{uuid.uuid4().hex}")
+        return self._store(rows, self.scratch[-1])
+
+    def write(self, table: str, rows: DataFrame, slot: str | None = None, stored: DataFrame | None = None) -> None:
+        """Add rows to a table, in place of what the slot held before.
+
+        Rows of a star table are checked as they were written: required columns
+        are set and keys occur once, also among the ``stored`` rows that stay.
+        A fault raises ``ConstraintViolation`` and undoes the whole change.
         """
-        cols = [f.name for f in STAR_TABLES["users"].fields]
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias(USER_BUCKET)
-        with _dynamic_overwrite(rows.sparkSession):
-            rows.select(*cols, bucket).repartition(USER_BUCKET).write.mode("overwrite").insertInto(
-                self.qualified("users"), overwrite=True
+        part = uuid.uuid4().hex
+        if table in SORTED_BY:
+            rows = rows.sortWithinPartitions(SORTED_BY[table])
+        self.paths.append(f"{self.warehouse.location}/{table}/{part}")
+        written = self._store(rows, self.paths[-1])
+        last_id = None
+        if table in STAR_TABLES:
+            key = PRIMARY_KEYS[table]
+            keys = written.select(key) if stored is None else written.select(key).unionByName(stored.select(key))
+            quality.enforce(
+                quality.not_null_checks(table, written).unionByName(quality.unique_check(table, keys, key))
             )
-
-
-
-    # ----------------------------------------------------------------- staging
-    def stage(self, name: str, rows: DataFrame) -> tuple[DataFrame, str]:
-        """Write rows once to a new staging folder; return them read back, and the folder.
-
-        Checks and the final write then read the staged files instead of
-        recomputing the rows, and the staged rows no longer depend on the
-        table they may replace.
-        """
-        path = f"{self.location}/_staging/{name}-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path), path
-
-    def drop_staged(self, path: str) -> None:
-        """Remove a staging folder that ``stage`` made in this run."""
-        if not path.startswith(f"{self.location}/_staging/"):
-            raise ValueError(f"not a staging folder of this warehouse: {path}")
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-@contextmanager
-def _dynamic_overwrite(session: SparkSession):
-    """Overwrite only the partitions written, whatever the session's own setting.
-
-    The setting is applied to the session the rows belong to (inside a stream's
-    micro-batch, the stream's own session).
-    """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = session.conf.get(key)
-    session.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        session.conf.set(key, before)
+        if table == "songplays":
+            last_id = written.agg(F.max("songplay_id")).first()[0]
+        self.steps.append(("write", table, slot or part, part, last_id))

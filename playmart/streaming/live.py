@@ -8,7 +8,7 @@ processed (``availableNow``) and returns its result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.timefuncs import epoch_ms_to_timestamp, utc_date
@@ -41,67 +41,48 @@ def plays_per_minute(
     landing_dir: str,
     work_dir: str,
     lateness_ms: int = DAY_MS,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Valid plays per event-time minute, dropping plays more than ``lateness_ms`` late.
-
-    W is the greatest play time seen in earlier micro-batches. A play is late
-    when its minute window ends at or before W - lateness. The watermark is
-    put on the minute itself, with a delay of lateness plus one minute: as
-    minutes are whole, "minute <= floor_minute(W) - (lateness + 1 minute)" is
-    exactly "minute + 1 minute <= W - lateness".
-
-    The stream has a single stateful operator, keyed by (minute, line): Spark
-    then filters late rows with the watermark of the batch just before, as the
-    definition requires (a chain of stateful operators would filter with an
-    older one). It also drops repeated lines and lets Spark evict the state of
-    closed minutes. Each batch appends the lines it accepted, replacing its own
-    partition on a replay; the per-minute counts are taken over those lines.
+    """Valid plays per event-time minute (UTC), without plays more than ``lateness_ms`` late.
+
+    Files with equal arrived_at are one arrival. A play is late when its minute
+    ends at or before W - lateness, W being the greatest play time of earlier
+    arrivals. Each micro-batch appends its counts per arrival and minute, with
+    their greatest play time; which of them were late follows from that small
+    table, so the stream keeps no state and may take arrivals in any grouping.
+    A replayed batch appends equal rows, of which one counts.
     """
-    plays = valid_plays(_events(spark, landing_dir, max_files_per_trigger)).select(
-        "source_file",
-        "line_no",
-        F.date_trunc("minute", epoch_ms_to_timestamp("ts")).alias("window_start"),
-    )
-    delay = f"{(lateness_ms + MINUTE_MS) // 1000} seconds"
-    accepted = (
-        plays.withWatermark("window_start", delay)
-        .groupBy("window_start", "source_file", "line_no")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    lines_path = f"{work_dir}/lines"
+    counts_path = f"{work_dir}/counts"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select("window_start", "source_file", "line_no", F.lit(batch_id).cast("long").alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(lines_path)
+        lines = valid_plays(raw_json.scan_log_jsonl(batch, carry=["arrived_at"])[0])
+        lines = lines.select("arrived_at", "source_file", "line_no", "ts").distinct()
+        minute = (F.col("ts") - F.pmod("ts", F.lit(MINUTE_MS))).alias("minute")
+        counts = lines.groupBy("arrived_at", minute).agg(
+            F.count(F.lit(1)).alias("plays"), F.max("ts").alias("last_ts")
         )
+        counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(counts_path)
 
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        query = (
-            accepted.writeStream.outputMode("update")
-            .foreachBatch(append)
-            .option("checkpointLocation", f"{work_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    query = (
+        landing.log_lines(spark, landing_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(append)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
-    lines = spark.read.schema(
-        "window_start timestamp_ntz, source_file string, line_no int, batch_id bigint"
-    ).parquet(lines_path)
-    return lines.groupBy("window_start").agg(
-        F.count_distinct("source_file", "line_no").cast("long").alias("plays")
+    schema = "arrived_at timestamp_ntz, minute bigint, plays bigint, last_ts bigint, batch_id bigint"
+    counts = spark.read.schema(schema).parquet(counts_path).distinct()
+    earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+    tops = counts.groupBy("arrived_at").agg(F.max("last_ts").alias("_last")).select(
+        "arrived_at", F.max("_last").over(earlier).alias("_top")
+    )
+    late = F.col("minute") + MINUTE_MS <= F.col("_top") - lateness_ms
+    return (
+        counts.join(tops, "arrived_at")
+        .where(F.col("_top").isNull() | ~late)
+        .groupBy(epoch_ms_to_timestamp("minute").alias("window_start"))
+        .agg(F.sum("plays").alias("plays"))
     )
 
 

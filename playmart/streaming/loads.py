@@ -1,11 +1,10 @@
 """Restartable incremental loads of arriving files into the star warehouse.
 
-Each micro-batch is loaded by the batch loaders of ``playmart.plans.etl``,
-whose writes are repeatable: dimension merges insert only unseen keys, users
-are rewritten whole, and a batch's facts replace the partition of its own load
-id (the micro-batch id + 1). If the process stops after a batch was written but
-before Spark recorded it, the replay of that batch rewrites the same rows.
-A warehouse is fed either by these streams or by batch loads, not both.
+Each micro-batch is loaded by the batch loaders of ``playmart.plans.etl``, under
+a load id made of the stream's name and the batch's number. A batch becomes
+visible as a whole; one that stopped half-way left nothing, and one that was
+written but not yet recorded by Spark replaces its own facts when it is replayed.
+The stream's progress lies inside the warehouse, so any later process resumes it.
 """
 
 from __future__ import annotations
@@ -22,10 +21,6 @@ from playmart.streaming import landing
 TAKEN_ORDER = ["arrived_at", "source_file"]
 
 
-def _quarantine(wh: Warehouse, kind: str, batch_id: int, rows: DataFrame) -> None:
-    etl.write_rejects(wh, f"quarantine_{kind}", batch_id, rows)
-
-
 def start_log_load(
     wh: Warehouse, landing_dir: str, max_files_per_trigger: int | None = None, name: str = "log_load"
 ) -> StreamingQuery:
@@ -36,22 +31,20 @@ def start_log_load(
     in, level from the last), and across batches the file source keeps it.
     Runs until the files present at start are loaded (``availableNow``).
     """
-    spark = wh.spark
-    wh.create_tables()
+    wh.prepare()
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch is bounded by the trigger, and every read of it parses
-        # the JSON again, so its parsed events are kept for the three writes.
+        # the JSON again, so its parsed events are kept for the writes.
         events, bad = raw_json.scan_log_jsonl(batch, carry=["arrived_at"])
         events = events.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _quarantine(wh, "log_lines", batch_id, bad)
-            etl.load_listen_logs(wh, events, load_id=batch_id + 1, file_order=TAKEN_ORDER)
+            etl.load_listen_logs(wh, events, f"{name}-{batch_id}", TAKEN_ORDER, quarantined=bad)
         finally:
             events.unpersist()
 
     return (
-        landing.log_lines(spark, landing_dir, max_files_per_trigger)
+        landing.log_lines(wh.spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(load)
         .option("checkpointLocation", wh.checkpoint_location(name))
         .trigger(availableNow=True)
@@ -67,16 +60,14 @@ def start_song_load(
     Among new keys the earliest-taken file (arrived_at, then source_file) wins.
     Files that do not parse as one song object are quarantined with a reason.
     """
-    spark = wh.spark
-    wh.create_tables()
+    wh.prepare()
 
     def load(batch: DataFrame, batch_id: int) -> None:
         records, bad = raw_json.scan_song_json(batch, carry=["arrived_at"])
-        _quarantine(wh, "song_files", batch_id, bad)
-        etl.load_song_catalogue(wh, records, load_id=batch_id + 1, file_order=TAKEN_ORDER)
+        etl.load_song_catalogue(wh, records, f"{name}-{batch_id}", TAKEN_ORDER, quarantined=bad)
 
     return (
-        landing.song_files(spark, landing_dir, max_files_per_trigger)
+        landing.song_files(wh.spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(load)
         .option("checkpointLocation", wh.checkpoint_location(name))
         .trigger(availableNow=True)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from playmart.operators import catalogue, dimensions, facts, quality
 from playmart.plans import activity, etl
 from playmart.plans.warehouse import Warehouse
 from playmart.schemas import FACT_COLUMNS, STAR_TABLES
+from playmart.streaming import loads
 from tests import brute
 from tests.conftest import data_dir
 
@@ -29,7 +33,8 @@ def test_create_describe_drop_reset(spark):
     cols = wh.create_tables().collect()
     assert len(cols) == sum(len(s.fields) for s in STAR_TABLES.values())
     assert ("songplays", "start_time", 2, "timestamp_ntz") in {tuple(r) for r in cols}
-    spark.sql(f"DROP TABLE {wh.qualified('songs')}")
+    assert spark.table(wh.qualified("songplays")).columns == STAR_TABLES["songplays"].fieldNames()
+    wh.drop_tables(["songs"])
     spark.sql(f"CREATE TABLE {wh.qualified('other')} (x int) USING parquet")
     existed = {r.table_name: r.existed for r in wh.drop_tables().collect()}
     assert existed == {"songplays": True, "users": True, "songs": False, "artists": True, "time": True}
@@ -98,6 +103,99 @@ def test_constraint_violation_stops_write(spark):
         quality.enforce(checks)
 
 
+def test_repeated_keys_stop_a_real_write(spark):
+    sf = data_dir("sf0.001")
+    wh = _wh(spark, "stopped")
+    songs = etl.load_song_catalogue(wh, jobs.song_records(spark, sf))
+    before = _rows(songs)
+    for rows, stored in [(songs.limit(1), songs), (songs.limit(1).union(songs.limit(1)), None)]:
+        with pytest.raises(quality.ConstraintViolation), wh.change() as change:
+            change.write("artists", wh.table("artists").limit(0))
+            change.write("songs", rows, stored=stored)
+        assert _rows(wh.open().table("songs")) == before == _rows(spark.table(wh.qualified("songs")))
+
+
+def test_repeated_loads_keep_fact_ids_unique(spark):
+    sf = data_dir("sf0.001")
+    log = jobs.listen_log(spark, sf)
+    wh = _wh(spark, "ids")
+    etl.load_song_catalogue(wh, jobs.song_records(spark, sf))
+    old, new = log.where(F.col("source_file") < jobs.LOG_SPLIT), log.where(F.col("source_file") >= jobs.LOG_SPLIT)
+    etl.load_listen_logs(wh, old, load_id=1)
+    etl.load_listen_logs(wh, new, load_id=2)
+    second = {r for r in _rows(wh.table("songplays")) if r[0] > wh.last_fact_id({"2"})}
+    etl.load_listen_logs(wh, log, load_id=1)
+    rows = _rows(wh.table("songplays"))
+    assert len({r[0] for r in rows}) == len(rows) and second < set(rows)
+    etl.load_listen_logs(wh, log.limit(0), load_id=1)
+    assert set(_rows(wh.table("songplays"))) == second
+
+
+def test_corrected_files_replace_their_facts(spark):
+    sf = data_dir("sf0.001")
+    log = jobs.listen_log(spark, sf)
+    wh = _wh(spark, "corrected")
+    etl.run_etl(wh, jobs.song_records(spark, sf), log)
+    before = _rows(wh.table("songplays"))
+    again = log.where(F.col("source_file").startswith("log_data/2026/11/"))
+    rest = _wh(spark, "rest")
+    others = log.join(again.select("source_file").distinct(), "source_file", "left_anti")
+    etl.run_etl(rest, jobs.song_records(spark, sf), others)
+    kept = sorted(r[1:] for r in _rows(rest.table("songplays")))
+
+    after = _rows(etl.reload_log_files(wh, again, again))
+    assert sorted(r[1:] for r in after) == sorted(r[1:] for r in before)
+    old = [r for r in after if r[0] <= len(before)]
+    assert set(old) <= set(before) and sorted(r[1:] for r in old) == kept
+    assert len({r[0] for r in after}) == len(after)
+    assert sorted(r[1:] for r in _rows(etl.reload_log_files(wh, again.limit(0), again))) == kept
+
+
+OTHER_PROCESS = """
+import sys
+from pyspark.sql import SparkSession
+from playmart.plans.warehouse import Warehouse
+from playmart.streaming import loads
+
+root, database, landing, checkpoints = sys.argv[1:]
+spark = (
+    SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+    .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", checkpoints).getOrCreate()
+)
+wh = Warehouse(spark, root, database)
+assert wh.open().table("songs").count() > 0
+loads.start_log_load(wh, landing).awaitTermination()
+"""
+
+
+def test_another_process_opens_the_warehouse_and_its_streams(spark, tmp_path):
+    sf = data_dir("odd")
+    inbox = jobs.read_table(spark, sf, "log_inbox")
+    arrivals = [r.arrived_at for r in inbox.select("arrived_at").distinct().orderBy("arrived_at").collect()]
+    early = F.col("arrived_at") <= arrivals[len(arrivals) // 2]
+    tables = []
+    for name, elsewhere in [("one", False), ("two", True)]:
+        wh, landing = _wh(spark, name), str(tmp_path / name)
+        etl.load_song_catalogue(wh, jobs.song_records(spark, sf))
+        inbox.where(early).coalesce(1).write.parquet(landing)
+        if elsewhere:
+            root = wh.location.rsplit("/", 1)[0]
+            command = [sys.executable, "-c", OTHER_PROCESS, root, wh.database, landing, str(tmp_path / "checkpoints")]
+            subprocess.run(command, check=True, cwd=Path(__file__).parents[1], timeout=300)
+        else:
+            loads.start_log_load(wh, landing).awaitTermination()
+        inbox.where(~early).coalesce(1).write.mode("append").parquet(landing)
+        loads.start_log_load(wh, landing).awaitTermination()
+        tables.append({t: _rows(df) for t, df in etl.star(wh).items()})
+        if elsewhere:
+            again = Warehouse(spark, root, wh.database).open()
+            held = {r.table_name: (r.row_count, r.distinct_keys) for r in again.contents().collect()}
+            assert held == {t: (len(rows), len(rows)) for t, rows in tables[-1].items()}
+            assert {r.row_count for r in again.reset().collect()} == {0}
+            assert again.superseded()
+    assert tables[0] == tables[1] and tables[0]["songplays"]
+
+
 def test_dense_ids_do_not_depend_on_buckets(spark):
     sf = data_dir("sf0.001")
     fr = jobs.resolve_songplays(spark, sf)
