@@ -580,11 +580,5 @@ def artist_credit_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def churn_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per listener: churn label and learned risk of cancelling or downgrading."""
+    """Per paying listener: whether they left within four weeks, and the learned risk of it."""
     return models.churn_risk(listen_log(spark, sf_dir))
-
-
-def song_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per listener: the ten best-scored songs not yet played (implicit ALS)."""
-    t = _star(spark, sf_dir)
-    return models.song_recommendations(t["songplays"], t["songs"])

@@ -1,19 +1,10 @@
-"""Learned listener scores: churn risk and song recommendations.
+"""Learned churn risk of paying listeners.
 
-Both learn with Spark ML on features built by grouped aggregations, so the
-training data is never collected to the driver.
-
-Churn risk: a listener has churned once they confirm a cancellation or submit
-a downgrade. Features are counted over each listener's activity before their
-first such event (all activity for the others), so the label does not leak
-into them; a logistic regression learns from every listener and scores them.
-
-Recommendations: implicit-feedback ALS on play counts per (listener, song).
-Each listener gets the ``k`` best-scored songs they have not played. To make
-that exact without scoring every song for every listener, listeners are
-grouped by how many songs they played (powers of two): a group whose members
-played at most p songs asks ALS for its top k + p songs, of which at least k
-are unplayed.
+A listener churns by confirming a cancellation or submitting a downgrade. A
+cut-off splits the log: features count what each listener who then pays did
+before it, the label says whether they churned after it. So no label leaks into
+a feature, and every listener is observed over the same span. Spark ML learns a
+logistic regression; the training data is never collected to the driver.
 """
 
 from __future__ import annotations
@@ -22,15 +13,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.timefuncs import utc_date
-from playmart.operators.facts import number_rows
 from playmart.operators.plays import is_play
 from playmart.plans.activity import distinct_lines, level_history
 
+DAY_MS = 86_400_000
 CHURN_PAGES = ["Cancellation Confirmation", "Submit Downgrade"]
 COUNTED_PAGES = {
     "thumbs_up": "Thumbs Up",
@@ -55,35 +45,32 @@ CHURN_FEATURES = [
 ]
 
 
-def churn_features(log: DataFrame) -> DataFrame:
-    """One row per listener: churned (0/1), current level and activity features."""
+def churn_features(log: DataFrame, cutoff_ms: int) -> DataFrame:
+    """Activity before the cut-off of each listener then paying, and whether they churned after it."""
     events = distinct_lines(
         log.where(F.col("ts").isNotNull() & F.col("userId").isNotNull() & (F.col("userId") != ""))
     ).select(F.col("userId").alias("user_id"), "ts", "page", "level", "sessionId")
-    first_churn = (
-        events.where(F.col("page").isin(CHURN_PAGES)).groupBy("user_id").agg(F.min("ts").alias("_churn_ts"))
-    )
-    before = events.join(first_churn, "user_id", "left").where(
-        F.col("_churn_ts").isNull() | (F.col("ts") < F.col("_churn_ts"))
-    )
+    leaves = F.col("page").isin(CHURN_PAGES)
+    churned = events.where((F.col("ts") >= cutoff_ms) & leaves).select("user_id", F.lit(1.0).alias("churned")).distinct()
     counts = [
         F.count_if(F.col("page") == page).cast("double").alias(name) for name, page in COUNTED_PAGES.items()
     ]
-    per_user = before.groupBy("user_id").agg(
+    per_user = events.where(F.col("ts") < cutoff_ms).groupBy("user_id").agg(
         F.count(F.lit(1)).cast("double").alias("events"),
         F.count_if(is_play()).cast("double").alias("plays"),
         F.count_distinct("sessionId").cast("double").alias("sessions"),
         F.count_distinct(utc_date("ts")).cast("double").alias("active_days"),
         F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
-        F.max(F.struct("ts", "level")).alias("_last"),
+        F.max(F.struct("ts", leaves.alias("left"), "level")).alias("_last"),
         *counts,
     )
-    runs = level_history(log).groupBy("user_id").agg((F.count(F.lit(1)) - 1).cast("double").alias("level_changes"))
-    labelled = per_user.join(first_churn, "user_id", "left").join(runs, "user_id", "left")
-    return labelled.select(
+    paying = per_user.where((F.col("_last.level") == "paid") & ~F.col("_last.left"))
+    runs = level_history(log.where(F.col("ts") < cutoff_ms)).groupBy("user_id").agg(
+        (F.count(F.lit(1)) - 1).cast("double").alias("level_changes")
+    )
+    return paying.join(churned, "user_id", "left").join(runs, "user_id", "left").select(
         "user_id",
-        F.col("_last.level").alias("level"),
-        F.col("_churn_ts").isNotNull().cast("double").alias("churned"),
+        F.coalesce("churned", F.lit(0.0)).alias("churned"),
         *[F.col(c) for c in ["events", "plays", "sessions", "active_days"]],
         F.coalesce("paid_share", F.lit(0.0)).alias("paid_share"),
         F.coalesce("level_changes", F.lit(0.0)).alias("level_changes"),
@@ -117,80 +104,12 @@ def churn_model(features: DataFrame, reg: float = 0.01):
     return pipeline.fit(features)
 
 
-def churn_risk(log: DataFrame) -> DataFrame:
-    """Per listener: current level, whether they churned, and the learned churn risk (0..1)."""
-    features = churn_features(log).persist()
-    try:
-        scored = churn_model(features).transform(features)
-        out = scored.select(
-            "user_id",
-            "level",
-            F.col("churned").cast("int").alias("churned"),
-            vector_to_array("probability")[1].alias("churn_risk"),
-        )
-        return out.checkpoint(eager=True)
-    finally:
-        features.unpersist()
-
-
-def play_counts(songplays: DataFrame) -> DataFrame:
-    """(user_id, song_id, plays) from the facts, with dense integer ids for ALS."""
-    counts = songplays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
-    users = number_rows(counts.select("user_id").distinct(), ["user_id"], "_u")
-    songs = number_rows(counts.select("song_id").distinct(), ["song_id"], "_s")
-    users = users.withColumn("_u", F.col("_u").cast("int"))
-    songs = songs.withColumn("_s", F.col("_s").cast("int"))
-    return counts.join(users, "user_id").join(songs, "song_id")
-
-
-def fit_recommender(counts: DataFrame, rank: int = 16, iterations: int = 12, reg: float = 0.05, alpha: float = 5.0):
-    als = ALS(
-        rank=rank,
-        maxIter=iterations,
-        regParam=reg,
-        alpha=alpha,
-        implicitPrefs=True,
-        userCol="_u",
-        itemCol="_s",
-        ratingCol="plays",
-        coldStartStrategy="drop",
-        checkpointInterval=4,
-        seed=7,
-    )
-    return als.fit(counts)
-
-
-def recommend_unplayed(model, counts: DataFrame, k: int = 10) -> DataFrame:
-    """(_u, _s, score, rank) for the k best unplayed songs of every listener."""
-    played = counts.groupBy("_u").agg(F.count(F.lit(1)).alias("_n"))
-    grouped = played.withColumn("_group", F.ceil(F.log2(F.col("_n") + F.lit(1))).cast("int"))
-    groups = [r._group for r in grouped.select("_group").distinct().collect()]
-    parts = []
-    for g in sorted(groups):
-        users = grouped.where(F.col("_group") == g).select("_u")
-        top = model.recommendForUserSubset(users, k + 2**g)
-        parts.append(top.select("_u", F.explode("recommendations").alias("r")).select("_u", "r._s", "r.rating"))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    unplayed = candidates.join(counts.select("_u", "_s"), ["_u", "_s"], "left_anti")
-    order = Window.partitionBy("_u").orderBy(F.col("rating").desc(), F.col("_s"))
-    return unplayed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "_u", "_s", F.col("rating").alias("score"), "rank"
+def churn_risk(log: DataFrame, horizon_days: int = 28) -> DataFrame:
+    """Per listener paying ``horizon_days`` before the log's end: whether they left since, and the learned risk (0..1)."""
+    last = log.agg(F.max("ts")).first()[0]
+    features = churn_features(log, (last or 0) - horizon_days * DAY_MS).checkpoint(eager=True)
+    if features.isEmpty():
+        return features.select("user_id", F.col("churned").cast("int").alias("churned"), F.col("churned").alias("churn_risk"))
+    return churn_model(features).transform(features).select(
+        "user_id", F.col("churned").cast("int").alias("churned"), vector_to_array("probability")[1].alias("churn_risk")
     )
-
-
-def song_recommendations(songplays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
-    """Per listener, the k best-scored songs they have not played, with title and score."""
-    counts = play_counts(songplays).checkpoint(eager=True)
-    model = fit_recommender(counts)
-    recs = recommend_unplayed(model, counts, k)
-    users = counts.select("_u", "user_id").distinct()
-    items = counts.select("_s", "song_id").distinct()
-    return (
-        recs.join(users, "_u")
-        .join(items, "_s")
-        .join(songs.select("song_id", "title"), "song_id", "left")
-        .select("user_id", F.col("rank").cast("int").alias("rank"), "song_id", "title", "score")
-    )
-

@@ -1,87 +1,61 @@
-"""Learned scores: labels and features against pandas, recommendations against brute-force scoring."""
+"""Churn risk: features and labels against pandas, and ranking of held-out listeners with a planted cause."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart import jobs
 from playmart.plans import models
+from playmart.schemas import LOG_ROW
 from tests.conftest import data_dir
 
 
 def test_churn_labels_and_counts_match_pandas(spark):
-    sf = data_dir("odd")
-    got = models.churn_features(jobs.listen_log(spark, sf)).toPandas().set_index("user_id")
+    sf = data_dir("sf0.01")
     log = pd.read_parquet(f"{sf}/listen_log.parquet")
+    cutoff = int(log.ts.max()) - 28 * models.DAY_MS
+    got = models.churn_features(jobs.listen_log(spark, sf), cutoff).toPandas().set_index("user_id")
     log = log[log.ts.notna() & log.userId.notna() & (log.userId != "")].drop_duplicates(["source_file", "line_no"])
-    first = log[log.page.isin(models.CHURN_PAGES)].groupby("userId").ts.min()
-    log = log.merge(first.rename("churn_ts"), left_on="userId", right_index=True, how="left")
-    before = log[log.churn_ts.isna() | (log.ts < log.churn_ts)]
-    assert set(got.index) == set(before.userId)
+    left = log.page.isin(models.CHURN_PAGES)
+    later = set(log[left & (log.ts >= cutoff)].userId)
+    before = log[log.ts < cutoff]
+    assert len(got) > 10 and set(got.index) <= set(before.userId)
     for uid, rows in before.groupby("userId"):
-        row = got.loc[uid]
-        assert row.churned == float(uid in first.index)
-        assert row.events == len(rows)
-        assert row.plays == (rows.page == "NextSong").sum()
-        assert row.thumbs_down == (rows.page == "Thumbs Down").sum()
-        assert row.sessions == rows.sessionId.nunique()
-
-
-def test_churn_scores_are_probabilities_learned_from_labels(spark):
-    sf = data_dir("sf0.01")
-    out = jobs.churn_risk(spark, sf)
-    rows = out.collect()
-    assert len({r.user_id for r in rows}) == len(rows)
+        last = rows[rows.ts == rows.ts.max()]
+        if len(last) == 1:
+            paying = last.level.iloc[0] == "paid" and last.page.iloc[0] not in models.CHURN_PAGES
+            assert (uid in got.index) == paying
+        if uid in got.index:
+            row = got.loc[uid]
+            assert row.churned == float(uid in later)
+            assert (row.events, row.plays) == (len(rows), (rows.page == "NextSong").sum())
+            assert (row.thumbs_down, row.sessions) == ((rows.page == "Thumbs Down").sum(), rows.sessionId.nunique())
+
+
+def test_churn_risk_finds_a_planted_cause_in_held_out_listeners(spark):
+    # Made-up log: listeners who meet many errors before the cut-off mostly cancel after it.
+    draw, rows = np.random.default_rng(5), []
+    for user in range(600):
+        errors = int(draw.integers(0, 12))
+        pages = ["NextSong"] * int(draw.integers(5, 40)) + ["Error"] * errors
+        rows += [(str(user), "paid", page, 1000 + i, user) for i, page in enumerate(pages)]
+        if draw.random() < (0.9 if errors > 6 else 0.1):
+            rows.append((str(user), "paid", "Cancellation Confirmation", 20_000, user))
+    log = spark.createDataFrame(rows, "userId string, level string, page string, ts long, sessionId long")
+    log = log.withColumn("source_file", F.lit("f")).withColumn("line_no", F.monotonically_increasing_id())
+    log = log.select(*[F.col(c) if c in log.columns else F.lit(None).cast(LOG_ROW[c].dataType).alias(c) for c in LOG_ROW.names])
+    features = models.churn_features(log, 10_000).withColumn("held", F.col("user_id").cast("int") % 3 == 0).cache()
+    scored = models.churn_model(features.where("NOT held")).transform(features.where("held"))
+    auc = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol="rawPrediction").evaluate(scored)
+    assert auc > 0.8
+
+
+def test_churn_risk_of_the_given_log(spark):
+    rows = jobs.churn_risk(spark, data_dir("sf0.01")).collect()
+    assert rows and len({r.user_id for r in rows}) == len(rows)
     assert all(0.0 <= r.churn_risk <= 1.0 for r in rows)
-    features = models.churn_features(jobs.listen_log(spark, sf))
-    fitted = models.churn_model(features).transform(features)
-    auc = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol="rawPrediction").evaluate(fitted)
-    assert auc > 0.5
-
-
-def test_recommendations_are_the_exact_top_unplayed(spark):
-    sf = data_dir("sf0.01")
-    facts = jobs.resolve_songplays(spark, sf)
-    counts = models.play_counts(facts).checkpoint(eager=True)
-    model = models.fit_recommender(counts)
-    k = 10
-    got = models.recommend_unplayed(model, counts, k).toPandas()
-    users = model.userFactors.toPandas()
-    items = model.itemFactors.toPandas()
-    u = np.stack(users.features.values)
-    v = np.stack(items.features.values)
-    scores = u @ v.T
-    played = counts.select("_u", "_s").toPandas().groupby("_u")._s.apply(set).to_dict()
-    for row, uid in enumerate(users.id):
-        order = np.argsort(-scores[row], kind="stable")
-        best = [int(items.id[j]) for j in order if int(items.id[j]) not in played.get(uid, set())][:k]
-        mine = got[got._u == uid].sort_values("rank")
-        assert list(mine["rank"]) == list(range(1, len(best) + 1))
-        assert set(mine._s) & played.get(uid, set()) == set()
-        want_scores = np.sort(scores[row][[list(items.id).index(s) for s in best]])[::-1]
-        assert np.allclose(np.sort(mine.score.values)[::-1], want_scores, atol=1e-4)
-
-
-def test_recommendations_beat_chance_on_held_out_plays(spark):
-    sf = data_dir("sf0.1")
-    facts = jobs.resolve_songplays(spark, sf)
-    pairs = facts.select("user_id", "song_id").distinct()
-    per_user = pairs.groupBy("user_id").count()
-    held = (
-        pairs.join(per_user.where("count >= 5"), "user_id")
-        .withColumn("_h", F.xxhash64("user_id", "song_id"))
-        .withColumn("_m", F.min("_h").over(Window.partitionBy("user_id")))
-        .where(F.col("_h") == F.col("_m"))
-        .select("user_id", "song_id")
-    )
-    train = facts.join(held, ["user_id", "song_id"], "left_anti")
-    songs = jobs.song_records(spark, sf).select("song_id", "title").distinct()
-    recs = models.song_recommendations(train, songs)
-    hits = recs.join(held, ["user_id", "song_id"]).count()
-    users = held.count()
-    catalogue = pairs.select("song_id").distinct().count()
-    assert hits / users > 5 * (10 / catalogue)
+    empty = jobs.listen_log(spark, data_dir("sf0.001")).limit(0)
+    assert models.churn_risk(empty).collect() == []
