@@ -142,6 +142,14 @@ def reload_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return etl.reload_log_files(wh, diagnostics.distinct_log_lines(again), again)
 
 
+def recover_unmatched_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add facts for plays that only case, accents, spaces or a second of length kept from matching."""
+    wh = _fresh_warehouse(spark, "recover")
+    log = listen_log(spark, sf_dir)
+    etl.run_etl(wh, song_records(spark, sf_dir), log)
+    return etl.recover_unmatched_plays(wh, log)
+
+
 def drop_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load some star tables next to an unrelated one, then drop the star tables."""
     wh = _fresh_warehouse(spark, "drop")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.timefuncs import epoch_ms_to_timestamp
 from playmart.operators import catalogue, dimensions, facts, plays, quality
+from playmart.operators.recovery import recover_plays
+from playmart.plans.activity import distinct_lines
+from playmart.plans.diagnostics import unmatched_plays
 from playmart.plans.warehouse import Change, Warehouse
 from playmart.schemas import FACT_COLUMNS, SONGPLAYS
 from playmart.session import stage
@@ -144,6 +147,28 @@ def reload_log_files(wh: Warehouse, corrected: DataFrame, files: DataFrame) -> D
     return wh.table("songplays")
 
 
+def recover_unmatched_plays(wh: Warehouse, log: DataFrame, max_seconds: float = 1.0) -> DataFrame:
+    """Add a fact for each play of the log that only its writing kept from matching; returns those plays.
+
+    Doing so again replaces the facts added before.
+    """
+    wh.prepare()
+    songs, artists = wh.table("songs"), wh.table("artists")
+    found = stage(recover_plays(unmatched_plays(log, songs, artists), songs, artists, max_seconds), "recovered")
+    line = ["source_file", "line_no"]
+    lines = distinct_lines(plays.valid_plays(log)).select(*plays.staged_columns(), *line).drop(*facts.MATCH_KEYS)
+    rows = found.select(*line, "song_id", "artist_id").join(lines, line).withColumnsRenamed(
+        {"ts": "start_time", "userId": "user_id", "sessionId": "session_id", "userAgent": "user_agent"}
+    )
+    numbered = facts.number_rows(
+        rows.select(*FACT_COLUMNS, "source_file"), [*FACT_COLUMNS, "source_file"], "songplay_id",
+        wh.last_fact_id({"recovered"}),
+    )
+    with wh.change() as change:
+        change.write("songplays", numbered.select(*SONGPLAYS.fieldNames(), "source_file"), "recovered")
+    return found
+
+
 def run_etl(wh: Warehouse, records: DataFrame, log: DataFrame) -> DataFrame:
     """The whole job: reset the warehouse, load songs, then logs, then report quality.
 
