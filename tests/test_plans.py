@@ -40,7 +40,7 @@ def test_no_python_no_cartesian_no_single_partition(spark, name):
 
 def test_time_window_reaches_the_scan(spark):
     plan = _plan(jobs.male_listeners_per_song(spark, data_dir("sf0.001")))
-    scan = [line for line in plan.splitlines() if "songplays" in line and "FileScan" in line][0]
+    scan = [line for line in plan.splitlines() if "start_time" in line and "FileScan" in line][0]
     pushed = scan.split("PushedFilters: ")[1]
     assert "GreaterThanOrEqual(start_time" in pushed and "LessThan(start_time" in pushed
     assert "ReadSchema: struct<start_time:timestamp_ntz,user_id:string,song_id:string>" in scan
