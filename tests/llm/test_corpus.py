@@ -230,6 +230,31 @@ def test_license_notices(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_license_texts_and_notices_inside_lines(spark):
+    def text(name: str, first: int = 0, last: int | None = None) -> str:
+        return " ".join((licenses.TEXTS / f"{name}.txt").read_text("utf-8").split()[first:last])
+
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
+    header += " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
+    header += " option) any later version."
+    held = {
+        "It came first. Released under the MIT License. And more words follow here.": {"MIT"},
+        f"Some words before. {text('MIT', 0, 68)} Some words after.": {"MIT"},
+        f"Some words before. {text('BSD-2-Clause')} Some words after.": {"BSD-2-Clause"},
+        f"Some words before. {text('BSD-3-Clause')} Some words after.": {"BSD-3-Clause"},
+        f"/* The tool.\n * {header[:70]}\n * {header[70:]}\n */ int main": {"GPL-3.0"},
+        f"Before. {text('GPL-2.0', 900, 1400)} After.": {"GPL-2.0"},
+        text("Apache-2.0"): {"Apache-2.0"},
+        "We say: this work is licensed under the GNU Lesser General Public License, version 3. So it is.": {"LGPL-3.0"},
+        "The license of the software is a matter of taste, without warranty of any kind.": set(),
+    }
+    table = spark.createDataFrame(list(enumerate(held)), "doc_id long, text string")
+    found = {i: set() for i in range(len(held))}
+    for r in licenses.scan_licenses(table).collect():
+        found[r["doc_id"]].add(r["license"])
+    assert list(found.values()) == list(held.values())
+
+
 def test_stored_tokens_round_trip(documents, empty, texts):
     from tokenizers import Tokenizer
 
