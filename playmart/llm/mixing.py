@@ -53,25 +53,26 @@ def targets(sizes: dict[str | None, int], weights: list[float], most: float) ->
 
 
 def mix_sources(
-    documents: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3, seed: int = 17
+    documents: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3, seed: int = 17, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """doc_id, size, source_size, target, copies and taken (words) for every document.
 
     ``weights`` go to the sources by code point, repeating. The driver holds one
-    number for each source, as the weights do.
+    number for each source, as the weights do. The columns named in ``carry``
+    come first in the result.
     """
-    rows = stage(documents.select("doc_id", "source", word_count().alias("size")), "counted")
+    rows = stage(documents.select(*carry, "doc_id", "source", word_count().alias("size")), "counted")
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     if not sizes:
         return rows.select(
-            "doc_id", "size", F.col("size").alias("source_size"), F.col("size").cast("double").alias("target"),
+            *carry, "doc_id", "size", F.col("size").alias("source_size"), F.col("size").cast("double").alias("target"),
             F.col("size").alias("copies"), F.col("size").alias("taken"),
         )
     unit = 1 << UNIT_BITS
     aims = targets(sizes, list(weights), most)
     plan = [(s, n, float(aims[s]), int(aims[s] / n * unit) if n else 0) for s, n in sizes.items()]
     plan = documents.sparkSession.createDataFrame(plan, "_source string, source_size long, target double, rate long")
-    placed = place(rows.withColumn("_tie", F.xxhash64("doc_id")), "source", ["size", "_tie", "doc_id"])
+    placed = place(rows.withColumn("_tie", F.xxhash64("doc_id")), "source", ["size", "_tie", "doc_id", *carry])
     offset = random.Random(seed).randrange(unit)
     # Only the sum's fraction matters; keeping it below one avoids any overflow.
     start = ((F.col("place") % unit) * (F.col("rate") % unit) + offset) % unit
@@ -79,12 +80,18 @@ def mix_sources(
     return (
         placed.join(plan, placed["source"].eqNullSafe(plan["_source"]))
         .withColumn("copies", copies)
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select(
+            *carry, "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+        )
     )
 
 
 def take_mix(documents: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3, seed: int = 17) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with its columns as they were."""
-    chosen = mix_sources(documents, weights, most, seed).where(F.col("copies") > 0)
-    chosen = chosen.select(F.col("doc_id").alias("_doc"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return documents.join(chosen, documents["doc_id"] == chosen["_doc"]).select(*[documents[c] for c in documents.columns])
+    """The mix itself: every row as often as it is taken, with its columns as they were.
+
+    Rows are told apart by a stored number, as ids can be repeated or null.
+    """
+    rows = stage(documents.withColumn("_number", F.monotonically_increasing_id()), "numbered")
+    chosen = mix_sources(rows, weights, most, seed, carry=("_number",)).where(F.col("copies") > 0)
+    chosen = chosen.select("_number", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return rows.join(chosen, "_number").select(*documents.columns)

@@ -287,7 +287,20 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_each(documents: DataFrame) -> DataFrame:
-    """One document of each component, that with the smallest doc_id, with its columns as they were."""
-    found = similar_documents(documents)
-    spare = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_spare")).distinct()
-    return documents.join(spare, documents["doc_id"] == spare["_spare"], "left_anti")
+    """One row of each component, that with the smallest doc_id, with its columns as they were.
+
+    Rows are told apart by a stored number, so repeated and null ids are judged
+    by their texts like all others. Of rows without words, one for each id stays.
+    """
+    rows = stage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("_row"), "component_id", (F.col("n_shingles") == 0).alias("blank"))
+    named = found.join(rows.select("_row", "doc_id"), "_row")
+    same = [
+        F.when(~F.col("blank"), F.col("component_id")).alias("component"),
+        F.when(F.col("blank"), F.col("doc_id")).alias("id"),
+        F.when(F.col("blank") & F.col("doc_id").isNull(), F.col("_row")).alias("row"),
+    ]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = named.groupBy(*same).agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*documents.columns)

@@ -186,6 +186,18 @@ def test_similarity_join_against_brute_force(documents, empty, texts):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_repeated_and_null_ids_are_single_rows(spark):
+    rng = random.Random(4)
+    a, b, c = (sentence(rng, 40) for _ in range(3))
+    rows = [(1, a), (1, a), (1, a), (2, a), (3, b), (None, b), (None, c), (None, c), (4, ""), (4, "")]
+    table = spark.createDataFrame([(i, t, "xx", "s", None) for i, t in rows], DOCUMENTS)
+    kept = [(r["doc_id"], r["text"]) for r in ngram_join.keep_one_each(table).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (3, b), (None, c), (4, "")], key=str)
+    # One source's target is its size, so each row is taken once.
+    taken = [(r["doc_id"], r["text"]) for r in mixing.take_mix(table.where("text <> ''")).collect()]
+    assert sorted(taken, key=str) == sorted(rows[:8], key=str)
+
+
 def test_url_rules_longest_wins(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
     wanted = {
