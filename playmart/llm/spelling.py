@@ -24,10 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.shared import ascii_lower
 from playmart.session import stage
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
@@ -44,8 +44,8 @@ def count_words(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[str] = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                held.update(LETTERS.findall(text.as_py()))
+            for text in pc.ascii_lower(batch["text"]).to_pylist():
+                held.update(LETTERS.findall(text or ""))
                 if len(held) > HELD_WORDS:
                     yield as_batch(held)
                     held = Counter()
@@ -55,8 +55,8 @@ def count_words(documents: DataFrame) -> DataFrame:
         counts = [pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())]
         return pa.RecordBatch.from_arrays(counts, names=["word", "n"])
 
-    texts = documents.where(F.col("text").isNotNull()).select(ascii_lower(F.col("text")).alias("text"))
-    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = documents.select("text").mapInArrow(count, "word string, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _blocks(words: DataFrame, parts: int) -> DataFrame:
