@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playmart.llm import (
     decontaminate,
     language_id,
+    language_model,
     licenses,
     mixing,
     ngram_join,
@@ -96,3 +97,12 @@ def tokenizer_path() -> str:
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode all documents into stored byte planes and read each document's ids back."""
     return token_store.read_tokens(token_store.write_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path()))
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each text is, by a language model learned from four fifths of the documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scores = language_model.score_documents(read_table(spark, sf_dir, "documents"), ~held_out)
+    return scores.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
