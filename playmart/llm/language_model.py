@@ -34,7 +34,7 @@ from xxhash import xxh3_64_intdigest
 from playmart.llm.shared import runs
 from playmart.session import stage
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: N-grams that one task counts.
 TASK_GRAMS = 2_000_000
 #: One in so many learned texts is held out from the counts while the weights are learned.
@@ -129,15 +129,15 @@ class Grams:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.learn = np.repeat(np.array(block["learn"], bool), self.lengths)
         words, codes = np.frombuffer(block["words"], np.uint64), np.frombuffer(block["codes"], np.int32)
-        place = np.arange(len(codes)) - np.repeat(self.starts, self.lengths)
+        place = np.arange(len(codes), dtype=np.int32) - np.repeat(self.starts.astype(np.int32), self.lengths)
         last = words[codes]
-        keys, self.at, gram = [words], [codes.astype(np.int64)], last
+        keys, self.at, gram = [words], [codes], last
         for n in range(2, order + 1):
-            gram = _mix(np.concatenate([[_STEP], gram[:-1]]) * _STEP + last)
+            gram = _mix(np.concatenate([last[:1], gram[:-1]]) * _STEP + last)
             whole = place >= n - 1
             # The lowest bit tells single words from longer n-grams.
             distinct, index = np.unique(gram[whole] & ~np.uint64(1), return_inverse=True)
-            at = np.full(len(codes), -1)
+            at = np.full(len(codes), -1, np.int32)
             at[whole] = index
             keys.append(distinct)
             self.at.append(at)
@@ -168,7 +168,8 @@ def count_grams(packed: DataFrame, order: int, tasks: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_pylist():
+            for at in range(batch.num_rows):
+                block = batch.slice(at, 1).to_pylist()[0]
                 grams = Grams(block, order, tasks)
                 keys, counts = grams.keys[grams.dealt], grams.counts()[grams.dealt]
                 cuts = np.concatenate([[0], np.cumsum(np.bincount(grams.task, minlength=tasks))])
