@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import (
+    alignment,
     decontaminate,
     language_id,
     language_model,
@@ -106,3 +107,10 @@ def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer meet those of a piece tokenizer in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.alignment_summary(read_table(spark, sf_dir, "documents"), *paths)
