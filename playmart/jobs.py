@@ -307,10 +307,8 @@ def upsert_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh.reset()
     for source in ["user_snapshot", "listen_log"]:
         rows = read_table(spark, sf_dir, source)
-        if source == "listen_log":
-            rows = dimensions.merge_log_users(wh.table("users"), rows)
         with wh.change() as change:
-            change.write("users", rows, "all")
+            etl.merge_users(wh, change, dimensions.log_users(rows) if source == "listen_log" else rows)
     return wh.table("users")
 
 

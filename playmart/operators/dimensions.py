@@ -90,13 +90,16 @@ def upsert_users(target: DataFrame, batch_users: DataFrame) -> DataFrame:
     )
 
 
+def log_users(log: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
+    """One row per user of a batch of log rows, files in ``order_cols`` order."""
+    file_col = "_file_order"
+    keyed = log.withColumn(file_col, F.struct(*[F.col(c) for c in order_cols or ["source_file"]]))
+    return fold_user_files(dedup_users(keyed, file_col=file_col), [file_col])
+
+
 def merge_log_users(target: DataFrame, log: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
     """The users upsert of a batch of log rows, files in ``order_cols`` order."""
-    order_cols = order_cols or ["source_file"]
-    file_col = "_file_order"
-    keyed = log.withColumn(file_col, F.struct(*[F.col(c) for c in order_cols]))
-    per_file = dedup_users(keyed, file_col=file_col)
-    return upsert_users(target, fold_user_files(per_file, [file_col]))
+    return upsert_users(target, log_users(log, order_cols))
 
 
 def time_rows(start_times: DataFrame) -> DataFrame:

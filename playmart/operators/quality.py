@@ -69,6 +69,16 @@ def unique_check(table: str, rows: DataFrame, key: str | None = None) -> DataFra
     )
 
 
+def dense_check(table: str, rows: DataFrame, key: str, after: int) -> DataFrame:
+    """(table_name, 'dense:<key>', 0 if the keys are after + 1 .. after + n, else 1), without moving any row."""
+    n, first, last = F.count(F.lit(1)), F.min(key), F.max(key)
+    total = F.sum(F.col(key).cast("decimal(38,0)"))
+    dense = (first == after + 1) & (last == after + n) & (2 * total == (first + last) * n)
+    return rows.agg(F.when((n == 0) | dense, 0).otherwise(1).cast("long").alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit(f"dense:{key}").alias("check_name"), "violations"
+    )
+
+
 def violations_of(checks: DataFrame) -> list[tuple[str, str, int]]:
     """The failing checks; the check table is tiny (one row per check)."""
     return [(r.table_name, r.check_name, r.violations) for r in checks.where("violations > 0").collect()]

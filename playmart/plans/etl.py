@@ -3,12 +3,14 @@
 The catalogue load fills ``songs`` and ``artists``; the log load fills
 ``time``, ``users`` and ``songplays``; ``run_etl`` rebuilds all five from
 empty tables and reports the three quality counts. Each load checks what it
-writes, becomes visible as a whole, and is safe to repeat: dimension merges
+writes and is safe to repeat: dimension merges
 insert only unseen keys, and facts replace those of the same load.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,14 @@ from playmart.schemas import FACT_COLUMNS, SONGPLAYS
 from playmart.session import stage
 from playmart.sources import json_files, raw_json
 
+#: What a load reads of each play.
+PLAY_COLUMNS = [
+    "source_file", "page", "ts", "userId", "firstName", "lastName", "gender", "level", "sessionId", "location",
+    "userAgent", "song", "artist", "length",
+]
+#: The users are stored in so many buckets by hash, for good.
+USER_BUCKETS = 32
+
 
 def load_song_catalogue(
     wh: Warehouse,
@@ -69,22 +79,30 @@ def _write_time(wh: Warehouse, change: Change, valid: DataFrame) -> None:
     change.write("time", dimensions.time_rows(fresh), stored=stored)
 
 
+def merge_users(wh: Warehouse, change: Change, batch: DataFrame) -> None:
+    """Upsert one row per user into the stored users, rewriting only the hash buckets they fall into."""
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("string").alias("slice")
+    batch = change.stage(batch)
+    touched = [row.slice for row in batch.select(bucket).distinct().collect()]
+    if touched:
+        merged = dimensions.upsert_users(wh.table("users", touched), batch)
+        change.write_slices("users", merged.select("*", bucket), touched)
+
+
 def _write_plays(
-    wh: Warehouse, change: Change, log: DataFrame, slot: str, after: int, file_order: list[str] | None, buckets: int | None
+    wh: Warehouse, change: Change, log: DataFrame, part: str, after: int, file_order: list[str] | None, buckets: int | None
 ) -> None:
     """Write a batch's rejects, start times, users and facts; fact ids follow ``after``."""
-    change.write("rejected_plays", plays.rejected_plays(log), slot)
-    # The valid plays feed three writes. They are not cached: each write reads
-    # only the columns it needs, which at scale costs less than spilling every
-    # column of the plays to local disks.
-    valid = plays.valid_plays(log)
+    change.write("rejected_plays", plays.rejected_plays(log), part)
+    used = [name for name in PLAY_COLUMNS if name not in (file_order or [])]
+    valid = change.stage(plays.valid_plays(log).select(*used, *(file_order or [])))
     _write_time(wh, change, valid)
-    change.write("users", dimensions.merge_log_users(wh.table("users"), valid, file_order), "all")
+    merge_users(wh, change, dimensions.log_users(valid, file_order))
     staged = plays.staged_plays(valid, keep=["source_file"])
-    resolved = change.stage(facts.resolve_songplays(staged, wh.table("songs"), wh.table("artists"), keep=["source_file"]))
+    resolved = facts.resolve_songplays(staged, wh.table("songs"), wh.table("artists"), keep=["source_file"])
     # The file stays with its facts, so that a corrected file can replace them.
-    numbered = facts.number_rows(resolved, [*FACT_COLUMNS, "source_file"], "songplay_id", after, buckets)
-    change.write("songplays", numbered.select(*SONGPLAYS.fieldNames(), "source_file"), slot)
+    numbered = facts.number_rows(change.stage(resolved), [*FACT_COLUMNS, "source_file"], "songplay_id", after, buckets)
+    change.write("songplays", numbered.select(*SONGPLAYS.fieldNames(), "source_file"), part, after=after)
 
 
 def load_listen_logs(
@@ -103,11 +121,11 @@ def load_listen_logs(
     loads. ``quarantined`` holds lines that did not parse, to keep in the same step.
     """
     wh.prepare()
-    slot = wh.new_slot() if load_id is None else str(load_id)
+    part = uuid.uuid4().hex if load_id is None else str(load_id)
     with wh.change() as change:
         if quarantined is not None:
-            change.write("quarantined_log_lines", quarantined, slot)
-        _write_plays(wh, change, log, slot, wh.last_fact_id({slot}), file_order, fact_buckets)
+            change.write("quarantined_log_lines", quarantined, part)
+        _write_plays(wh, change, log, part, wh.last_fact_id(part), file_order, fact_buckets)
     return wh.table("songplays")
 
 
@@ -119,7 +137,7 @@ def load_json_files(wh: Warehouse, root: str) -> DataFrame:
     matched against all of them. What does not parse is kept aside with its reason.
     """
     wh.prepare()
-    load_id = wh.new_slot()
+    load_id = uuid.uuid4().hex
     records, bad_files = raw_json.scan_song_json(json_files.read_song_files(wh.spark, root))
     load_song_catalogue(wh, records, load_id, quarantined=bad_files)
     events, bad_lines = raw_json.scan_log_jsonl(json_files.read_log_files(wh.spark, root))
@@ -135,15 +153,13 @@ def reload_log_files(wh: Warehouse, corrected: DataFrame, files: DataFrame) -> D
     """
     wh.prepare()
     files = files.select("source_file").distinct()
-    last = wh.last_fact_id()
+    stored, last = wh.facts_by_slice(), wh.last_fact_id()
+    touched = [row.slice for row in stored.join(files, "source_file", "left_semi").select("slice").distinct().collect()]
     with wh.change() as change:
-        for slot, part in list(wh.tables["songplays"].items()):
-            held = wh.spark.read.parquet(part.path)
-            if held.join(files, "source_file", "left_semi").isEmpty():
-                continue
-            kept = held.join(files, "source_file", "left_anti")
-            change.write("songplays", kept.select(*held.columns), slot)
-        _write_plays(wh, change, corrected, wh.new_slot(), last, None, None)
+        if touched:
+            kept = stored.where(F.col("slice").isin(touched)).join(files, "source_file", "left_anti")
+            change.write_slices("songplays", kept.select(*stored.columns), touched)
+        _write_plays(wh, change, corrected, uuid.uuid4().hex, last, None, None)
     return wh.table("songplays")
 
 
@@ -160,12 +176,11 @@ def recover_unmatched_plays(wh: Warehouse, log: DataFrame, max_seconds: float =
     rows = found.select(*line, "song_id", "artist_id").join(lines, line).withColumnsRenamed(
         {"ts": "start_time", "userId": "user_id", "sessionId": "session_id", "userAgent": "user_agent"}
     )
-    numbered = facts.number_rows(
-        rows.select(*FACT_COLUMNS, "source_file"), [*FACT_COLUMNS, "source_file"], "songplay_id",
-        wh.last_fact_id({"recovered"}),
-    )
+    after = wh.last_fact_id("recovered")
+    columns = [*FACT_COLUMNS, "source_file"]
+    numbered = facts.number_rows(rows.select(*columns), columns, "songplay_id", after)
     with wh.change() as change:
-        change.write("songplays", numbered.select(*SONGPLAYS.fieldNames(), "source_file"), "recovered")
+        change.write("songplays", numbered.select(*SONGPLAYS.fieldNames(), "source_file"), "recovered", after=after)
     return found
 
 

@@ -1,20 +1,19 @@
 """Restartable incremental loads of arriving files into the star warehouse.
 
 Each micro-batch is loaded by the batch loaders of ``playmart.plans.etl``, under
-a load id made of the stream's name and the batch's number. A batch becomes
-visible as a whole; one that stopped half-way left nothing, and one that was
-written but not yet recorded by Spark replaces its own facts when it is replayed.
+a load id made of the stream's name and the batch's number. A batch that stopped
+half-way, or that Spark had not yet recorded, is replayed and replaces its own facts.
 The stream's progress lies inside the warehouse, so any later process resumes it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.plans import etl
 from playmart.plans.warehouse import Warehouse
+from playmart.session import stage
 from playmart.sources import raw_json
 from playmart.streaming import landing
 
@@ -34,14 +33,8 @@ def start_log_load(
     wh.prepare()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch is bounded by the trigger, and every read of it parses
-        # the JSON again, so its parsed events are kept for the writes.
         events, bad = raw_json.scan_log_jsonl(batch, carry=["arrived_at"])
-        events = events.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            etl.load_listen_logs(wh, events, f"{name}-{batch_id}", TAKEN_ORDER, quarantined=bad)
-        finally:
-            events.unpersist()
+        etl.load_listen_logs(wh, stage(events, "log-events"), f"{name}-{batch_id}", TAKEN_ORDER, quarantined=bad)
 
     return (
         landing.log_lines(wh.spark, landing_dir, max_files_per_trigger)

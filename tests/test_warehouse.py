@@ -123,7 +123,7 @@ def test_repeated_loads_keep_fact_ids_unique(spark):
     old, new = log.where(F.col("source_file") < jobs.LOG_SPLIT), log.where(F.col("source_file") >= jobs.LOG_SPLIT)
     etl.load_listen_logs(wh, old, load_id=1)
     etl.load_listen_logs(wh, new, load_id=2)
-    second = {r for r in _rows(wh.table("songplays")) if r[0] > wh.last_fact_id({"2"})}
+    second = {r for r in _rows(wh.table("songplays")) if r[0] > wh.last_fact_id("2")}
     etl.load_listen_logs(wh, log, load_id=1)
     rows = _rows(wh.table("songplays"))
     assert len({r[0] for r in rows}) == len(rows) and second < set(rows)
