@@ -150,6 +150,18 @@ def recover_unmatched_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
     return etl.recover_unmatched_plays(wh, log)
 
 
+LATE_FILES = "song_data/H/"
+
+
+def backfill_songplays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the log before the song files below ``LATE_FILES``, then those; returns the facts they add."""
+    wh = _fresh_warehouse(spark, "backfill")
+    records, log = song_records(spark, sf_dir), listen_log(spark, sf_dir)
+    late = F.col("source_file").startswith(LATE_FILES)
+    etl.run_etl(wh, records.where(~late), log)
+    return etl.backfill_songplays(wh, log, records.where(late))
+
+
 def drop_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load some star tables next to an unrelated one, then drop the star tables."""
     wh = _fresh_warehouse(spark, "drop")
@@ -426,6 +438,17 @@ def co_listened_song_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.co_listened_song_pairs(_star(spark, sf_dir)["songplays"])
 
 
+def artist_payouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly payout per artist, each paying listener's fee divided by what that listener played."""
+    t = _star(spark, sf_dir)
+    return analytics.artist_payouts(t["songplays"], t["songs"], t["artists"])
+
+
+def song_reactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Thumbs and playlist adds of each song, credited to the song playing at that moment."""
+    return activity.song_reactions(listen_log(spark, sf_dir))
+
+
 def daily_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily logged-in and paying listeners and plays, from the raw log."""
     return activity.daily_active_users(listen_log(spark, sf_dir))
@@ -507,14 +530,14 @@ def load_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scan_log_jsonl(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Raw log lines parsed into typed events (bad lines are left out)."""
-    events, _ = raw_json.scan_log_jsonl(read_table(spark, sf_dir, "log_inbox"))
+    """Raw log lines parsed into typed events; bad lines are kept beside them, below ``quarantined=true``."""
+    events, _ = raw_json.scan_log_jsonl(read_table(spark, sf_dir, "log_inbox"), store=scratch(spark, "log_scan"))
     return events
 
 
 def scan_song_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Raw song files parsed into typed song records (bad files are left out)."""
-    records, _ = raw_json.scan_song_json(read_table(spark, sf_dir, "song_inbox"))
+    """Raw song files parsed into typed song records; bad files are kept beside them, below ``quarantined=true``."""
+    records, _ = raw_json.scan_song_json(read_table(spark, sf_dir, "song_inbox"), store=scratch(spark, "song_scan"))
     return records
 
 

@@ -298,3 +298,49 @@ r AS (SELECT t, sum(d) OVER (ORDER BY t) AS n FROM g)
 SELECT CAST(epoch_ms(t) AS DATE) AS play_date, CAST(max(n) AS BIGINT) AS peak_plays,
        epoch_ms(arg_min(t, (-n, t))) AS peak_at
 FROM r WHERE n > 0 GROUP BY 1"""
+
+
+REACTIONS = {"thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "playlist_adds": "Add to Playlist"}
+
+
+def song_reactions(log: DataFrame) -> DataFrame:
+    """Per song and artist as logged: plays, and the thumbs and playlist adds given while it was playing.
+
+    The log records reactions without a song. Each belongs to the play that
+    comes last before it in its session, by the session's own numbering.
+    """
+    session = ["userId", "sessionId"]
+    known = F.col("userId").isNotNull() & F.col("sessionId").isNotNull() & F.col("ts").isNotNull()
+    events = log.where(known & F.col("page").isin("NextSong", *REACTIONS.values())).drop("source_file", "line_no").distinct()
+    plays = events.where(F.col("page") == "NextSong")
+    order = [-F.col("ts"), F.col("song").isNull(), F.col("song"), F.col("artist").isNull(), F.col("artist")]
+    best = F.min(F.struct(*[o.alias(f"_{i}") for i, o in enumerate(order)])).alias("best")
+    heard = plays.groupBy(*session, "itemInSession").agg(best).select(
+        *session, "itemInSession", F.lit(None).cast("string").alias("page"),
+        F.struct(F.col("best._2").alias("song"), F.col("best._4").alias("artist")).alias("play"),
+    )
+    reactions = events.where(F.col("page") != "NextSong").select(*session, "itemInSession", "page")
+    both = heard.unionByName(reactions, allowMissingColumns=True)
+    earlier = Window.partitionBy(*session).orderBy("itemInSession").rangeBetween(Window.unboundedPreceding, -1)
+    given = both.withColumn("play", F.last("play", ignorenulls=True).over(earlier))
+    given = given.where(F.col("page").isNotNull() & F.col("play").isNotNull()).select("play.song", "play.artist", "page")
+    return plays.select("song", "artist", "page").unionByName(given).groupBy("song", "artist").agg(
+        *[F.count_if(F.col("page") == page).cast("long").alias(name) for name, page in {"plays": "NextSong", **REACTIONS}.items()]
+    )
+
+
+SONG_REACTIONS_SQL = """
+WITH e AS (SELECT DISTINCT * EXCLUDE (source_file, line_no) FROM listen_log
+           WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND ts IS NOT NULL),
+r AS (SELECT row_number() OVER () AS id, * FROM e WHERE page IN ('Thumbs Up', 'Thumbs Down', 'Add to Playlist')),
+m AS (SELECT r.id, r.page, p.song, p.artist,
+             row_number() OVER (PARTITION BY r.id ORDER BY p.itemInSession DESC, p.ts DESC,
+                                p.song NULLS LAST, p.artist NULLS LAST) AS n
+      FROM r JOIN e p ON p.page = 'NextSong' AND p.userId = r.userId AND p.sessionId = r.sessionId
+                     AND p.itemInSession < r.itemInSession),
+a AS (SELECT song, artist, page FROM e WHERE page = 'NextSong' UNION ALL SELECT song, artist, page FROM m WHERE n = 1)
+SELECT song, artist, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(*) FILTER (WHERE page = 'Thumbs Up') AS thumbs_up,
+       count(*) FILTER (WHERE page = 'Thumbs Down') AS thumbs_down,
+       count(*) FILTER (WHERE page = 'Add to Playlist') AS playlist_adds
+FROM a GROUP BY song, artist"""

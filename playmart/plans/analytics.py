@@ -246,3 +246,33 @@ SELECT a.song_id AS song_a, b.song_id AS song_b, count(*) AS sessions
 FROM ss a JOIN ss b ON a.user_id = b.user_id AND a.session_id = b.session_id AND a.song_id < b.song_id
 GROUP BY 1, 2 HAVING count(*) >= 2"""
 )
+
+
+def artist_payouts(songplays: DataFrame, songs: DataFrame, artists: DataFrame, fee: float = 10.0) -> DataFrame:
+    """Monthly payout per artist: each paying listener's fee, divided by that listener's own plays.
+
+    A fact stored once for each of several matching artists is one play, and
+    pays the artist that the catalogue gives for its song.
+    """
+    paid = songplays.where(F.col("level") == "paid").select("user_id", "session_id", "start_time", "song_id").distinct()
+    month = F.trunc(F.to_date("start_time"), "month").alias("month")
+    heard = paid.join(songs.select("song_id", "artist_id"), "song_id").select(month, "user_id", "artist_id")
+    heard = heard.groupBy("month", "user_id", "artist_id").agg(_count().alias("plays"))
+    share = F.col("plays") / F.sum("plays").over(Window.partitionBy("month", "user_id"))
+    paid_out = heard.withColumn("share", share).groupBy("month", "artist_id").agg(
+        _count().cast("long").alias("listeners"), F.sum("plays").alias("plays"), (fee * F.sum("share")).alias("payout")
+    )
+    return paid_out.join(artists.select("artist_id", "name"), "artist_id", "left").select(
+        "month", "artist_id", "name", "listeners", "plays", "payout"
+    )
+
+
+ARTIST_PAYOUTS_SQL = on_star(
+    """, paid AS (SELECT DISTINCT user_id, session_id, start_time, song_id FROM facts WHERE level = 'paid'),
+heard AS (SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, p.user_id, s.artist_id
+          FROM paid p JOIN songs s USING (song_id)),
+parts AS (SELECT *, 10.0 / count(*) OVER (PARTITION BY month, user_id) AS part FROM heard)
+SELECT month, artist_id, any_value(a.name) AS name, count(DISTINCT user_id) AS listeners, count(*) AS plays,
+       CAST(sum(part) AS DOUBLE) AS payout
+FROM parts LEFT JOIN artists a USING (artist_id) GROUP BY month, artist_id"""
+)

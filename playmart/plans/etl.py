@@ -21,7 +21,7 @@ from playmart.plans.activity import distinct_lines
 from playmart.plans.diagnostics import unmatched_plays
 from playmart.plans.warehouse import Change, Warehouse
 from playmart.schemas import FACT_COLUMNS, SONGPLAYS
-from playmart.session import stage
+from playmart.session import stage, staging_path
 from playmart.sources import json_files, raw_json
 
 #: What a load reads of each play.
@@ -138,10 +138,14 @@ def load_json_files(wh: Warehouse, root: str) -> DataFrame:
     """
     wh.prepare()
     load_id = uuid.uuid4().hex
-    records, bad_files = raw_json.scan_song_json(json_files.read_song_files(wh.spark, root))
+    records, bad_files = raw_json.scan_song_json(
+        json_files.read_song_files(wh.spark, root), store=staging_path(wh.spark, "song-records")
+    )
     load_song_catalogue(wh, records, load_id, quarantined=bad_files)
-    events, bad_lines = raw_json.scan_log_jsonl(json_files.read_log_files(wh.spark, root))
-    return load_listen_logs(wh, stage(events, "log-events"), load_id, quarantined=bad_lines)
+    events, bad_lines = raw_json.scan_log_jsonl(
+        json_files.read_log_files(wh.spark, root), store=staging_path(wh.spark, "log-events")
+    )
+    return load_listen_logs(wh, events, load_id, quarantined=bad_lines)
 
 
 def reload_log_files(wh: Warehouse, corrected: DataFrame, files: DataFrame) -> DataFrame:
@@ -163,6 +167,32 @@ def reload_log_files(wh: Warehouse, corrected: DataFrame, files: DataFrame) -> D
     return wh.table("songplays")
 
 
+def backfill_songplays(wh: Warehouse, log: DataFrame, late_records: DataFrame) -> DataFrame:
+    """Merge song files that came after the logs, and add the facts that only they allow; returns those.
+
+    A new fact has a new song or a new artist, so only these are matched again.
+    Doing so once more finds nothing new and adds nothing.
+    """
+    wh.prepare()
+    songs, artists = wh.table("songs"), wh.table("artists")
+    part, keep = uuid.uuid4().hex, ["source_file"]
+    with wh.change() as change:
+        new_songs = change.stage(catalogue.insert_if_absent(songs, catalogue.build_songs(late_records), "song_id"))
+        new_artists = change.stage(
+            catalogue.insert_if_absent(artists, catalogue.build_artists(late_records), "artist_id")
+        )
+        change.write("rejected_songs", catalogue.rejected_songs(late_records), part)
+        change.write("songs", new_songs, stored=songs)
+        change.write("artists", new_artists, stored=artists)
+        staged = change.stage(plays.staged_plays(log, keep))
+        found = facts.resolve_songplays(staged, new_songs, artists.unionByName(new_artists), keep)
+        found = found.unionByName(facts.resolve_songplays(staged, songs, new_artists, keep))
+        after = wh.last_fact_id()
+        numbered = facts.number_rows(found, [*FACT_COLUMNS, *keep], "songplay_id", after)
+        change.write("songplays", numbered.select(*SONGPLAYS.fieldNames(), *keep), part, after=after)
+    return wh.table("songplays", [part])
+
+
 def recover_unmatched_plays(wh: Warehouse, log: DataFrame, max_seconds: float = 1.0) -> DataFrame:
     """Add a fact for each play of the log that only its writing kept from matching; returns those plays.
 

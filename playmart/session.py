@@ -46,6 +46,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def staging_path(spark: SparkSession, name: str) -> str:
+    """A new folder path on shared storage for rows written once and read again."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/staged/{name}-{uuid.uuid4().hex}"
+
+
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Write rows once to a new folder on shared storage and return them read back.
 
@@ -53,6 +58,6 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     lost executor costs only its own tasks.
     """
     spark = rows.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/staged/{name}-{uuid.uuid4().hex}"
+    path = staging_path(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

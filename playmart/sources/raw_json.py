@@ -134,14 +134,23 @@ def blank(text: str) -> Column:
     return F.col(text).rlike(r"^\s*$")
 
 
-def _split(parsed: DataFrame, good: list[Column], bad: list[Column]) -> tuple[DataFrame, DataFrame]:
+def _split(parsed: DataFrame, good: list[Column], bad: list[Column], store: str | None) -> tuple[DataFrame, DataFrame]:
     """Good rows (null reason) and quarantined rows of a parse, as two DataFrames.
 
-    Each side is a generator over a zero- or one-element array rather than a
-    filter: a filter on ``reason`` would be pushed below the parse and would
-    inline the parse into its condition once per field reference.
+    With a folder to ``store`` them in, all rows are parsed once and written
+    there, the quarantined ones below ``quarantined=true``. Without one, each side is
+    a generator over a zero- or one-element array rather than a filter: a filter
+    on ``reason`` would be pushed below the parse and would inline the parse into
+    its condition once per field reference.
     """
     ok = F.col("reason").isNull()
+    if store:
+        names = [parsed.select(*side).columns for side in (good, bad)]
+        text = [F.when(~ok, F.col(c)).alias(c) for c in names[1] if c not in names[0]]
+        rows = parsed.select(*good, *text, (~ok).alias("quarantined"))
+        rows.write.partitionBy("quarantined").parquet(store)
+        held = parsed.sparkSession.read.schema(rows.schema).parquet(store)
+        return held.where("not quarantined").select(*names[0]), held.where("quarantined").select(*names[1])
     empty_good = F.array().cast(f"array<struct<{_struct_ddl(parsed, good)}>>")
     empty_bad = F.array().cast(f"array<struct<{_struct_ddl(parsed, bad)}>>")
     goods = parsed.select(F.inline(F.when(ok, F.array(F.struct(*good))).otherwise(empty_good)))
@@ -154,13 +163,13 @@ def _struct_ddl(df: DataFrame, cols: list[Column]) -> str:
     return ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def scan_log_jsonl(inbox: DataFrame, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def scan_log_jsonl(inbox: DataFrame, carry: list[str] | None = None, store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Log inbox lines to (events, quarantine).
 
     Blank lines give nothing. Events carry source_file, line_no and the log
     fields in the log schema's types, plus any ``carry`` columns of the inbox
     (such as arrived_at); quarantine rows carry source_file, line_no, the line
-    and the reason.
+    and the reason. Both are kept in the folder ``store``, if one is given.
     """
     carry = carry or []
     lines = inbox.where(~blank("line"))
@@ -169,17 +178,17 @@ def scan_log_jsonl(inbox: DataFrame, carry: list[str] | None = None) -> tuple[Da
     good += [F.col(f.name).cast(f.dataType).alias(f.name) for f in LOG_FIELDS]
     good += [F.col(c) for c in carry]
     bad = [F.col(c) for c in ["source_file", "line_no", "line", "reason"]]
-    return _split(parsed, good, bad)
+    return _split(parsed, good, bad, store)
 
 
-def scan_song_json(inbox: DataFrame, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Song inbox bodies to (song records, quarantine), one object per file."""
+def scan_song_json(inbox: DataFrame, carry: list[str] | None = None, store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Song inbox bodies to (song records, quarantine), one object per file; see ``scan_log_jsonl``."""
     carry = carry or []
     parsed = parse_objects(inbox, "body", SONG_KINDS, ["source_file", "body", *carry])
     good = [F.col("source_file")] + [F.col(f.name).cast(f.dataType).alias(f.name) for f in SONG_FIELDS]
     good += [F.col(c) for c in carry]
     bad = [F.col(c) for c in ["source_file", *carry, "body", "reason"]]
-    return _split(parsed, good, bad)
+    return _split(parsed, good, bad, store)
 
 
 def scan_json_tree(song_inbox: DataFrame, log_inbox: DataFrame) -> DataFrame:

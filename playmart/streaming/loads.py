@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.plans import etl
 from playmart.plans.warehouse import Warehouse
-from playmart.session import stage
+from playmart.session import staging_path
 from playmart.sources import raw_json
 from playmart.streaming import landing
 
@@ -33,8 +33,8 @@ def start_log_load(
     wh.prepare()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        events, bad = raw_json.scan_log_jsonl(batch, carry=["arrived_at"])
-        etl.load_listen_logs(wh, stage(events, "log-events"), f"{name}-{batch_id}", TAKEN_ORDER, quarantined=bad)
+        events, bad = raw_json.scan_log_jsonl(batch, ["arrived_at"], staging_path(wh.spark, "log-events"))
+        etl.load_listen_logs(wh, events, f"{name}-{batch_id}", TAKEN_ORDER, quarantined=bad)
 
     return (
         landing.log_lines(wh.spark, landing_dir, max_files_per_trigger)
@@ -56,7 +56,7 @@ def start_song_load(
     wh.prepare()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        records, bad = raw_json.scan_song_json(batch, carry=["arrived_at"])
+        records, bad = raw_json.scan_song_json(batch, ["arrived_at"], staging_path(wh.spark, "song-records"))
         etl.load_song_catalogue(wh, records, f"{name}-{batch_id}", TAKEN_ORDER, quarantined=bad)
 
     return (

@@ -22,6 +22,8 @@ CASES = {
     "plays_by_weekday": (jobs.plays_by_weekday, analytics.PLAYS_BY_WEEKDAY_SQL),
     "top_songs_per_day": (jobs.top_songs_per_day, analytics.TOP_SONGS_PER_DAY_SQL),
     "top_artists_by_listeners": (jobs.top_artists_by_listeners, analytics.TOP_ARTISTS_BY_LISTENERS_SQL),
+    "artist_payouts": (jobs.artist_payouts, analytics.ARTIST_PAYOUTS_SQL),
+    "song_reactions": (jobs.song_reactions, activity.SONG_REACTIONS_SQL),
     "plays_by_location": (jobs.plays_by_location, analytics.PLAYS_BY_LOCATION_SQL),
     "song_play_counts": (jobs.song_play_counts, analytics.SONG_PLAY_COUNTS_SQL),
     "peak_concurrent_plays": (jobs.peak_concurrent_plays, activity.PEAK_CONCURRENT_PLAYS_SQL),

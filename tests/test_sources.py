@@ -176,3 +176,16 @@ def test_tsv_keeps_backslashes(spark, tmp_path):
     texts = ["\\N", "\\\\N", "\\", None, "", "a\\N", "\\\t"]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     assert [r["text"] for r in tsv.tsv_roundtrip(rows, str(tmp_path / "t")).orderBy("id").collect()] == texts
+
+
+def test_scans_keep_what_does_not_parse(spark):
+    sf = data_dir("odd")
+    for job, bad, text in [
+        (jobs.scan_log_jsonl, jobs.quarantined_log_lines, "line"),
+        (jobs.scan_song_json, jobs.quarantined_song_files, "body"),
+    ]:
+        found = job(spark, sf)
+        folder = found.inputFiles()[0].split("/quarantined=")[0]
+        stored = spark.read.parquet(f"{folder}/quarantined=true").select("source_file", text, "reason")
+        want = bad(spark, sf).select("source_file", text, "reason")
+        assert want.count() > 0 and stored.exceptAll(want).isEmpty() and want.exceptAll(stored).isEmpty()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart import jobs
 from playmart.operators import catalogue, dimensions, facts, quality
-from playmart.plans import activity, etl
+from playmart.plans import activity, analytics, etl
 from playmart.plans.warehouse import Warehouse
 from playmart.schemas import FACT_COLUMNS, STAR_TABLES
 from playmart.streaming import loads
@@ -196,6 +196,57 @@ def test_another_process_opens_the_warehouse_and_its_streams(spark, tmp_path):
     assert tables[0] == tables[1] and tables[0]["songplays"]
 
 
+def test_one_user_rewrites_one_bucket(spark):
+    wh = _wh(spark, "bucket")
+    wh.prepare()
+    users = spark.range(500).selectExpr("cast(id as string) user_id", "'a' first_name", "'b' last_name", "'F' gender", "'free' level")
+    with wh.change() as change:
+        etl.merge_users(wh, change, users)
+    before = wh.slices("users")
+    one = users.where("user_id = '7'").withColumns({"level": F.lit("paid"), "gender": F.lit("M")})
+    with wh.change() as change:
+        etl.merge_users(wh, change, one)
+    assert sum(path != before[part] for part, path in wh.slices("users").items()) == 1
+    with pytest.raises(KeyError), wh.change() as change:
+        etl.merge_users(wh, change, users.withColumn("level", F.lit("lost")))
+        raise KeyError("the load stops before its end")
+    found = {r.user_id: (r.gender, r.level) for r in wh.table("users").collect()}
+    assert found == {str(i): ("F", "paid" if i == 7 else "free") for i in range(500)}
+    assert spark.table(wh.qualified("users")).count() == 500
+
+
+def test_late_song_files_add_the_facts_they_allow(spark):
+    sf = data_dir("sf0.001")
+    records, log = jobs.song_records(spark, sf), jobs.listen_log(spark, sf)
+    late = F.col("source_file") > "song_data/M"
+    wh, whole = _wh(spark, "late"), _wh(spark, "all")
+    etl.run_etl(wh, records.where(~late), log)
+    before = _rows(wh.table("songplays"))
+    added = _rows(etl.backfill_songplays(wh, log, records.where(late)))
+    after = _rows(wh.table("songplays"))
+    etl.load_song_catalogue(whole, records.where(~late))
+    etl.load_song_catalogue(whole, records.where(late))
+    etl.load_listen_logs(whole, log)
+    assert added and sorted(before + added) == after
+    assert min(r[0] for r in added) > max(r[0] for r in before)
+    assert sorted(r[1:] for r in after) == sorted(r[1:] for r in _rows(whole.table("songplays")))
+    assert etl.backfill_songplays(wh, log, records.where(late)).count() == 0
+
+
+def test_facts_keep_their_level_and_unknown_songs(spark):
+    """Made-up facts: one of a song that is not stored, one of a listener who has changed level since."""
+    t = {name: spark.createDataFrame([], schema) for name, schema in STAR_TABLES.items()}
+    facts_ = spark.createDataFrame(
+        [(1, None, "u1", "free", "s1", "a1", "9", "x", "y"), (2, None, "u2", "paid", "s9", "a1", "9", "x", "y")],
+        STAR_TABLES["songplays"],
+    )
+    songs = spark.createDataFrame([("s1", "Tune", "a1", 1999, 200.5)], t["songs"].schema)
+    users = spark.createDataFrame([("u1", "Ada", "B", "F", "paid")], t["users"].schema)
+    rows = {r.songplay_id: r for r in analytics.join_star(facts_, songs, users).collect()}
+    assert (rows[1].level, rows[1].user_level, rows[1].title, rows[1].year) == ("free", "paid", "Tune", 1999)
+    assert (rows[2].level, rows[2].user_level, rows[2].title, rows[2].first_name) == ("paid", None, None, None)
+
+
 def test_dense_ids_do_not_depend_on_buckets(spark):
     sf = data_dir("sf0.001")
     fr = jobs.resolve_songplays(spark, sf)
