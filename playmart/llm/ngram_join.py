@@ -9,13 +9,15 @@ when their sets' Jaccard similarity is 0.8 or more. Shingles are compared by
    its shingles. A shingle that only one of two sets has changes one cell, so
    the number of unequal cells is never above the symmetric difference, which a
    link bounds by the sizes. By the pigeonhole principle two linked sets then
-   share one of their first cells, in an order that puts full cells first. The
-   number of cells depends on the larger set's size band.
+   share one of their first cells, in any order of the cells. Here those come
+   first that are rare in the corpus, by a table of counts of fixed size, so that
+   documents with only a common passage between them don't meet. The number of
+   cells depends on the larger set's size band.
 3. Classes that share such a cell form a group. In each group, all members are
    compared with one of them, first by a 1,024-bit parity sketch, whose Hamming
    distance is another such bound, then by their texts.
-4. Members that are still unconnected are compared among themselves, nearest
-   sketches first, until no pair is left that could be a link.
+4. Members outside the group's largest component are compared with all others,
+   nearest sketches first, until no pair is left that could be a link.
 
 Groups are dealt out in blocks of bounded size, so a passage or a text that a
 large share of documents has in common doesn't end up in one task.
@@ -43,6 +45,8 @@ SHINGLE = 5
 SKETCH_BITS = 1024
 BATCH_BYTES = 1 << 23
 BLOCK = 512
+#: Counters for the keys of all cells, and the parts in which they are added up.
+COUNTERS, COUNTER_PARTS = 1 << 18, 256
 _MIX, _STEP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,18 +86,28 @@ def most_apart(n: int, m: int) -> int:
     return (n + m) // 9
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
-    """The keys of a set's first cells: two linked sets have one in common."""
+def bands(n: int) -> set[int]:
+    """The binary logarithms of the numbers of cells for a set of n shingles."""
+    return {n.bit_length() - 1, (n * 5 // 4).bit_length() - 1}
+
+
+def cell_keys(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and keys of the cells that hold shingles, among 2^band cells."""
+    cell = shingles >> np.uint64(64 - band) if band else np.zeros(len(shingles), np.uint64)
+    starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+    count = np.diff(starts, append=len(shingles)).astype(np.uint64)
+    kept = np.bitwise_xor.reduceat(shingles, starts)
+    return cell[starts], _mix(kept + cell[starts] * _STEP + np.uint64(band << 8) + count)
+
+
+def signatures(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The keys of a set's first cells, rare ones first: two linked sets have one in common."""
     n, keys = len(shingles), []
     with np.errstate(over="ignore"):
-        for band in {n.bit_length() - 1, (n * 5 // 4).bit_length() - 1}:
+        for band in bands(n):
             needed = most_apart(n, min(n * 5 // 4, (2 << band) - 1)) + 1
-            cell = shingles >> np.uint64(64 - band) if band else np.zeros(n, np.uint64)
-            starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-            count = np.diff(starts, append=n)
-            kept = np.bitwise_xor.reduceat(shingles, starts)
-            key = _mix(kept + cell[starts] * _STEP + np.uint64(band << 8) + count.astype(np.uint64))
-            key = key[np.lexsort((key, -count))[:needed]]
+            cell, key = cell_keys(shingles, band)
+            key = key[np.lexsort((key, common[key & np.uint64(COUNTERS - 1)]))[:needed]]
             if len(key) < needed:
                 empty = np.setdiff1d(np.arange(1 << band, dtype=np.uint64), cell)
                 key = np.concatenate([key, np.sort(_mix(empty * _STEP + np.uint64(band << 8)))[: needed - len(key)]])
@@ -101,10 +115,30 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _common_cells(profiles: DataFrame) -> np.ndarray:
+    """For each counter, the binary digits of the number of cells that it stands for in the whole corpus."""
+
+    def add(table: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64).reshape(table.num_rows, -1).sum(axis=0)
+        digits = np.frexp(counts.astype(np.float64))[1].astype(np.uint8)
+        return pa.table({"part": table["part"].slice(0, 1), "digits": pa.array([digits.tobytes()])})
+
+    parts = profiles.where("counts is not null").select(F.col("doc_id").alias("part"), "counts")
+    common = np.zeros(COUNTERS, np.uint8).reshape(COUNTER_PARTS, -1)
+    for row in parts.groupBy("part").applyInArrow(add, "part long, digits binary").collect():
+        common[row.part] = np.frombuffer(row.digits, np.uint8)
+    return common.ravel()
+
+
 def _profiles(documents: DataFrame) -> DataFrame:
-    """doc_id, n (set size), class (fingerprint of the set) and sketch of every document."""
+    """doc_id, n (set size), class (fingerprint of the set) and sketch of every document.
+
+    More rows, with ``counts``, hold each task's counts of cell keys in parts that doc_id numbers.
+    """
+    names = ["doc_id", "n", "class", "sketch", "counts"]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             sizes, classes, sketches = [], [], []
             for found in shingle_sets(batch["text"]):
@@ -112,17 +146,22 @@ def _profiles(documents: DataFrame) -> DataFrame:
                 classes.append(int(_mix(found * _STEP).sum(dtype=np.uint64).view(np.int64)))
                 odd = np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
                 sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
+                for band in bands(len(found)) if len(found) else ():
+                    np.add.at(counts, (cell_keys(found, band)[1] & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
             flat = pa.array(np.concatenate([*sketches, np.zeros(0, np.int64)]))
             offsets = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * (SKETCH_BITS // 64))
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "n", "class", "sketch"]
-            )
+            unused = pa.nulls(len(sizes), pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(offsets, flat), unused], names=names)
+        if counts.any():
+            parts = [part.tobytes() for part in np.split(counts, COUNTER_PARTS)]
+            unused = [pa.nulls(COUNTER_PARTS, t) for t in (pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS)), *unused, pa.array(parts)], names=names)
 
-    return documents.mapInArrow(profile, "doc_id long, n long, class long, sketch array<long>")
+    return documents.mapInArrow(profile, "doc_id long, n long, class long, sketch array<long>, counts binary")
 
 
-def _groups(documents: DataFrame, buckets: int) -> DataFrame:
+def _groups(documents: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
     """group and members: the classes that share a key, each distinct group of two or more.
 
     Keys travel packed, many to a row; within a batch of documents each class
@@ -135,7 +174,7 @@ def _groups(documents: DataFrame, buckets: int) -> DataFrame:
             for found in shingle_sets(batch["text"]):
                 owner = int(_mix(found * _STEP).sum(dtype=np.uint64).view(np.int64))
                 if len(found) and owner not in seen:
-                    seen[owner] = signatures(found)
+                    seen[owner] = signatures(found, common)
             if not seen:
                 continue
             keys = np.concatenate(list(seen.values()))
@@ -210,31 +249,38 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
     member = groups.select("group", F.explode("members").alias("class"))
     placed = member.join(components.toDF("class", "component"), "class", "left")
     placed = stage(placed.withColumn("component", F.coalesce("component", "class")), "grouped")
-    mixed = placed.groupBy("group").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("size")
+    sizes = placed.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("group").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("components")
     )
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     # The two members of a pair were compared already.
-    mixed = stage(mixed.where("least < most and size > 2").select("group", blocks.alias("blocks")), "mixed")
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = placed.join(mixed, "group").select("group", "class", "component", own.alias("own"), other)
-    dealt = dealt.join(classes.select("class", "n", "sketch"), "class").select(
-        "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        "class", "component", "n", "sketch", "own",
+    mixed = mixed.where("components > 1 and size > 2").select(
+        "group", F.col("main.component").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
+        F.ceil((F.col("size") - F.col("main.n")) / BLOCK).cast("int").alias("guest_blocks"),
     )
+    # All members stay in a block, and those outside the largest component visit every block.
+    member = placed.join(stage(mixed, "mixed"), "group").withColumn("hash", F.xxhash64("class"))
+    own, guest = (F.pmod("hash", b).cast("int") for b in ("blocks", "guest_blocks"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = ["group", "class", "component", (F.col("component") == F.col("main")).alias("main")]
+    at_home = member.select(*sides, own.alias("block"), every("guest_blocks").alias("guests"), F.lit(False).alias("visits"))
+    visiting = member.where("component <> main").select(
+        *sides, every("blocks").alias("block"), guest.alias("guests"), F.lit(True).alias("visits")
+    )
+    dealt = at_home.unionByName(visiting).join(classes.select("class", "n", "sketch"), "class")
 
     def near(table: pa.Table) -> pa.Table:
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        own, n = table["own"].to_numpy(), table["n"].to_numpy()
+        n, main, visits = (table[c].to_numpy() for c in ("n", "main", "visits"))
         name, component = table["class"].to_numpy(), table["component"].to_numpy()
-        sketch = np.array(table["sketch"].to_pylist(), np.int64).view(np.uint64)
-        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        sketch = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(n), -1)
+        left, right = np.flatnonzero(visits), np.flatnonzero(~visits)
         out: list[tuple[int, int, bool]] = []
         for i in left:
-            js = right[(component[right] != component[i]) & ((low != high) | (name[right] > name[i]))]
+            js = right[(component[right] != component[i]) & (main[right] | (name[right] > name[i]))]
+            fits = (4 * n[js] <= 5 * n[i]) & (4 * n[i] <= 5 * n[js])
+            js = js[fits]
             apart = np.bitwise_count(sketch[js] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-            fits = (apart <= (n[js] + n[i]) // 9) & (4 * n[js] <= 5 * n[i]) & (4 * n[i] <= 5 * n[js])
+            fits = apart <= (n[js] + n[i]) // 9
             js, apart = js[fits], apart[fits]
             taken: dict[int, int] = {}
             for j in js[np.argsort(apart, kind="stable")]:
@@ -244,18 +290,20 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
         a, b, cut = zip(*out, strict=True) if out else ((), (), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "cut": pa.array(cut, pa.bool_())})
 
-    return dealt.groupBy("group", "low", "high").applyInArrow(near, "a long, b long, cut boolean").distinct()
+    return dealt.groupBy("group", "block", "guests").applyInArrow(near, "a long, b long, cut boolean").distinct()
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every document."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stage(_profiles(texts), "profiles")
+    common = _common_cells(profiles)
+    profiles = profiles.where("counts is null").drop("counts")
     first = profiles.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     classes = profiles.join(first, ["class", "doc_id"]).dropDuplicates(["class"])
     classes = stage(classes.select("class", "doc_id", "n", "sketch"), "classes")
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = stage(_groups(texts, buckets), "groups")
+    groups = stage(_groups(texts, buckets, common), "groups")
 
     hub = F.array_min("members")
     stars = groups.select(F.explode("members").alias("a"), hub.alias("b")).where("a > b").distinct()
