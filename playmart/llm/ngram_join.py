@@ -13,9 +13,9 @@ when their sets' Jaccard similarity is 0.8 or more. Shingles are compared by
    first that are rare in the corpus, by a table of counts of fixed size, so that
    documents with only a common passage between them don't meet. The number of
    cells depends on the larger set's size band.
-3. Classes that share such a cell form a group. In each group, all members are
-   compared with one of them, first by a 1,024-bit parity sketch, whose Hamming
-   distance is another such bound, then by their texts.
+3. Classes that share such a cell form a group, and one member is its hub. Each
+   member is compared with its nearest hub, first by a 1,024-bit parity sketch,
+   whose Hamming distance is another such bound, then by their texts.
 4. Members outside the group's largest component are compared with all others,
    nearest sketches first, until no pair is left that could be a link.
 
@@ -45,6 +45,8 @@ SHINGLE = 5
 SKETCH_BITS = 1024
 BATCH_BYTES = 1 << 23
 BLOCK = 512
+#: Members that one task compares.
+TASK_ROWS = 100_000
 #: Counters for the keys of all cells, and the parts in which they are added up.
 COUNTERS, COUNTER_PARTS = 1 << 18, 256
 _MIX, _STEP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
@@ -253,13 +255,14 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
     mixed = sizes.groupBy("group").agg(
         F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("components")
     )
-    # The two members of a pair were compared already.
-    mixed = mixed.where("components > 1 and size > 2").select(
-        "group", F.col("main.component").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
+    mixed = mixed.where("components > 1").select(
+        "group", "size", F.col("main.n").alias("main_n"), F.col("main.component").alias("main"),
+        F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
         F.ceil((F.col("size") - F.col("main.n")) / BLOCK).cast("int").alias("guest_blocks"),
     )
     # All members stay in a block, and those outside the largest component visit every block.
-    member = placed.join(stage(mixed, "mixed"), "group").withColumn("hash", F.xxhash64("class"))
+    mixed = stage(mixed.withColumn("guest_n", F.col("size") - F.col("main_n")), "mixed")
+    member = placed.join(mixed, "group").withColumn("hash", F.xxhash64("class"))
     own, guest = (F.pmod("hash", b).cast("int") for b in ("blocks", "guest_blocks"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     sides = ["group", "class", "component", (F.col("component") == F.col("main")).alias("main")]
@@ -269,16 +272,27 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
     )
     dealt = at_home.unionByName(visiting).join(classes.select("class", "n", "sketch"), "class")
 
+    rows = mixed.agg(F.sum(F.col("size") * F.col("guest_blocks") + F.col("guest_n") * F.col("blocks"))).first()[0] or 0
+    tasks = max(int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // TASK_ROWS)
+    meeting = F.xxhash64("group", "block", "guests")
+    dealt = dealt.withColumn("meeting", meeting).withColumn("task", F.pmod("meeting", F.lit(tasks)))
+
     def near(table: pa.Table) -> pa.Table:
-        n, main, visits = (table[c].to_numpy() for c in ("n", "main", "visits"))
+        table = table.sort_by([("meeting", "ascending"), ("visits", "ascending")])
+        n, main, visits, meets = (table[c].to_numpy() for c in ("n", "main", "visits", "meeting"))
         name, component = table["class"].to_numpy(), table["component"].to_numpy()
         sketch = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(n), -1)
-        left, right = np.flatnonzero(visits), np.flatnonzero(~visits)
+        # The hosts of a meeting come before its visitors.
+        first = np.searchsorted(meets, meets)
+        hosts = np.concatenate([[0], np.cumsum(~visits)])
+        last = first + hosts[np.searchsorted(meets, meets, "right")] - hosts[first]
         out: list[tuple[int, int, bool]] = []
-        for i in left:
-            js = right[(component[right] != component[i]) & (main[right] | (name[right] > name[i]))]
-            fits = (4 * n[js] <= 5 * n[i]) & (4 * n[i] <= 5 * n[js])
-            js = js[fits]
+        for i in np.flatnonzero(visits):
+            js = np.arange(first[i], last[i])
+            fits = (component[js] != component[i]) & (main[js] | (name[js] > name[i]))
+            js = js[fits & (4 * n[js] <= 5 * n[i]) & (4 * n[i] <= 5 * n[js])]
+            if not len(js):
+                continue
             apart = np.bitwise_count(sketch[js] ^ sketch[i]).sum(axis=1, dtype=np.int64)
             fits = apart <= (n[js] + n[i]) // 9
             js, apart = js[fits], apart[fits]
@@ -290,7 +304,7 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
         a, b, cut = zip(*out, strict=True) if out else ((), (), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "cut": pa.array(cut, pa.bool_())})
 
-    return dealt.groupBy("group", "block", "guests").applyInArrow(near, "a long, b long, cut boolean").distinct()
+    return dealt.groupBy("task").applyInArrow(near, "a long, b long, cut boolean").distinct()
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -310,11 +324,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     side = classes.select("class", "n", "sketch")
     near = stars.join(side.toDF("a", "n_a", "sketch_a"), "a").join(side.toDF("b", "n_b", "sketch_b"), "b")
     fits = (4 * F.col("n_a") <= 5 * F.col("n_b")) & (4 * F.col("n_b") <= 5 * F.col("n_a"))
-    near = near.where(fits & (_apart("sketch_a", "sketch_b") <= F.floor((F.col("n_a") + F.col("n_b")) / 9)))
+    near = near.where(fits).withColumn("apart", _apart("sketch_a", "sketch_b"))
+    near = near.where(F.col("apart") <= F.floor((F.col("n_a") + F.col("n_b")) / 9))
+    # Most members need no more than their nearest hub; the other pairs stay open.
+    near = near.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
     tested = stage(_verified(stage(near.select("a", "b"), "stars"), classes, texts), "tested")
     components = connected_components(tested.where("linked"))
 
-    width = 64
+    width = 2
     while True:
         found = stage(_open_pairs(groups, components, classes, width), "open-pairs")
         pairs = stage(found.where("not cut").join(tested, ["a", "b"], "left_anti").select("a", "b"), "untested")

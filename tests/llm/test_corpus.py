@@ -168,7 +168,9 @@ def test_deep_shallow_order():
     assert sorted(i for group in order for i in group) == list(range(200))
 
 
-def test_similarity_join_against_brute_force(documents, empty, texts):
+@pytest.mark.parametrize("block", [512, 2])
+def test_similarity_join_against_brute_force(documents, empty, texts, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     sets = []
     for text in texts:
         w = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
