@@ -75,11 +75,20 @@ def test_shards_are_even_and_keep_equal_texts_together(documents, empty, texts):
     assert shards.shard_documents(empty, 4).count() == 0
 
 
+def test_one_very_long_text_leaves_shards_even(spark):
+    """Made-up texts, one of which has 9% of all bytes."""
+    rng = random.Random(8)
+    texts = ["x" * rng.randint(50, 150) + str(i) for i in range(20_000)] + ["y" * 190_000, None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    sizes = [r[0] for r in shards.shard_documents(rows, 8).groupBy("shard").agg({"size": "sum"}).select("sum(size)").collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.01 * min(sizes)
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 400])
 def test_cuts_have_the_smallest_capacity(spark, count):
     rng = random.Random(count)
     groups = sorted((rng.randrange(-(1 << 63), 1 << 63), rng.randint(1, 50)) for _ in range(count))
-    cuts = shards.cut_keys(spark.createDataFrame(groups, "key long, size long"), 3)
+    cuts = shards.cut_keys(spark.createDataFrame(groups, "key long, size long"), [0] * 3)
     loads = [0] * 3
     for key, size in groups:
         loads[sum(key > cut for cut in cuts)] += size
