@@ -45,6 +45,8 @@ SHINGLE = 5
 SKETCH_BITS = 1024
 BATCH_BYTES = 1 << 23
 BLOCK = 512
+#: Bytes of text in one bucket of texts to compare.
+MEETING_BYTES = 24 << 20
 #: Members that one task compares.
 TASK_ROWS = 100_000
 #: Counters for the keys of all cells, and the parts in which they are added up.
@@ -223,30 +225,42 @@ def _apart(a: str, b: str) -> Column:
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes that are links, by the texts of their first documents."""
+    """The pairs (a, b) of classes that are links, by the texts of their first documents.
+
+    Texts are dealt into buckets of bounded size, and pairs go where their two
+    buckets meet, so that a text in many pairs travels a few times only.
+    """
     of = classes.select("class", "doc_id")
-    pairs = pairs.join(of.toDF("a", "doc_a"), "a").join(of.toDF("b", "doc_b"), "b")
+    pairs = stage(pairs.join(of.toDF("a", "doc_a"), "a").join(of.toDF("b", "doc_b"), "b"), "pairs")
     needed = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
     texts = stage(documents.join(needed, "doc_id", "left_semi"), "compared-texts")
-    both = pairs.join(texts.toDF("doc_a", "text_a"), "doc_a").join(texts.toDF("doc_b", "text_b"), "doc_b")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = zip(shingle_sets(batch["text_a"]), shingle_sets(batch["text_b"]), strict=True)
-            linked = []
-            for x, y in sets:
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= 80 * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(linked)], names=["a", "b", "linked"])
-
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean")
+    size, count = texts.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
+    buckets = F.lit(max(1, -(-(size or 0) // MEETING_BYTES)))
+    # Where hardly two pairs share a text, this many tasks keep each within the same bound.
+    most = 2 * pairs.count() * (size or 0) // max(1, count) // MEETING_BYTES
+    tasks = max(int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions")), most)
+    sides = [F.pmod(F.xxhash64(c), buckets) for c in ("doc_a", "doc_b")]
+    met = pairs.withColumn("task", F.pmod(F.xxhash64(*sides), F.lit(tasks)))
+    sent = met.select(F.col("task").alias("at"), F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct().join(texts, "doc_id")
+
+    def compare(met: pa.Table, sent: pa.Table) -> pa.Table:
+        found = dict(zip(sent["doc_id"].to_pylist(), shingle_sets(sent["text"].combine_chunks()), strict=True))
+        linked = []
+        for a, b in zip(met["doc_a"].to_pylist(), met["doc_b"].to_pylist(), strict=True):
+            x, y = found[a], found[b]
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            linked.append(100 * shared >= 80 * (len(x) + len(y) - shared))
+        return pa.table({"a": met["a"], "b": met["b"], "linked": pa.array(linked, pa.bool_())})
+
+    return met.groupBy("task").cogroup(sent.groupBy("at")).applyInArrow(compare, "a long, b long, linked boolean")
 
 
 def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """Pairs (a, b) in one group but not in one component whose sketches allow a link.
 
-    For each member and other component, the ``width`` nearest members, and one
-    more marked ``cut`` if there are others.
+    For each member its ``width`` nearest ones, and one more marked ``cut`` if
+    there are others. Links found between the nearest join most components, so that
+    few of the other pairs stay open.
     """
     member = groups.select("group", F.explode("members").alias("class"))
     placed = member.join(components.toDF("class", "component"), "class", "left")
@@ -296,11 +310,8 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
             apart = np.bitwise_count(sketch[js] ^ sketch[i]).sum(axis=1, dtype=np.int64)
             fits = apart <= (n[js] + n[i]) // 9
             js, apart = js[fits], apart[fits]
-            taken: dict[int, int] = {}
-            for j in js[np.argsort(apart, kind="stable")]:
-                rank = taken[component[j]] = taken.get(component[j], 0) + 1
-                if rank <= width + 1:
-                    out.append((max(name[i], name[j]), min(name[i], name[j]), rank > width))
+            nearest = js[np.argsort(apart, kind="stable")[: width + 1]]
+            out += [(max(name[i], name[j]), min(name[i], name[j]), k == width) for k, j in enumerate(nearest)]
         a, b, cut = zip(*out, strict=True) if out else ((), (), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "cut": pa.array(cut, pa.bool_())})
 

@@ -180,6 +180,7 @@ def test_deep_shallow_order():
 @pytest.mark.parametrize("block", [512, 2])
 def test_similarity_join_against_brute_force(documents, empty, texts, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "BLOCK", block)
+    monkeypatch.setattr(ngram_join, "MEETING_BYTES", block << 12)
     sets = []
     for text in texts:
         w = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
