@@ -9,9 +9,10 @@ reach the bound are verified, by an alignment that stays inside the band.
 Text and passages are compared as lower-case ASCII letters, digits and other
 characters, with runs of white space and ASCII punctuation as one space. The
 benchmark is taken in blocks of bounded size, each a pass over all documents.
-A null or empty text holds no passage; a passage too short to have enough
-q-grams, a null or an empty one is never reported. Repeated rows are judged one
-by one and repeated passages are found separately.
+A passage too short to have enough q-grams for its edits is allowed fewer, and
+one shorter than a q-gram is looked up whole, between spaces. A null or empty
+text holds no passage, and a null or empty passage is never found. Repeated rows
+are judged one by one and repeated passages are found separately.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q, EDITS = 12, 0.05
-BLOCK_CHARS, SCAN_BYTES, TABLE_BITS = 1_000_000, 1 << 22, 20
+BLOCK_CHARS, TABLE_BITS = 1_000_000, 20
+#: Added to diagonals, so that none is negative: more than any text's length.
+SHIFT = 1 << 32
 MATCHES = "doc_id long, item_id long, start long, end long, edits int"
 
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
@@ -58,15 +62,21 @@ class Index:
     item: np.ndarray
     at: np.ndarray
     present: np.ndarray
+    short: ahocorasick.Automaton  # passages below a q-gram, with a space at each end
 
     @classmethod
     def of(cls, passages: list[tuple[int, str | None]], edits: float) -> Index:
-        items = []
+        items, short = [], {}
         for key, text in passages:
             data = fold(text)
-            budget = int(len(data) * edits)
-            if (least := len(data) + 1 - Q - budget * Q) >= 1:
-                items.append((key, data, budget, least))
+            if 0 < len(data) < Q:
+                short.setdefault(f" {data.decode('latin-1')} ", []).append(len(items))
+            budget = max(0, min(int(len(data) * edits), len(data) // Q - 1))
+            items.append((key, data, budget, len(data) + 1 - Q - budget * Q))
+        words = ahocorasick.Automaton()
+        for padded, numbers in short.items():
+            words.add_word(padded, (len(padded) - 2, numbers))
+        words.make_automaton()
         grams = [_grams(np.frombuffer(data, np.uint8)) for _, data, _, _ in items]
         codes = np.concatenate([*grams, np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
@@ -74,10 +84,13 @@ class Index:
         order = np.argsort(codes, kind="stable")
         present = np.zeros(1 << TABLE_BITS, bool)
         present[codes >> np.uint64(64 - TABLE_BITS)] = True
-        return cls(items, codes[order], item[order].astype(np.int64), at[order].astype(np.int64), present)
+        return cls(items, codes[order], item[order].astype(np.int64), at[order].astype(np.int64), present, words)
 
     def search(self, data: bytes) -> Iterator[tuple[int, int, int, int]]:
         """item number, start, end and edits of the passages in folded text."""
+        if len(self.short):
+            for last, (size, numbers) in self.short.iter(f" {data.decode('latin-1')} "):
+                yield from ((number, last - 1 - size, last - 1, 0) for number in numbers)
         codes = _grams(np.frombuffer(data, np.uint8))
         where = np.flatnonzero(self.present[codes >> np.uint64(64 - TABLE_BITS)])
         found = codes[where]
@@ -89,7 +102,7 @@ class Index:
         ends = np.cumsum(count)
         hit = np.arange(ends[-1]) + np.repeat(first - (ends - count), count)
         item, position = self.item[hit], np.repeat(where, count)
-        diagonal = position - self.at[hit] + (1 << 20)
+        diagonal = position - self.at[hit] + SHIFT
         width = np.array([budget + 1 for _, _, budget, _ in self.items])[item]
         # Band b covers the diagonals from b to b + 2 widths, so that each run of a width lies in one.
         band = diagonal // width
@@ -99,7 +112,7 @@ class Index:
         for key in bands[shared >= least[bands >> 40]]:
             number, band = int(key >> 40), int(key & (1 << 40) - 1)
             _, passage, budget, _ = self.items[number]
-            low = band * (budget + 1) - (1 << 20)
+            low = band * (budget + 1) - SHIFT
             if match := align(passage, data, low, low + 2 * (budget + 1), budget):
                 yield number, *match
 
@@ -141,13 +154,22 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, edits: float = EDI
     reported once for a document, at its best place.
     """
     found = documents.sparkSession.createDataFrame([], MATCHES)
+    for passages in _blocks(benchmark):
+        found = found.unionByName(_scan(documents, passages, edits))
+    return found
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
+    """The passages with their ids, in blocks of bounded size."""
     block, size = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         block.append((row["item_id"], row["text"]))
         size += len(row["text"] or "")
         if size >= BLOCK_CHARS:
-            found, block, size = found.unionByName(_scan(documents, block, edits)), [], 0
-    return found.unionByName(_scan(documents, block, edits)) if block else found
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def _scan(documents: DataFrame, passages: list[tuple[int, str | None]], edits: float) -> DataFrame:
@@ -171,6 +193,22 @@ def _scan(documents: DataFrame, passages: list[tuple[int, str | None]], edits: f
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> DataFrame:
-    """The documents that hold no benchmark passage, with their columns as they were."""
-    dirty = find_passages(documents, benchmark, edits).select(F.col("doc_id").alias("_dirty")).distinct()
-    return documents.join(dirty, documents["doc_id"] == dirty["_dirty"], "left_anti")
+    """The documents that hold no benchmark passage, with their columns as they were.
+
+    A passage of one short word drops nothing, as any text may use that word.
+    Rows are filtered where they are read, whatever their ids.
+    """
+    for passages in _blocks(benchmark):
+        telling = [(key, text) for key, text in passages if len(data := fold(text)) >= Q or b" " in data]
+        documents = _without(documents, telling, edits)
+    return documents
+
+
+def _without(documents: DataFrame, passages: list[tuple[int, str | None]], edits: float) -> DataFrame:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = Index.of(passages, edits)
+        for batch in batches:
+            clean = [next(index.search(fold(text.as_py())), None) is None for text in batch["text"]]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
