@@ -13,11 +13,11 @@ every answer is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ UNKNOWN = "und"
 LEVEL, PIECE_BYTES = 5, 1024
 #: Put before each piece: with it even a few words are stored compressed, so totals can differ.
 PADDING = b" " * 128
-_OTHER = re.compile(r"[\W\d_]+")
+_OTHER = regex.compile(r"\P{L}+")
 
 
 def normalise(text: str | None) -> bytes:
@@ -40,8 +40,10 @@ def train(
     """Sample text for each value of ``lang``, most frequent language first.
 
     The sample is bounded: per language ``sample_texts`` distinct texts, those
-    with the smallest hashes, of which ``sample_chars`` characters each are
-    used, and ``dictionary_bytes`` in all. Null texts and languages are skipped.
+    with the smallest hashes, of which at most the first ``sample_chars``
+    characters are used, and ``dictionary_bytes`` in all. Each text gets an
+    equal share of those; what short texts leave goes to longer ones. Null texts
+    and languages are skipped.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     texts = known.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count(F.lit(1)).alias("n"))
@@ -55,10 +57,19 @@ def train(
     start = F.substring("text", 1, sample_chars)
     rows = wanted.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.min(start).alias("start")).collect()
     samples: dict[str, list[bytes]] = {lang: [] for lang in sorted(counts, key=lambda x: (-counts[x], x))}
-    share = max(1, dictionary_bytes // sample_texts * 2)
-    for row in sorted((r for r in rows if (r["lang"], r["hash"]) in picked), key=lambda r: r["hash"]):
-        samples[row["lang"]].append(normalise(row["start"])[:share])
-    return {lang: b" ".join(texts)[:dictionary_bytes] for lang, texts in samples.items()}
+    for row in rows:
+        if (row["lang"], row["hash"]) in picked:
+            samples[row["lang"]].append(normalise(row["start"]))
+    return {lang: _fill(texts, dictionary_bytes) for lang, texts in samples.items()}
+
+
+def _fill(texts: list[bytes], size: int) -> bytes:
+    """The starts of all texts, shortest first, in equal shares of ``size`` bytes."""
+    parts: list[bytes] = []
+    for waiting, text in zip(range(len(texts), 0, -1), sorted(texts, key=lambda t: (len(t), t)), strict=True):
+        parts.append(text[: max(0, size // waiting - 1)])
+        size -= len(parts[-1]) + 1
+    return b" ".join(parts)
 
 
 class Classifier:
