@@ -4,9 +4,11 @@
 of each ratio, and ``judge`` turns both into columns. Everything is a built-in
 expression over one row: no shuffle, no user function.
 
-A null text counts as an empty one; a text under ten words fails. Rows are
-judged one by one, so repeated rows get equal verdicts and an empty table gives
-an empty result. Other columns of the input are not touched.
+A null text counts as an empty one; a text under ten words fails. Stop
+words are asked for only in longer texts whose ``lang`` has listed ones; without
+such a column, or where it is null, they are not. Rows are judged one by one, so
+repeated rows get equal verdicts and an empty table gives an empty result. Other
+columns of the input are not touched.
 """
 
 from __future__ import annotations
@@ -21,19 +23,21 @@ from playmart.llm.shared import let, words
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of the languages listed below, and the words a text needs before it must hold one.
 STOP_WORDS = [
     "the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "on", "are", "with", "be", "this",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "des", "auf", "ist", "nicht", "ein", "eine",
     "le", "les", "et", "des", "du", "une", "un", "est", "que", "pour", "dans", "par", "pas", "sur", "au",
     "el", "los", "las", "y", "de", "la", "en", "del", "se", "por", "una", "con", "su", "al", "no",
 ]
+STOP_WORD_LANGUAGES = ["en", "de", "fr", "es"]
+STOP_WORD_TEXT = 50
 
 #: rule, measure, divided by, least and greatest allowed ratio (None: no bound).
 RULES = [
     ("word_length", "word_chars", "n_words", 2.0, 15.0),
     ("symbols", "n_symbols", "n_words", None, 0.1),
-    ("stop_words", "n_stop_words", "n_words", 0.01, None),
+    ("stop_words", "n_stop_words", "n_stop_word_text", 0.01, None),
     ("repeated_lines", "n_dup_lines", "n_lines", None, 0.5),
 ]
 
@@ -71,8 +75,13 @@ def _repeated_words(tokens: Column) -> Column:
     return count(tokens)
 
 
-def measures(text: Column) -> Column:
-    """A struct of the counts the rules use, each a long."""
+def measures(documents: DataFrame) -> Column:
+    """A struct of the counts the rules use, each a long.
+
+    ``n_stop_word_text`` is the number of words in a text that must hold stop words, else 0.
+    """
+    text = documents["text"]
+    listed = documents["lang"].isin(STOP_WORD_LANGUAGES) if "lang" in documents.columns else F.lit(False)
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
@@ -85,6 +94,7 @@ def measures(text: Column) -> Column:
             "n_dup_lines": F.size(x) - F.size(F.array_distinct(x)),
             "n_repeat_words": _repeated_words(w),
             "n_stop_words": F.size(F.filter(w, lambda word: F.lower(word).isin(STOP_WORDS))),
+            "n_stop_word_text": F.when(listed & (F.size(w) >= STOP_WORD_TEXT), F.size(w)).otherwise(0),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in found.items()])
 
@@ -110,7 +120,7 @@ def passes(m: Column, rules: list[tuple] = RULES) -> Column:
 def judge(documents: DataFrame, rules: list[tuple] = RULES) -> DataFrame:
     """doc_id, the measures, ``base_failed`` and ``kept`` for every document."""
     found = let(
-        measures(documents["text"]),
+        measures(documents),
         lambda m: F.struct(m.alias("m"), base_failed(m).alias("base_failed"), passes(m, rules).alias("kept")),
     )
     return documents.select("doc_id", F.inline(F.array(found))).select("doc_id", "m.*", "base_failed", "kept")
@@ -118,4 +128,4 @@ def judge(documents: DataFrame, rules: list[tuple] = RULES) -> DataFrame:
 
 def keep_good(documents: DataFrame, rules: list[tuple] = RULES) -> DataFrame:
     """The documents that pass, with their columns as they were."""
-    return documents.where(let(measures(documents["text"]), lambda m: passes(m, rules)))
+    return documents.where(let(measures(documents), lambda m: passes(m, rules)))
