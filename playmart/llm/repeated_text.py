@@ -19,8 +19,9 @@ have a twin are sorted.
    together, and all but the earliest are repeated.
 
 A null text counts as empty; texts below ``WIDTH`` bytes have nothing to remove.
-Documents need distinct ids: which of two rows with one id is earlier is not
-defined. Strings are judged on the input, not on what is left.
+Rows with one id are documents of their own, in the order of their texts'
+hashes, and a null id comes last; so of equal rows one keeps its text. Strings
+are judged on the input, not on what is left.
 """
 
 from __future__ import annotations
@@ -292,7 +293,7 @@ def _cut(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"], batch["spans"].to_pylist(), strict=True):
+            for doc, text, spans in zip(batch["id"].to_pylist(), batch["text"], batch["spans"].to_pylist(), strict=True):
                 data, kept, at, n_spans = text.as_py() or b"", [], 0, 0
                 for span in sorted(spans or [], key=lambda s: (s["start"], s["end"])):
                     if span["start"] > at or not n_spans:
@@ -311,14 +312,29 @@ def _cut(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def _ordered(documents: DataFrame) -> DataFrame:
+    """id, text and doc_id: a number for each row, in the order of the ids.
+
+    Where the ids tell all rows apart, they are that number. Otherwise the rows
+    are sorted and stored with numbers of their own.
+    """
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    if rows.groupBy("id").count().where("id is null or count > 1").isEmpty():
+        return rows.withColumn("doc_id", F.col("id"))
+    order = [F.col("id").asc_nulls_last(), F.xxhash64("text").asc()]
+    spread = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stage(spread.withColumn("doc_id", F.monotonically_increasing_id()), "ordered")
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the bytes left) of every document."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = _ordered(documents)
+    texts = rows.select("doc_id", "text")
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = stage(_meet_anchors(texts, buckets), "anchors")
     anchors = found.where("anchor is not null").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     compared = _repeated_spans(texts.join(anchors, "doc_id"), buckets)
     spans = found.where("anchor is null").select("doc_id", "start", "end").union(compared)
     spans = stage(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
-    whole = texts.select("doc_id", F.col("text").cast("binary").alias("text"))
+    whole = rows.select("id", "doc_id", F.col("text").cast("binary").alias("text"))
     return _cut(whole.join(spans, "doc_id", "left"))
