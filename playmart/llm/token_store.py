@@ -59,6 +59,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -91,7 +92,11 @@ class WordEncoder:
         """All ids of the texts in order, and the number of each text's ids."""
         if len(self.known) > self.most:
             self._forget()
-        plain = pc.ascii_lower(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        plain = pc.ascii_lower(texts)
+        # Special tokens count only as they are written, so a text that may hold one keeps its case.
+        for token in self.special:
+            plain = pc.if_else(pc.match_substring(plain, token), texts, plain)
         spaced = pc.replace_substring_regex(plain, r"([a-z])([.,;:!?])", r"\1 \2")
         lists = pc.ascii_split_whitespace(spaced)
         coded = lists.flatten().dictionary_encode()
