@@ -6,9 +6,12 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from playmart.llm import (
     decontaminate,
     language_id,
@@ -120,6 +123,22 @@ def test_mix_reaches_targets(documents, empty, texts):
     assert mixing.take_mix(documents).columns == documents.columns
 
 
+def test_mix_against_plain_prefix_sums(documents, texts):
+    offset = random.Random(17).randrange(1 << mixing.UNIT_BITS)
+    rows, wanted, got = mixing.mix_sources(documents).collect(), Counter(), Counter()
+    for source in range(3):
+        sizes = sorted(len(WORD.findall(t or "")) for i, t in enumerate(texts) if i % 3 == source)
+        target = next(r["target"] for r in rows if r["doc_id"] % 3 == source)
+        each, total = int(target / sum(sizes) * (1 << mixing.UNIT_BITS)), offset
+        for size in sizes:
+            crossed = (total + each >> mixing.UNIT_BITS) - (total >> mixing.UNIT_BITS)
+            wanted[source, size] += crossed
+            total += each
+    for r in rows:
+        got[r["doc_id"] % 3, r["size"]] += r["copies"]
+    assert got == wanted
+
+
 def test_targets_reshare_what_sources_cannot_take():
     aims = mixing.targets({"a": 10, "b": 1000, None: 0}, [5, 2, 1], 3)
     assert aims == {"a": 30, None: 0, "b": 980}
@@ -134,24 +153,83 @@ def test_languages_of_held_out_texts(spark, empty):
     found = language_id.identify(table.where("doc_id >= 40"), samples)
     wanted = table.where("doc_id >= 40").select("doc_id", "lang")
     assert found.select("doc_id", "best").exceptAll(wanted).count() == 0
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "½ ² Ⅷ")], "doc_id long, text string")
     assert {r["best"] for r in language_id.identify(odd, samples).collect()} == {"und"}
     assert language_id.train(empty) == {}
 
 
+def test_few_texts_share_the_whole_dictionary(spark):
+    rows = [(i, c * size, "xx", "", "") for i, (c, size) in enumerate([("a", 10), ("b", 900), ("c", 5000)])]
+    sample = language_id.train(spark.createDataFrame(rows, DOCUMENTS), sample_chars=2000, dictionary_bytes=2000)["xx"]
+    assert sample == b"a" * 10 + b" " + b"b" * 900 + b" " + b"c" * 1087
+
+
 def test_benchmark_passages_exact_and_edited(spark, documents, texts):
     rng = random.Random(9)
     items = [sentence(rng, 40) for _ in range(5)]
     edited = items[1][:50] + "#" + items[1][51:120] + items[1][121:]
     held = [items[0].upper(), f"before {edited} after", "nothing here", None, items[2][: len(items[2]) // 2]]
     table = spark.createDataFrame(list(enumerate(held)), "doc_id long, text string")
-    benchmark = spark.createDataFrame([*enumerate(items), (9, None), (10, "short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (9, None), (10, "absent")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["edits"] for r in decontaminate.find_passages(table, benchmark).collect()}
     assert set(found) == {(0, 0), (1, 1)} and found[0, 0] == 0 and 1 <= found[1, 1] <= 3
     assert decontaminate.find_passages(documents, benchmark).count() == 0
     assert decontaminate.drop_contaminated(documents, benchmark).count() == len(texts)
 
 
+def test_benchmark_passages_against_brute_force(spark):
+    rng = random.Random(12)
+    items = ["".join(rng.choices("abcdefgh ", k=rng.randint(8, 90))) for _ in range(30)]
+    held = []
+    for item in items * 3:
+        changed = list(item)
+        for _ in range(rng.randint(0, 5)):
+            at = rng.randrange(len(changed))
+            changed[at : at + 1] = rng.choice(["", "z", changed[at] + "y"])
+        held.append("".join(rng.choices("abcdefgh ", k=20)) + " " + "".join(changed) + " the end")
+
+    def fewest(passage: bytes, text: bytes) -> int:
+        row = [0] * (len(text) + 1)
+        for i, letter in enumerate(passage, 1):
+            new = [i]
+            for j, other in enumerate(text, 1):
+                new.append(min(row[j - 1] + (letter != other), row[j] + 1, new[-1] + 1))
+            row = new
+        return min(row)
+
+    wanted = {}
+    for i, item in enumerate(items):
+        passage = decontaminate.fold(item)
+        allowed = max(0, min(int(len(passage) * 0.05), len(passage) // 12 - 1))
+        for doc, text in enumerate(map(decontaminate.fold, held)):
+            if len(passage) < 12:
+                if b" " + passage + b" " in b" " + text + b" ":
+                    wanted[doc, i] = 0
+            elif (edits := fewest(passage, text)) <= allowed:
+                wanted[doc, i] = edits
+    tables = [spark.createDataFrame(list(enumerate(t)), f"{n} long, text string") for n, t in (("doc_id", held), ("item_id", items))]
+    rows = decontaminate.find_passages(*tables).collect()
+    assert {(r["doc_id"], r["item_id"]): r["edits"] for r in rows} == wanted and set(wanted.values()) > {0, 1}
+
+
+def test_short_benchmark_passages_and_odd_ids(spark):
+    items = ["Who wrote the book?", "Who wrote War & Peace", "2 + 2 = 4", "Paris", "", None]
+    texts = {
+        "He asked: who wrote the book": {0}, "who wrote war and peace": set(), "So who wrote War, Peace?": {1},
+        "as 2+2=4 shows": {2}, "12+2=4": set(), "in Paris.": {3}, "comparison": set(),
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for r in decontaminate.find_passages(table, benchmark).collect():
+        found[r["doc_id"]].add(r["item_id"])
+    assert list(found.values()) == list(texts.values())
+    rows = [(None, "who wrote the book"), (None, "clean"), (1, "clean"), (1, "who wrote the book"), (2, "in Paris"), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontaminate.drop_contaminated(table, benchmark).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[1], rows[2], rows[4], rows[5]], key=str)
+
+
 def test_repeated_strings_against_brute_force(documents, empty, texts):
     seen, wanted = set(), {}
     for doc, text in enumerate(texts):
@@ -169,6 +247,15 @@ def test_repeated_strings_against_brute_force(documents, empty, texts):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_one_of_equal_rows_keeps_its_text(spark):
+    rng = random.Random(6)
+    a, b, c = (sentence(rng, 40) for _ in range(3))
+    rows = [(None, b), (7, a), (7, a), (None, c), (None, c), (3, b), (7, None)]
+    left = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = [(r["doc_id"], bytes(r["kept"]).decode()) for r in left]
+    assert sorted(kept, key=str) == sorted([(3, b), (7, a), (7, ""), (7, ""), (None, ""), (None, c), (None, "")], key=str)
+
+
 def test_deep_shallow_order():
     rng = random.Random(2)
     data = ["".join(rng.choices("ab", k=4)) * 10 + rng.choice("ab") * 60 for _ in range(200)]
@@ -243,10 +330,31 @@ def test_quality_measures_against_plain_counts(documents, empty, texts):
         lines = [x for x in text.split("\n") if WORD.search(x)]
         assert (r["n_words"], r["word_chars"]) == (len(w), sum(map(len, w)))
         assert (r["n_repeat_words"], r["n_dup_lines"]) == (len(covered), len(lines) - len(set(lines)))
+        assert r["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text))
         assert r["base_failed"] == (len(w) < 10 or 100 * len(covered) > 20 * len(w))
     assert quality_rules.judge(empty).count() == 0 and quality_rules.keep_good(documents).columns == documents.columns
 
 
+def test_quality_verdicts(spark):
+    rng = random.Random(3)
+    plain = " ".join(rng.choices("house tree walks under bright".split(), k=9)) + " "
+    rare = " ".join("".join(rng.choices("bcdfgh", k=5)) for _ in range(60))
+    russian = "зима пришла рано и снег лежал на крышах домов у реки до самой весны " + sentence(rng, 50).translate(
+        {c: c - 97 + 0x430 for c in range(97, 123)}
+    )
+    line = "one line that comes again with its words\n"
+    held = [
+        (f"the {rare}", "en", True), (rare, "en", False), (rare, None, True), (rare[:200], "en", True), (russian, "ru", True),
+        (plain, "en", False), (f"the {rare} {'# ' * 9}", "en", False), (f"the {rare} #", "en", True), (line * 9, "en", False),
+        (" ".join("x" * 16 + str(i) for i in range(20)), "en", False), (" ".join("abcdefghijklmno"), "en", False),
+        (None, "en", False), ("", None, False),
+    ]
+    table = spark.createDataFrame([(i, t, n) for i, (t, n, _) in enumerate(held)], "doc_id long, text string, lang string")
+    verdicts = {r["doc_id"]: r["kept"] for r in quality_rules.judge(table).collect()}
+    assert verdicts == {i: kept for i, (_, _, kept) in enumerate(held)}
+    assert {r["doc_id"] for r in quality_rules.keep_good(table).collect()} == {i for i, kept in verdicts.items() if kept}
+
+
 def test_license_notices(spark, empty):
     held = ["Some text.\nReleased under the MIT licence!\n", "released UNDER the mit License", "the public", None, ""]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(held)), "doc_id long, text string")).collect()
@@ -291,3 +399,28 @@ def test_stored_tokens_round_trip(documents, empty, texts):
     rows = token_store.read_tokens(token_store.write_tokens(documents, path)).orderBy("doc_id").collect()
     assert [tuple(r) for r in rows] == wanted
     assert token_store.read_tokens(token_store.write_tokens(empty, path)).count() == 0
+
+
+def test_special_tokens_count_only_as_written(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    held = ["Some <|ENDOFTEXT|> Text.", "some<|endoftext|>Text", "<|StartOfText|> It's <|endoftext|>", "The <| end, OF |> text"]
+    wanted = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in held]
+    ids, lengths = token_store.WordEncoder(path).encode(pa.array(held))
+    assert ids.tolist() == sum(wanted, []) and lengths.tolist() == list(map(len, wanted))
+
+
+def test_pipeline_drops_what_each_stage_is_for(spark, tmp_path):
+    """Made-up documents of one source: its target is its size, so the mix takes each once."""
+    rng = random.Random(21)
+    clean = [f"the {sentence(rng, 80)}" for _ in range(6)]
+    passage = sentence(rng, 30)
+    copy = clean[0].rsplit(" ", 1)[0] + " changed"
+    rows = [*enumerate(clean), (6, copy), (7, clean[1]), (8, f"{clean[2][::-1]} {passage} {clean[3][::-1]}"), (9, "too short"), (10, None)]
+    table = spark.createDataFrame([(i, t, "en", "web", None) for i, t in rows], DOCUMENTS)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    stored = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [r["doc_id"] for r in stored] == list(range(6))
+    assert [r["start"] for r in stored] == [sum(x["n_tokens"] for x in stored[:i]) for i in range(6)]
