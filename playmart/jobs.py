@@ -609,5 +609,5 @@ def artist_credit_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def churn_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per paying listener: whether they left within four weeks, and the learned risk of it."""
+    """Per listener paying at the log's end: the learned risk that they leave within four weeks."""
     return models.churn_risk(listen_log(spark, sf_dir))

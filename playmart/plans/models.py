@@ -4,7 +4,8 @@ A listener churns by confirming a cancellation or submitting a downgrade. A
 cut-off splits the log: features count what each listener who then pays did
 before it, the label says whether they churned after it. So no label leaks into
 a feature, and every listener is observed over the same span. Spark ML learns a
-logistic regression; the training data is never collected to the driver.
+logistic regression from a past cut-off and applies it to those who pay at the
+log's end; the training data is never collected to the driver.
 """
 
 from __future__ import annotations
@@ -45,27 +46,31 @@ CHURN_FEATURES = [
 ]
 
 
-def churn_features(log: DataFrame, cutoff_ms: int) -> DataFrame:
-    """Activity before the cut-off of each listener then paying, and whether they churned after it."""
+def churn_features(log: DataFrame, cutoff_ms: int, since_ms: int = 0) -> DataFrame:
+    """Activity before the cut-off of each listener then paying, and whether they churned after it.
+
+    Activity counts from ``since_ms`` on; who pays is judged by the whole log before the cut-off.
+    """
     events = distinct_lines(
         log.where(F.col("ts").isNotNull() & F.col("userId").isNotNull() & (F.col("userId") != ""))
     ).select(F.col("userId").alias("user_id"), "ts", "page", "level", "sessionId")
     leaves = F.col("page").isin(CHURN_PAGES)
     churned = events.where((F.col("ts") >= cutoff_ms) & leaves).select("user_id", F.lit(1.0).alias("churned")).distinct()
+    counted = F.col("ts") >= since_ms
     counts = [
-        F.count_if(F.col("page") == page).cast("double").alias(name) for name, page in COUNTED_PAGES.items()
+        F.count_if(counted & (F.col("page") == page)).cast("double").alias(name) for name, page in COUNTED_PAGES.items()
     ]
     per_user = events.where(F.col("ts") < cutoff_ms).groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("double").alias("events"),
-        F.count_if(is_play()).cast("double").alias("plays"),
-        F.count_distinct("sessionId").cast("double").alias("sessions"),
-        F.count_distinct(utc_date("ts")).cast("double").alias("active_days"),
-        F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
+        F.count_if(counted).cast("double").alias("events"),
+        F.count_if(counted & is_play()).cast("double").alias("plays"),
+        F.count_distinct(F.when(counted, F.col("sessionId"))).cast("double").alias("sessions"),
+        F.count_distinct(F.when(counted, utc_date("ts"))).cast("double").alias("active_days"),
+        F.avg(F.when(counted, (F.col("level") == "paid").cast("double"))).alias("paid_share"),
         F.max(F.struct("ts", leaves.alias("left"), "level")).alias("_last"),
         *counts,
     )
     paying = per_user.where((F.col("_last.level") == "paid") & ~F.col("_last.left"))
-    runs = level_history(log.where(F.col("ts") < cutoff_ms)).groupBy("user_id").agg(
+    runs = level_history(log.where((F.col("ts") >= since_ms) & (F.col("ts") < cutoff_ms))).groupBy("user_id").agg(
         (F.count(F.lit(1)) - 1).cast("double").alias("level_changes")
     )
     return paying.join(churned, "user_id", "left").join(runs, "user_id", "left").select(
@@ -105,11 +110,18 @@ def churn_model(features: DataFrame, reg: float = 0.01):
 
 
 def churn_risk(log: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Per listener paying ``horizon_days`` before the log's end: whether they left since, and the learned risk (0..1)."""
-    last = log.agg(F.max("ts")).first()[0]
-    features = churn_features(log, (last or 0) - horizon_days * DAY_MS).checkpoint(eager=True)
-    if features.isEmpty():
-        return features.select("user_id", F.col("churned").cast("int").alias("churned"), F.col("churned").alias("churn_risk"))
-    return churn_model(features).transform(features).select(
-        "user_id", F.col("churned").cast("int").alias("churned"), vector_to_array("probability")[1].alias("churn_risk")
-    )
+    """The learned risk (0 to 1) that a listener who pays at the log's end leaves within ``horizon_days``.
+
+    The model learns from those who paid ``horizon_days`` earlier and what they
+    did since. Both times, activity counts over a span of the same length. A log
+    with nobody to learn from gives null risks.
+    """
+    first, last = log.agg(F.min("ts"), F.max("ts")).first()
+    if last is None:
+        return log.select(F.col("userId").alias("user_id"), F.lit(None).cast("double").alias("churn_risk")).where("false")
+    horizon = horizon_days * DAY_MS
+    past = churn_features(log, last + 1 - horizon, first).checkpoint()
+    paying = churn_features(log, last + 1, first + horizon)
+    if past.isEmpty():
+        return paying.select("user_id", F.lit(None).cast("double").alias("churn_risk"))
+    return churn_model(past).transform(paying).select("user_id", vector_to_array("probability")[1].alias("churn_risk"))

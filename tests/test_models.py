@@ -55,7 +55,15 @@ def test_churn_risk_finds_a_planted_cause_in_held_out_listeners(spark):
 
 def test_churn_risk_of_the_given_log(spark):
     rows = jobs.churn_risk(spark, data_dir("sf0.01")).collect()
-    assert rows and len({r.user_id for r in rows}) == len(rows)
+    log = pd.read_parquet(f"{data_dir('sf0.01')}/listen_log.parquet")
+    log = log[log.ts.notna() & log.userId.notna() & (log.userId != "")]
+    end = log[log.ts == log.groupby("userId").ts.transform("max")].drop_duplicates(["userId", "level", "page"])
+    end = end[~end.userId.duplicated(keep=False)]
+    paying = set(end[(end.level == "paid") & ~end.page.isin(models.CHURN_PAGES)].userId)
+    assert paying and paying == {r.user_id for r in rows} & set(end.userId) and len({r.user_id for r in rows}) == len(rows)
     assert all(0.0 <= r.churn_risk <= 1.0 for r in rows)
     empty = jobs.listen_log(spark, data_dir("sf0.001")).limit(0)
     assert models.churn_risk(empty).collect() == []
+    week = jobs.listen_log(spark, data_dir("sf0.001"))
+    week = week.where(F.col("ts") < week.agg(F.min("ts")).first()[0] + 7 * models.DAY_MS)
+    assert {r.churn_risk for r in models.churn_risk(week).collect()} <= {None}
