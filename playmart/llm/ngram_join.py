@@ -14,8 +14,9 @@ when their sets' Jaccard similarity is 0.8 or more. Shingles are compared by
    documents with only a common passage between them don't meet. The number of
    cells depends on the larger set's size band.
 3. Classes that share such a cell form a group, and one member is its hub. Each
-   member is compared with its nearest hub, first by a 1,024-bit parity sketch,
-   whose Hamming distance is another such bound, then by their texts.
+   member is compared with its nearest hub, first by a parity sketch, whose Hamming
+   distance is another such bound, then by their texts. A sketch has at least as
+   many bits as its set has shingles, as otherwise it can't tell large sets apart.
 4. Members outside the group's largest component are compared with all others,
    nearest sketches first, until no pair is left that could be a link.
 
@@ -42,7 +43,7 @@ from playmart.operators.components import connected_components
 from playmart.session import stage
 
 SHINGLE = 5
-SKETCH_BITS = 1024
+LEAST_BITS = 1024
 BATCH_BYTES = 1 << 23
 BLOCK = 512
 #: Bytes of text in one bucket of texts to compare.
@@ -85,6 +86,16 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parities of a set's shingles by their lowest bits, packed into 64-bit words.
+
+    Half as many bits are those of the two halves added without carry, so sets of different sizes compare.
+    """
+    bits = max(LEAST_BITS, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def most_apart(n: int, m: int) -> int:
     """The largest symmetric difference of linked sets of n and m shingles."""
     return (n + m) // 9
@@ -148,12 +159,11 @@ def _profiles(documents: DataFrame) -> DataFrame:
             for found in shingle_sets(batch["text"]):
                 sizes.append(len(found))
                 classes.append(int(_mix(found * _STEP).sum(dtype=np.uint64).view(np.int64)))
-                odd = np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
+                sketches.append(sketch(found))
                 for band in bands(len(found)) if len(found) else ():
                     np.add.at(counts, (cell_keys(found, band)[1] & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
             flat = pa.array(np.concatenate([*sketches, np.zeros(0, np.int64)]))
-            offsets = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * (SKETCH_BITS // 64))
+            offsets = pa.array(np.cumsum([0, *map(len, sketches)]).astype(np.int32))
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())]
             unused = pa.nulls(len(sizes), pa.binary())
             yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(offsets, flat), unused], names=names)
@@ -219,8 +229,14 @@ def _groups(documents: DataFrame, buckets: int, common: np.ndarray) -> DataFrame
 
 
 def _apart(a: str, b: str) -> Column:
-    """The Hamming distance of two sketches."""
-    bits = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    """The Hamming distance of two sketches, of which one may be twice as long."""
+
+    def fitted(long: str, other: str) -> Column:
+        half = F.size(other)
+        halves = F.zip_with(F.slice(long, 1, half), F.slice(long, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(long) > half, halves).otherwise(F.col(long))
+
+    bits = F.zip_with(fitted(a, b), fitted(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     return F.aggregate(bits, F.lit(0), lambda total, x: total + x)
 
 
@@ -295,7 +311,22 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
         table = table.sort_by([("meeting", "ascending"), ("visits", "ascending")])
         n, main, visits, meets = (table[c].to_numpy() for c in ("n", "main", "visits", "meeting"))
         name, component = table["class"].to_numpy(), table["component"].to_numpy()
-        sketch = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(n), -1)
+        sketches = table["sketch"].combine_chunks()
+        words, starts = sketches.flatten().to_numpy().view(np.uint64), sketches.offsets.to_numpy() - sketches.offsets[0].as_py()
+        long = np.diff(starts)
+
+        def distances(i: int, js: np.ndarray) -> np.ndarray:
+            apart, own = np.empty(len(js), np.int64), words[starts[i] : starts[i + 1]]
+            for size in np.unique(long[js]):
+                some = long[js] == size
+                others, mine = words[starts[js[some], None] + np.arange(size)], own
+                if size > len(own):
+                    others = others[:, : len(own)] ^ others[:, len(own) :]
+                elif size < len(own):
+                    mine = own[:size] ^ own[size:]
+                apart[some] = np.bitwise_count(others ^ mine).sum(axis=1, dtype=np.int64)
+            return apart
+
         # The hosts of a meeting come before its visitors.
         first = np.searchsorted(meets, meets)
         hosts = np.concatenate([[0], np.cumsum(~visits)])
@@ -307,7 +338,7 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
             js = js[fits & (4 * n[js] <= 5 * n[i]) & (4 * n[i] <= 5 * n[js])]
             if not len(js):
                 continue
-            apart = np.bitwise_count(sketch[js] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+            apart = distances(i, js)
             fits = apart <= (n[js] + n[i]) // 9
             js, apart = js[fits], apart[fits]
             nearest = js[np.argsort(apart, kind="stable")[: width + 1]]

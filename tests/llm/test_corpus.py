@@ -285,6 +285,22 @@ def test_similarity_join_against_brute_force(documents, empty, texts, monkeypatc
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_long_texts_are_compared_only_where_a_link_is_possible(spark, monkeypatch):
+    rng = random.Random(8)
+    passage, base = sentence(rng, 3000), sentence(rng, 1000)
+    long = [f"{passage} {sentence(rng, 1000)}" for _ in range(12)] + [base, f"{base} {sentence(rng, 100)}"]
+    compared, verified = [], ngram_join._verified
+
+    def count(pairs, *tables):
+        compared.append(pairs.count())
+        return verified(pairs, *tables)
+
+    monkeypatch.setattr(ngram_join, "_verified", count)
+    rows = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: min(i, 12) for i in range(14)}
+    assert sum(compared) == 1
+
+
 def test_repeated_and_null_ids_are_single_rows(spark):
     rng = random.Random(4)
     a, b, c = (sentence(rng, 40) for _ in range(3))
