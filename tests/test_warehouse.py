@@ -151,6 +151,24 @@ def test_corrected_files_replace_their_facts(spark):
     assert sorted(r[1:] for r in _rows(etl.reload_log_files(wh, again.limit(0), again))) == kept
 
 
+def test_a_large_slice_is_rewritten_by_many_tasks(spark):
+    wh = _wh(spark, "spread")
+    wh.prepare()
+    times = "timestamp_ntz '2026-11-01 00:00:00' + make_dt_interval(0, 0, 0, id)"
+    made = spark.range(1, 2001).selectExpr(
+        "id as songplay_id", f"{times} as start_time", "'u' as user_id", "'free' as level", "'s' as song_id",
+        "'a' as artist_id", "'1' as session_id", "'x' as location", "'y' as user_agent", "'one' as slice",
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with wh.change() as change:
+            change.write_slices("songplays", made, ["one"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    per_file = wh.table("songplays").groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in per_file) == 2000 and max(r["count"] for r in per_file) < 1000
+
+
 OTHER_PROCESS = """
 import sys
 from pyspark.sql import SparkSession
