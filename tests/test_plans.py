@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from playmart import jobs
+from playmart.plans.activity import distinct_lines
 from tests.conftest import data_dir
 
 FACT_SIZED = [
@@ -50,3 +51,11 @@ def test_log_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.daily_active_users(spark, data_dir("sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "ReadSchema: struct<auth:string,level:string,page:string,ts:bigint,userId:string>" in scan
+
+
+def test_only_repeated_lines_are_sent_whole(spark):
+    rows = [("f", 1, "a"), ("f", 2, "b"), ("f", 2, "b"), (None, 3, "c"), (None, 3, "c"), ("g", None, "d"), ("g", None, "d")]
+    lines = distinct_lines(spark.createDataFrame(rows, "source_file string, line_no int, page string"))
+    assert sorted(map(tuple, lines.collect()), key=str) == sorted(set(rows), key=str)
+    once = lines._jdf.queryExecution().executedPlan().toString().split("LeftAnti")[0]
+    assert "BroadcastHashJoin" in once and "Exchange hashpartitioning" not in once
