@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = "\\N"
+#: A file with quoted line ends is read by one task, so its rows are limited.
+FILE_ROWS = 250_000
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _COMMON = {
@@ -42,9 +44,9 @@ def _texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
 
 
 def sink_tsv(rows: DataFrame, path: str) -> None:
-    """Write rows as headerless TSV files in a new folder ``path``, one file per partition."""
+    """Write rows as headerless TSV files in a new folder ``path``, at most ``FILE_ROWS`` rows in a file."""
     marked = _texts(rows, lambda text: F.concat(F.lit("\\"), text))
-    marked.write.options(**_COMMON, emptyValue='""').mode("errorifexists").csv(path)
+    marked.write.options(**_COMMON, emptyValue='""', maxRecordsPerFile=FILE_ROWS).mode("errorifexists").csv(path)
 
 
 def scan_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -178,6 +178,13 @@ def test_tsv_keeps_backslashes(spark, tmp_path):
     assert [r["text"] for r in tsv.tsv_roundtrip(rows, str(tmp_path / "t")).orderBy("id").collect()] == texts
 
 
+def test_tsv_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tsv, "FILE_ROWS", 4)
+    rows = spark.range(10).coalesce(1)
+    assert sorted(r["id"] for r in tsv.tsv_roundtrip(rows, str(tmp_path / "t")).collect()) == list(range(10))
+    assert len(list((tmp_path / "t").glob("part-*"))) == 3
+
+
 def test_scans_keep_what_does_not_parse(spark):
     sf = data_dir("odd")
     for job, bad, text in [
