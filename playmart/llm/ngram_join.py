@@ -44,12 +44,14 @@ from playmart.session import stage
 
 SHINGLE = 5
 LEAST_BITS = 1024
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 BLOCK = 512
 #: Bytes of text in one bucket of texts to compare.
-MEETING_BYTES = 24 << 20
+MEETING_BYTES = 12 << 20
+#: Bytes of cell keys in one bucket.
+KEY_BYTES = 8 << 20
 #: Members that one task compares.
-TASK_ROWS = 100_000
+TASK_ROWS = 50_000
 #: Counters for the keys of all cells, and the parts in which they are added up.
 COUNTERS, COUNTER_PARTS = 1 << 18, 256
 _MIX, _STEP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
@@ -178,14 +180,16 @@ def _profiles(documents: DataFrame) -> DataFrame:
 def _groups(documents: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
     """group and members: the classes that share a key, each distinct group of two or more.
 
-    Keys travel packed, many to a row; within a batch of documents each class
+    Keys travel packed, many to a row; within a run of documents each class
     sends its keys once.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        texts = (batch["text"] for batch in batches)
+        cut = (t.slice(lo, hi - lo) for t in texts for lo, hi in runs(pc.fill_null(pc.binary_length(t), 0), BATCH_BYTES))
+        for some in cut:
             seen: dict[int, np.ndarray] = {}
-            for found in shingle_sets(batch["text"]):
+            for found in shingle_sets(some):
                 owner = int(_mix(found * _STEP).sum(dtype=np.uint64).view(np.int64))
                 if len(found) and owner not in seen:
                     seen[owner] = signatures(found, common)
@@ -358,7 +362,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     first = profiles.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     classes = profiles.join(first, ["class", "doc_id"]).dropDuplicates(["class"])
     classes = stage(classes.select("class", "doc_id", "n", "sketch"), "classes")
-    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A set sends up to one key of 16 bytes for every two of its shingles.
+    sent = 8 * (classes.agg(F.sum("n")).first()[0] or 0)
+    buckets = max(4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), sent // KEY_BYTES)
     groups = stage(_groups(texts, buckets, common), "groups")
 
     hub = F.array_min("members")
