@@ -155,10 +155,10 @@ def test_a_large_slice_is_rewritten_by_many_tasks(spark):
     wh = _wh(spark, "spread")
     wh.prepare()
     times = "timestamp_ntz '2026-11-01 00:00:00' + make_dt_interval(0, 0, 0, id)"
+    texts = ["user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent", "slice"]
     made = spark.range(1, 2001).selectExpr(
-        "id as songplay_id", f"{times} as start_time", "'u' as user_id", "'free' as level", "'s' as song_id",
-        "'a' as artist_id", "'1' as session_id", "'x' as location", "'y' as user_agent", "'one' as slice",
-    )
+        "id as songplay_id", f"{times} as start_time", *[f"'one' as {name}" for name in texts]
+    )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         with wh.change() as change:
