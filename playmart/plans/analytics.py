@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.timefuncs import ntz_literal
+from playmart.operators.facts import number_rows
 from playmart.plans.star_sql import on_star
+from playmart.session import stage
 
 HIT_SONG_ID = "SOHOT0000000000000"  # default song whose title the listener query asks for
 DEFAULT_AS_OF = dt.datetime(2026, 12, 25)
@@ -218,26 +220,45 @@ def join_star(songplays: DataFrame, songs: DataFrame, users: DataFrame) -> DataF
     )
 
 
-def co_listened_song_pairs(songplays: DataFrame, min_sessions: int = 2, block_songs: int = 500) -> DataFrame:
+def co_listened_song_pairs(
+    songplays: DataFrame, min_sessions: int = 2, block_songs: int = 500, task_pairs: int = 2_000_000
+) -> DataFrame:
     """Song pairs (song_a < song_b) held together by at least ``min_sessions`` sessions.
 
     A pair can reach the threshold only if both its songs do, so songs heard in
-    fewer sessions are dropped first. The songs of a session are dealt by hash
-    into blocks of about ``block_songs``, and blocks are joined with blocks: a
-    session that holds a large share of all plays spreads over many tasks.
+    fewer sessions are dropped first. The others are numbered, and a pair is
+    counted as one number made of its songs' two. The songs of a session are
+    dealt by hash into lists of about ``block_songs``, and lists are paired with
+    lists: a session that holds a large share of all plays spreads over many
+    tasks, each of which makes about ``task_pairs`` pairs.
     """
     sessions = songplays.select(F.struct("user_id", "session_id").alias("sid"), "song_id").distinct()
     support = sessions.groupBy("song_id").agg(_count().alias("_n")).where(F.col("_n") >= min_sessions)
-    kept = sessions.join(support.select("song_id"), "song_id")
-    sizes = kept.groupBy("sid").agg(F.ceil(_count() / block_songs).cast("int").alias("_blocks"))
-    own = F.pmod(F.xxhash64("song_id"), F.col("_blocks")).cast("int").alias("_own")
-    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")
-    dealt = kept.join(sizes, "sid").select("sid", "song_id", own, other)
-    a = dealt.select("sid", F.col("song_id").alias("song_a"), F.col("_own").alias("_x"), F.col("_other").alias("_y"))
-    b = dealt.select("sid", F.col("song_id").alias("song_b"), F.col("_other").alias("_x"), F.col("_own").alias("_y"))
-    pairs = a.join(b, ["sid", "_x", "_y"]).where("song_a < song_b")
-    counted = pairs.groupBy("song_a", "song_b").agg(_count().cast("long").alias("sessions"))
-    return counted.where(F.col("sessions") >= min_sessions)
+    heard = stage(support.select("song_id"), "heard-songs")
+    songs = stage(number_rows(heard, ["song_id"], "_no"), "numbered-songs")
+    kept = sessions.join(songs, "song_id").select("sid", "_no")
+    sizes = kept.groupBy("sid").agg(_count().alias("_size")).where("_size > 1")
+    blocks = F.ceil(F.col("_size") / block_songs).cast("int").alias("_blocks")
+    own = F.pmod(F.xxhash64("_no"), F.col("_blocks")).cast("int").alias("_own")
+    dealt = kept.join(sizes, "sid").select("sid", "_no", "_size", blocks).select("*", own)
+    lists = stage(dealt.groupBy("sid", "_size", "_blocks", "_own").agg(F.collect_list("_no").alias("_songs")), "session-songs")
+    made = lists.agg(F.sum(F.size("_songs") * F.col("_size"))).first()[0] or 0
+    tasks = max(songplays.sparkSession.sparkContext.defaultParallelism, made // (2 * task_pairs) + 1)
+    lists = lists.select("sid", "_songs", "_own", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"))
+    a = lists.select("sid", F.col("_songs").alias("_a"), F.col("_own").alias("_x"), F.col("_other").alias("_y"))
+    b = lists.select("sid", F.col("_songs").alias("_b"), F.col("_other").alias("_x"), F.col("_own").alias("_y"))
+    key = ["sid", "_x", "_y"]
+    pairs = a.repartition(tasks, *key).join(b.repartition(tasks, *key), key).select(F.explode("_a").alias("_a"), "_b")
+    pairs = pairs.select("_a", F.explode("_b").alias("_b")).where("_a < _b")
+    pairs = pairs.select((F.shiftleft("_a", 32) + F.col("_b")).alias("_pair")).repartition(tasks, "_pair")
+    counted = pairs.groupBy("_pair").agg(_count().alias("sessions")).where(F.col("sessions") >= min_sessions)
+    counted = counted.select(
+        F.shiftright("_pair", 32).alias("_a"), F.col("_pair").bitwiseAND(F.lit(2**32 - 1)).alias("_b"), "sessions"
+    )
+    one, two = (songs.select(F.col("_no").alias(no), F.col("song_id").alias(f"{no}_id")) for no in ["_a", "_b"])
+    return counted.join(one, "_a").join(two, "_b").select(
+        F.least("_a_id", "_b_id").alias("song_a"), F.greatest("_a_id", "_b_id").alias("song_b"), "sessions"
+    )
 
 
 CO_LISTENED_SONG_PAIRS_SQL = on_star(

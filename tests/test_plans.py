@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart import jobs
 from playmart.plans.activity import distinct_lines
+from playmart.plans.analytics import co_listened_song_pairs
 from tests.conftest import data_dir
 
 FACT_SIZED = [
@@ -59,3 +61,11 @@ def test_only_repeated_lines_are_sent_whole(spark):
     assert sorted(map(tuple, lines.collect()), key=str) == sorted(set(rows), key=str)
     once = lines._jdf.queryExecution().executedPlan().toString().split("LeftAnti")[0]
     assert "BroadcastHashJoin" in once and "Exchange hashpartitioning" not in once
+
+
+def test_song_pairs_spread_over_more_tasks_as_they_grow(spark):
+    rows = [(str(user), song) for user in range(4) for song in "abcdefghijklmnopqrst"]  # 190 pairs in each session
+    plays = spark.createDataFrame(rows, "user_id string, song_id string").withColumn("session_id", F.lit(1))
+    pairs = co_listened_song_pairs(plays, task_pairs=10)
+    assert pairs.count() == 190
+    assert "hashpartitioning(_pair" in _plan(pairs) and ", 81), REPARTITION_BY_NUM" in _plan(pairs)
