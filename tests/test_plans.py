@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import jobs
+from playmart.operators.facts import number_rows
 from playmart.plans.activity import distinct_lines
 from playmart.plans.analytics import co_listened_song_pairs
 from tests.conftest import data_dir
@@ -63,6 +64,16 @@ def test_only_repeated_lines_are_sent_whole(spark):
     assert "BroadcastHashJoin" in once and "Exchange hashpartitioning" not in once
 
 
+def test_only_repeated_rows_are_grouped_whole_for_numbering(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), (None, 3), (None, 3)], "name string, size int")
+    numbered = number_rows(rows, ["name", "size"], "no", 5)
+    assert sorted((r.no for r in numbered.collect())) == [6, 7, 8, 9, 10]
+    assert sorted(((r.name, r.size) for r in numbered.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan.index("Aggregate [name")
+    assert "LeftAnti" in plan[:grouped] and "LeftSemi" in plan[grouped:]
+
+
 def test_song_pairs_spread_over_more_tasks_as_they_grow(spark):
     rows = [(str(user), song) for user in range(4) for song in "abcdefghijklmnopqrst"]  # 190 pairs in each session
     plays = spark.createDataFrame(rows, "user_id string, song_id string").withColumn("session_id", F.lit(1))
