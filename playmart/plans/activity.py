@@ -30,14 +30,15 @@ def _count() -> F.Column:
 def distinct_lines(log: DataFrame) -> DataFrame:
     """Each (source_file, line_no) once; copies of a line are identical rows.
 
-    Only the lines' names are grouped, and then the rows of repeated lines, so
-    that most of a log is neither sorted nor sent between tasks.
+    Only hashes of the lines' names are grouped, and then the rows whose hash is
+    repeated, so that most of a log is neither sorted nor sent between tasks.
     """
     line = ["source_file", "line_no"]
-    names = log.groupBy(*line).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    name = F.xxhash64(*line)
+    names = log.groupBy(name.alias("_name")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
     # Stored, as Spark then knows before the joins whether they are few.
-    repeated = stage(names.select(F.col("source_file").alias("_file"), F.col("line_no").alias("_line")), "repeated-lines")
-    same = F.col("source_file").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line"))
+    repeated = stage(names.select("_name"), "repeated-lines")
+    same = name == F.col("_name")
     return log.join(repeated, same, "left_anti").unionByName(log.join(repeated, same, "left_semi").dropDuplicates(line))
 
 

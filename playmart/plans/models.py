@@ -60,16 +60,21 @@ def churn_features(log: DataFrame, cutoff_ms: int, since_ms: int = 0) -> DataFra
     counts = [
         F.count_if(counted & (F.col("page") == page)).cast("double").alias(name) for name, page in COUNTED_PAGES.items()
     ]
+    # Who pays last is found from three times, since a greatest row of texts would have Spark sort all events.
+    pays = F.col("level") == "paid"
     per_user = events.where(F.col("ts") < cutoff_ms).groupBy("user_id").agg(
         F.count_if(counted).cast("double").alias("events"),
         F.count_if(counted & is_play()).cast("double").alias("plays"),
         F.count_distinct(F.when(counted, F.col("sessionId"))).cast("double").alias("sessions"),
         F.count_distinct(F.when(counted, utc_date("ts"))).cast("double").alias("active_days"),
-        F.avg(F.when(counted, (F.col("level") == "paid").cast("double"))).alias("paid_share"),
-        F.max(F.struct("ts", leaves.alias("left"), "level")).alias("_last"),
+        F.avg(F.when(counted, pays.cast("double"))).alias("paid_share"),
+        F.max("ts").alias("_last"),
+        F.max(F.when(pays & ~leaves, F.col("ts"))).alias("_paid"),
+        F.max(F.when(leaves | (F.col("level") > "paid"), F.col("ts"))).alias("_other"),
         *counts,
     )
-    paying = per_user.where((F.col("_last.level") == "paid") & ~F.col("_last.left"))
+    # Of events at the same time, one that leaves counts first, then the greatest level.
+    paying = per_user.where((F.col("_paid") == F.col("_last")) & (F.col("_other").isNull() | (F.col("_other") < F.col("_last"))))
     runs = level_history(log.where((F.col("ts") >= since_ms) & (F.col("ts") < cutoff_ms))).groupBy("user_id").agg(
         (F.count(F.lit(1)) - 1).cast("double").alias("level_changes")
     )

@@ -67,3 +67,20 @@ def test_churn_risk_of_the_given_log(spark):
     week = jobs.listen_log(spark, data_dir("sf0.001"))
     week = week.where(F.col("ts") < week.agg(F.min("ts")).first()[0] + 7 * models.DAY_MS)
     assert {r.churn_risk for r in models.churn_risk(week).collect()} <= {None}
+
+
+def test_who_pays_last_is_found_without_sorting_events(spark):
+    # Made-up events: (listener, level, page, ts), some at the same time.
+    events = [
+        ("stays", "free", "Home", 1), ("stays", "paid", "Home", 2), ("left", "paid", "Home", 2), ("left", "paid", "Submit Downgrade", 2),
+        ("tied", "free", "Home", 2), ("tied", "paid", "Home", 2), ("free", "paid", "Home", 1), ("free", "free", "Home", 2),
+        ("back", "paid", "Submit Downgrade", 1), ("back", "paid", "Home", 2), ("other", "paid", "Home", 2), ("other", "trial", "Home", 2),
+        ("none", None, "Home", 2), ("none", "paid", "Home", 1),
+    ]
+    rows = [(*event, 1, "f", number) for number, event in enumerate(events)]
+    log = spark.createDataFrame(rows, "userId string, level string, page string, ts long, sessionId long, source_file string, line_no int")
+    found = models.churn_features(log, 10)
+    assert sorted(r.user_id for r in found.collect()) == ["back", "stays", "tied"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Only changes of level by the hour and repeated lines are sorted.
+    assert all("_chunk" in line or "line_no" in line for line in plan.splitlines() if "SortAggregate" in line)
