@@ -64,6 +64,12 @@ def test_only_repeated_lines_are_sent_whole(spark):
     assert "BroadcastHashJoin" in once and "Exchange hashpartitioning" not in once
 
 
+def test_plays_are_combined_to_user_rows_without_sorting_them(spark):
+    plan = _plan(jobs.dedup_users(spark, data_dir("sf0.001"))).split("== Initial Plan ==")[0]
+    nearest_to_the_log = [line for line in plan.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate" in nearest_to_the_log and "SortAggregate" in plan
+
+
 def test_only_repeated_rows_are_grouped_whole_for_numbering(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), (None, 3), (None, 3)], "name string, size int")
     numbered = number_rows(rows, ["name", "size"], "no", 5)
