@@ -50,6 +50,8 @@ BLOCK = 512
 MEETING_BYTES = 12 << 20
 #: Bytes of cell keys in one bucket.
 KEY_BYTES = 8 << 20
+#: So many ids of texts to compare, at 8 bytes, are sent to every task, which spares sending all texts.
+SENT_IDS = 1 << 20
 #: Members that one task compares.
 TASK_ROWS = 50_000
 #: Counters for the keys of all cells, and the parts in which they are added up.
@@ -252,7 +254,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Dat
     """
     of = classes.select("class", "doc_id")
     pairs = stage(pairs.join(of.toDF("a", "doc_a"), "a").join(of.toDF("b", "doc_b"), "b"), "pairs")
-    needed = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
+    needed = stage(pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct(), "compared-ids")
+    if needed.count() <= SENT_IDS:
+        needed = F.broadcast(needed)
     texts = stage(documents.join(needed, "doc_id", "left_semi"), "compared-texts")
     size, count = texts.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
     buckets = F.lit(max(1, -(-(size or 0) // MEETING_BYTES)))

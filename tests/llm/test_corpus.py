@@ -301,6 +301,25 @@ def test_long_texts_are_compared_only_where_a_link_is_possible(spark, monkeypatc
     assert sum(compared) == 1
 
 
+def test_texts_to_compare_are_picked_without_sending_all_texts(spark, monkeypatch):
+    plans, store = {}, ngram_join.stage
+
+    def watched(rows, name):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return store(rows, name)
+
+    monkeypatch.setattr(ngram_join, "stage", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        words = [f"w{i}" for i in range(60)]
+        texts = [" ".join(words), " ".join([*words, "end"]), "another text of quite other words"]
+        rows = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r.doc_id, r.component_id) for r in rows) == [(0, 0), (1, 0), (2, 2)]
+    assert "BroadcastHashJoin" in plans["compared-texts"] and "SortMergeJoin" not in plans["compared-texts"]
+
+
 def test_repeated_and_null_ids_are_single_rows(spark):
     rng = random.Random(4)
     a, b, c = (sentence(rng, 40) for _ in range(3))
