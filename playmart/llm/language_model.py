@@ -20,6 +20,7 @@ count and are scored each. With nothing to learn from, all tokens are equally li
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,11 +33,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from playmart.llm.shared import runs
-from playmart.session import stage
+from playmart.session import limit_python_batches, stage
 
 BLOCK_BYTES = 1 << 23
 #: N-grams that one task counts.
 TASK_GRAMS = 2_000_000
+#: Tokens whose probabilities are worked out at once.
+SLICE_TOKENS = 1 << 17
 #: One in so many learned texts is held out from the counts while the weights are learned.
 HELD_OUT = 20
 #: Groups of contexts: by the number of binary digits of their count.
@@ -77,6 +80,17 @@ def _widen(data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // n}" if n else "u1").astype(np.int64)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and for each key its place among them."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    index = np.empty(len(keys), np.int32)
+    index[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return ordered[new], index
+
+
 def _packed_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct words, all texts' codes with start and end marks, and their lengths."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
@@ -98,24 +112,33 @@ def _packed_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def pack(documents: DataFrame) -> DataFrame:
     """Blocks of documents (doc_id, text, learn) as word codes; held-out documents have blocks of their own."""
 
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
+        """The rows of one block at a time, however few come in a batch."""
+        waiting: dict[bool, list[pa.RecordBatch]] = {False: [], True: []}
+        for batch in itertools.chain(batches, [None]):
+            for held_out, parts in waiting.items():
+                if batch is not None:
+                    parts.append(batch.filter(pc.equal(batch["held_out"], held_out)))
+                if not parts or (batch is not None and sum(p.nbytes for p in parts) < BLOCK_BYTES):
+                    continue
+                rows = pa.concat_batches(parts)
+                cuts = list(runs(pc.fill_null(pc.binary_length(rows["text"]), 0), BLOCK_BYTES))
+                # The last block may still grow.
+                parts[:] = [rows.slice(cuts.pop()[0])] if batch is not None and cuts else []
+                yield from ((held_out, rows.slice(lo, hi - lo)) for lo, hi in cuts)
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for held_out in (False, True):
-                part = batch.filter(pc.equal(batch["held_out"], held_out))
-                for lo, hi in runs(pc.fill_null(pc.binary_length(part["text"]), 0), BLOCK_BYTES):
-                    rows = part.slice(lo, hi - lo)
-                    words, codes, lengths = _packed_texts(rows["text"])
-                    learned = int((lengths - 1)[rows["learn"].to_numpy(zero_copy_only=False)].sum())
-                    columns = [[number], [held_out], [learned], [rows["doc_id"]], [rows["learn"]], [lengths]]
-                    columns += [[words.tobytes()], [codes.tobytes()]]
-                    number += 1
-                    types = [pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_())]
-                    types += [pa.list_(pa.int64()), pa.binary(), pa.binary()]
-                    names = ["block", "held_out", "learned", "doc_ids", "learn", "lengths", "words", "codes"]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names
-                    )
+        for held_out, rows in filled(batches):
+            words, codes, lengths = _packed_texts(rows["text"])
+            learned = int((lengths - 1)[rows["learn"].to_numpy(zero_copy_only=False)].sum())
+            columns = [[number], [held_out], [learned], [rows["doc_id"]], [rows["learn"]], [lengths]]
+            columns += [[words.tobytes()], [codes.tobytes()]]
+            number += 1
+            types = [pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_())]
+            types += [pa.list_(pa.int64()), pa.binary(), pa.binary()]
+            names = ["block", "held_out", "learned", "doc_ids", "learn", "lengths", "words", "codes"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
     held_out = F.col("learn") & (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0)
     return documents.withColumn("held_out", held_out).mapInArrow(blocks, PACKED)
@@ -133,10 +156,14 @@ class Grams:
         last = words[codes]
         keys, self.at, gram = [words], [codes], last
         for n in range(2, order + 1):
-            gram = _mix(np.concatenate([last[:1], gram[:-1]]) * _STEP + last)
+            longer = np.concatenate([last[:1], gram[:-1]])
+            longer *= _STEP
+            longer += last
+            gram = _mix(longer)
+            del longer
             whole = place >= n - 1
             # The lowest bit tells single words from longer n-grams.
-            distinct, index = np.unique(gram[whole] & ~np.uint64(1), return_inverse=True)
+            distinct, index = _distinct(gram[whole] & ~np.uint64(1))
             at = np.full(len(codes), -1, np.int32)
             at[whole] = index
             keys.append(distinct)
@@ -152,12 +179,17 @@ class Grams:
             [np.bincount(at[self.learn & (at >= 0)], minlength=n) for at, n in zip(self.at, self.sizes, strict=True)]
         )
 
-    def spread(self, dealt: np.ndarray) -> list[np.ndarray]:
-        """Counts of the dealt n-grams, brought to the tokens that the n-grams end at."""
+    def spread(self, dealt: np.ndarray) -> Iterator[tuple[slice, slice, list[np.ndarray]]]:
+        """Counts of the dealt n-grams, brought to the tokens that the n-grams end at.
+
+        They come for some whole documents at a time: their places, those of their tokens, and the counts.
+        """
         counts = np.empty_like(dealt)
         counts[self.dealt] = dealt
-        parts = np.split(counts, np.cumsum(self.sizes)[:-1])
-        return [np.append(part, 0)[at] for part, at in zip(parts, self.at, strict=True)]
+        parts = [np.append(part, 0) for part in np.split(counts, np.cumsum(self.sizes)[:-1])]
+        for lo, hi in runs(self.lengths, SLICE_TOKENS):
+            tokens = slice(self.starts[lo], self.starts[hi - 1] + self.lengths[hi - 1])
+            yield slice(lo, hi), tokens, [part[at[tokens]] for part, at in zip(parts, self.at, strict=True)]
 
 
 def count_grams(packed: DataFrame, order: int, tasks: int) -> DataFrame:
@@ -186,7 +218,7 @@ def count_grams(packed: DataFrame, order: int, tasks: int) -> DataFrame:
         sizes = [len(k) for k in keys]
         counts = np.concatenate([_widen(c, n) for c, n in zip(asked["counts"].to_pylist(), sizes, strict=True)])
         held_out = np.repeat(asked["held_out"].to_numpy(), sizes)
-        distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
+        distinct, index = _distinct(np.concatenate(keys))
         total = np.bincount(index, counts).astype(np.int64)
         kept = total - np.bincount(index, counts * held_out).astype(np.int64)
         words = np.count_nonzero((total > 0) & (distinct & np.uint64(1) > 0) & (distinct != _START_KEY))
@@ -254,14 +286,15 @@ def learn_weights(packed: DataFrame, answers: DataFrame, order: int, tasks: int,
 
     def ratios(block: pa.Table, found: pa.Table) -> pa.Table:
         grams = Grams(block.to_pylist()[0], order, tasks)
-        counts = grams.spread(_answered(found, "kept"))
-        *_, (group, frequency, lower) = mix(counts, totals.kept, totals.words, weights)
-        scored = grams.at[0] != START
-        with np.errstate(divide="ignore"):
-            level = np.round(BINS * np.log2(frequency / lower)).clip(-BINS * GROUPS)
-        table = pa.table({"context": group[scored].astype(np.int32), "level": level[scored].astype(np.int32)})
-        sums = table.group_by(["context", "level"]).aggregate([([], "count_all")])
-        return sums.rename_columns(["context", "level", "n"])
+        sums = []
+        for _, tokens, counts in grams.spread(_answered(found, "kept")):
+            *_, (group, frequency, lower) = mix(counts, totals.kept, totals.words, weights)
+            scored = grams.at[0][tokens] != START
+            with np.errstate(divide="ignore"):
+                level = np.round(BINS * np.log2(frequency / lower)).clip(-BINS * GROUPS)
+            table = pa.table({"context": group[scored].astype(np.int32), "level": level[scored].astype(np.int32)})
+            sums.append(table.group_by(["context", "level"]).aggregate([([], "count_all")]))
+        return pa.concat_tables(sums).rename_columns(["context", "level", "n"])
 
     for _ in range(order):
         sums = held_out.applyInArrow(ratios, "context int, level int, n long")
@@ -284,6 +317,7 @@ def score_documents(documents: DataFrame, learn: Column, order: int = 2) -> Data
     frequencies of single words) and score, both as the log10 of the text's
     probability. ``order`` is the length of the longest n-gram.
     """
+    limit_python_batches(documents.sparkSession)
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn")
     )
@@ -300,12 +334,14 @@ def score_documents(documents: DataFrame, learn: Column, order: int = 2) -> Data
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         grams = Grams(row, order, tasks)
-        counts = grams.spread(_answered(found, "counts"))
-        *_, (_, _, likely) = mix(counts, totals.tokens, totals.words, weights)
-        scored = grams.at[0] != START
-        base = np.log10((counts[0] + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
-        sums = [np.add.reduceat(np.where(scored, x, 0), grams.starts) for x in (counts[0] > 0, base, np.log10(likely))]
-        columns = [row["doc_ids"], row["learn"], grams.lengths - 1, sums[0].astype(np.int64), *sums[1:]]
+        known, base, score = np.empty(len(grams.lengths), np.int64), *np.empty((2, len(grams.lengths)))
+        for documents, tokens, counts in grams.spread(_answered(found, "counts")):
+            *_, (_, _, likely) = mix(counts, totals.tokens, totals.words, weights)
+            scored, starts = grams.at[0][tokens] != START, grams.starts[documents] - tokens.start
+            smoothed = (counts[0] + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))
+            for sums, x in ((known, counts[0] > 0), (base, np.log10(smoothed)), (score, np.log10(likely))):
+                sums[documents] = np.add.reduceat(np.where(scored, x, 0), starts)
+        columns = [row["doc_ids"], row["learn"], grams.lengths - 1, known, base, score]
         types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         names = ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"]
         return pa.table({n: pa.array(c, t) for n, c, t in zip(names, columns, types, strict=True)})

@@ -91,3 +91,22 @@ def test_nothing_to_learn_from(spark):
     row = lm.score_documents(frame, F.lit(None).cast("boolean")).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0.0)
     assert lm.score_documents(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_memory_follows_the_block_not_the_batches_or_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(lm, "SLICE_TOKENS", 50)
+    texts = [(i, text, True) for i, text in enumerate(made_up_texts(200, 5))]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    try:
+        blocks = lm.pack(spark.createDataFrame(texts, "doc_id long, text string, learn boolean").coalesce(1)).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(b.held_out for b in blocks) == [False, True]
+    assert sorted(i for b in blocks for i in b.doc_ids) == list(range(200))
+    for block in blocks:
+        grams = lm.Grams(block.asDict(), 2, 3)
+        slices = list(grams.spread(grams.counts()[grams.dealt]))
+        assert [i for rows, *_ in slices for i in range(rows.start, rows.stop)] == list(range(len(block.doc_ids)))
+        assert all(t.stop - t.start <= 50 or rows.stop - rows.start == 1 for rows, t, _ in slices)
