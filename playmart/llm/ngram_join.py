@@ -40,7 +40,7 @@ from xxhash import xxh3_64_intdigest
 
 from playmart.llm.shared import runs
 from playmart.operators.components import connected_components
-from playmart.session import stage
+from playmart.session import limit_python_batches, stage
 
 SHINGLE = 5
 LEAST_BITS = 1024
@@ -282,9 +282,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Dat
 def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """Pairs (a, b) in one group but not in one component whose sketches allow a link.
 
-    For each member its ``width`` nearest ones, and one more marked ``cut`` if
+    For each member its ``width`` nearest ones, and one more with the ``cut`` group if
     there are others. Links found between the nearest join most components, so that
-    few of the other pairs stay open.
+    few of the other pairs stay open, and those only in groups that were cut.
     """
     member = groups.select("group", F.explode("members").alias("class"))
     placed = member.join(components.toDF("class", "component"), "class", "left")
@@ -299,15 +299,20 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
         F.ceil((F.col("size") - F.col("main.n")) / BLOCK).cast("int").alias("guest_blocks"),
     )
     # All members stay in a block, and those outside the largest component visit every block.
+    # Where a member visits its own block, one row stands for both.
     mixed = stage(mixed.withColumn("guest_n", F.col("size") - F.col("main_n")), "mixed")
     member = placed.join(mixed, "group").withColumn("hash", F.xxhash64("class"))
     own, guest = (F.pmod("hash", b).cast("int") for b in ("blocks", "guest_blocks"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     sides = ["group", "class", "component", (F.col("component") == F.col("main")).alias("main")]
-    at_home = member.select(*sides, own.alias("block"), every("guest_blocks").alias("guests"), F.lit(False).alias("visits"))
-    visiting = member.where("component <> main").select(
-        *sides, every("blocks").alias("block"), guest.alias("guests"), F.lit(True).alias("visits")
+    at_home = member.select(*sides, own.alias("block"), every("guest_blocks").alias("guests"), guest.alias("as_guest"))
+    at_home = at_home.select(
+        *at_home.columns[:-1], F.lit(True).alias("hosts"), (~F.col("main") & (F.col("guests") == F.col("as_guest"))).alias("visits")
     )
+    visiting = member.where("component <> main and blocks > 1").select(
+        *sides, every("blocks").alias("block"), guest.alias("guests"), F.lit(False).alias("hosts"), F.lit(True).alias("visits"),
+        own.alias("own"),
+    ).where("block <> own").drop("own")
     dealt = at_home.unionByName(visiting).join(classes.select("class", "n", "sketch"), "class")
 
     rows = mixed.agg(F.sum(F.col("size") * F.col("guest_blocks") + F.col("guest_n") * F.col("blocks"))).first()[0] or 0
@@ -316,9 +321,9 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
     dealt = dealt.withColumn("meeting", meeting).withColumn("task", F.pmod("meeting", F.lit(tasks)))
 
     def near(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("meeting", "ascending"), ("visits", "ascending")])
+        table = table.sort_by([("meeting", "ascending"), ("hosts", "descending")])
         n, main, visits, meets = (table[c].to_numpy() for c in ("n", "main", "visits", "meeting"))
-        name, component = table["class"].to_numpy(), table["component"].to_numpy()
+        name, component, group = (table[c].to_numpy() for c in ("class", "component", "group"))
         sketches = table["sketch"].combine_chunks()
         words, starts = sketches.flatten().to_numpy().view(np.uint64), sketches.offsets.to_numpy() - sketches.offsets[0].as_py()
         long = np.diff(starts)
@@ -335,11 +340,11 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
                 apart[some] = np.bitwise_count(others ^ mine).sum(axis=1, dtype=np.int64)
             return apart
 
-        # The hosts of a meeting come before its visitors.
+        # The hosts of a meeting come before those who only visit.
         first = np.searchsorted(meets, meets)
-        hosts = np.concatenate([[0], np.cumsum(~visits)])
+        hosts = np.concatenate([[0], np.cumsum(table["hosts"].to_numpy())])
         last = first + hosts[np.searchsorted(meets, meets, "right")] - hosts[first]
-        out: list[tuple[int, int, bool]] = []
+        out: list[tuple[int, int, int | None]] = []
         for i in np.flatnonzero(visits):
             js = np.arange(first[i], last[i])
             fits = (component[js] != component[i]) & (main[js] | (name[js] > name[i]))
@@ -350,15 +355,16 @@ def _open_pairs(groups: DataFrame, components: DataFrame, classes: DataFrame, wi
             fits = apart <= (n[js] + n[i]) // 9
             js, apart = js[fits], apart[fits]
             nearest = js[np.argsort(apart, kind="stable")[: width + 1]]
-            out += [(max(name[i], name[j]), min(name[i], name[j]), k == width) for k, j in enumerate(nearest)]
+            out += [(max(name[i], name[j]), min(name[i], name[j]), group[i] if k == width else None) for k, j in enumerate(nearest)]
         a, b, cut = zip(*out, strict=True) if out else ((), (), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "cut": pa.array(cut, pa.bool_())})
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "cut": pa.array(cut, pa.int64())})
 
-    return dealt.groupBy("task").applyInArrow(near, "a long, b long, cut boolean").distinct()
+    return dealt.groupBy("task").applyInArrow(near, "a long, b long, cut long").distinct()
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every document."""
+    limit_python_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stage(_profiles(texts), "profiles")
     common = _common_cells(profiles)
@@ -386,12 +392,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     width = 2
     while True:
         found = stage(_open_pairs(groups, components, classes, width), "open-pairs")
-        pairs = stage(found.where("not cut").join(tested, ["a", "b"], "left_anti").select("a", "b"), "untested")
+        pairs = stage(found.where("cut is null").join(tested, ["a", "b"], "left_anti").select("a", "b"), "untested")
         if not pairs.isEmpty():
             tested = stage(tested.unionByName(_verified(pairs, classes, texts)), "tested")
             components = connected_components(tested.where("linked"))
-        if found.where("cut").isEmpty():
+        cut = found.where("cut is not null").select(F.col("cut").alias("group")).distinct()
+        if cut.isEmpty():
             break
+        # All open pairs of the other groups have been tested.
+        groups = stage(groups.join(cut, "group", "left_semi"), "cut-groups")
         width *= 8
 
     whole = classes.select("class", "doc_id").join(components.toDF("class", "component"), "class", "left")

@@ -285,6 +285,15 @@ def test_similarity_join_against_brute_force(documents, empty, texts, monkeypatc
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_only_groups_with_too_many_near_members_are_looked_at_again(spark):
+    groups = spark.createDataFrame([(10, [1, 2, 3, 4, 5]), (20, [6, 7])], "group long, members array<long>")
+    classes = spark.createDataFrame([(i, 100, [0] * 16) for i in range(1, 8)], "class long, n long, sketch array<long>")
+    none = spark.createDataFrame([], "class long, component long")
+    found = ngram_join._open_pairs(groups, none, classes, 2).collect()
+    assert {row.cut for row in found} == {None, 10}
+    assert [row.cut for row in found if (row.a, row.b) == (7, 6)] == [None]
+
+
 def test_long_texts_are_compared_only_where_a_link_is_possible(spark, monkeypatch):
     rng = random.Random(8)
     passage, base = sentence(rng, 3000), sentence(rng, 1000)
